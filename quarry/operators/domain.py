@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 from quarry.operators.filters import any_prefix, language_dropped
-from quarry.operators.joins import hot_keys
+from quarry.operators.joins import MAX_BROADCAST_ROWS, broadcast_lookup, fits_broadcast, hot_keys
 from quarry.operators.names import attach_name
 
 DOMAIN_COLUMNS = ["subject", "predicate", "object", "subject_name", "object_name"]
@@ -86,18 +86,27 @@ def domain_facts(
     )
 
 
-def attach_names(facts: DataFrame, names: DataFrame) -> DataFrame:
-    """Add subject_name and object_name to domain facts. The hot subjects
-    and objects of both lookups come from one aggregation."""
+def attach_names(facts: DataFrame, names: DataFrame, broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add subject_name and object_name to domain facts.
+
+    A dictionary within the broadcast bound is broadcast to both lookups;
+    a larger one is joined with salting, the hot subjects and objects of
+    both lookups coming from one aggregation.
+    """
+    if fits_broadcast(names, broadcast_rows):
+        named = broadcast_lookup(facts, "subject", names.withColumnRenamed("name", "subject_name"), "id", ["subject_name"])
+        return broadcast_lookup(named, "entity_id", names.withColumnRenamed("name", "object_name"), "id", ["object_name"])
     hot = hot_keys(facts, ["subject", "entity_id"])
-    named = attach_name(facts, "subject", names, "subject_name", hot)
-    return attach_name(named, "entity_id", names, "object_name", hot)
+    named = attach_name(facts, "subject", names, "subject_name", hot, broadcast_rows=0)
+    return attach_name(named, "entity_id", names, "object_name", hot, broadcast_rows=0)
 
 
-def name_facts(facts: DataFrame, names: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+def name_facts(
+    facts: DataFrame, names: DataFrame, *, keep_empty: bool = False, broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Attach subject and object names to domain facts and store empty values
     as NULL: (subject, predicate, object, subject_name, object_name)."""
-    named = attach_names(facts, names)
+    named = attach_names(facts, names, broadcast_rows)
     if keep_empty:
         return named.select(*DOMAIN_COLUMNS)
     return named.select(*[T.empty_to_null(F.col(c)).alias(c) for c in DOMAIN_COLUMNS])

@@ -23,6 +23,21 @@ from quarry.session import shuffle_partitions
 # A key is hot when it holds at least this share of the rows being joined.
 HOT_FRACTION = 0.001
 
+# Largest side broadcast to every task without further splitting: a row
+# bound and a bound on the total text length of its columns.
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows whose columns, as text,
+    total at most `max_bytes` characters. Reads at most max_rows + 1 rows."""
+    if max_rows <= 0:
+        return False
+    size = F.coalesce(F.sum(sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))), F.lit(0))
+    rows, chars = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and chars <= max_bytes
+
 
 def lookup_bounded(df: DataFrame, small: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join with a side whose row count is bounded by construction (one row
@@ -50,6 +65,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = HOT_FRACT
     )
 
 
+def broadcast_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, values: Sequence[str]) -> DataFrame:
+    """Left-join `df` on `key` with a lookup side already known to fit the
+    broadcast bound (see `fits_broadcast`)."""
+    picked = lookup.select(F.col(lookup_key).alias("_lk"), *values)
+    return df.join(F.broadcast(picked), F.col(key) == F.col("_lk"), "left").drop("_lk")
+
+
 def skew_safe_lookup(
     df: DataFrame,
     key: str,
@@ -60,6 +82,7 @@ def skew_safe_lookup(
     hot: DataFrame | None = None,
     hot_fraction: float = HOT_FRACTION,
     salts: int | None = None,
+    broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join `df` on `key` with `lookup` (unique on `lookup_key`), adding
     the `values` columns; every row of `df` is kept exactly once.
@@ -70,10 +93,17 @@ def skew_safe_lookup(
     per salt. Other keys join as usual. `hot` may carry hot keys computed
     earlier by `hot_keys` (for several joins on the same rows); otherwise
     they are found here.
+
+    A lookup side that passes `fits_broadcast(lookup, broadcast_rows)` is
+    broadcast instead: a broadcast join never moves the rows of `df`, so
+    it cannot be skewed.
     """
     spark = df.sparkSession
     n_salts = salts or max(shuffle_partitions(spark), 2)
     k = F.col(key)
+    picked = lookup.select(F.col(lookup_key).alias("_lk"), *values)
+    if fits_broadcast(picked, broadcast_rows):
+        return broadcast_lookup(df, key, lookup, lookup_key, values)
     if hot is None:
         hot = hot_keys(df, [key], hot_fraction)
     hot_set = hot.where(F.col("_hot_col") == key).select("_hot_key", F.lit(True).alias("_is_hot"))
@@ -86,7 +116,6 @@ def skew_safe_lookup(
         )
         .drop("_hot_key", "_is_hot")
     )
-    picked = lookup.select(F.col(lookup_key).alias("_lk"), *values)
     is_hot_key = F.col("_lk").cast("string") == F.col("_hot_key")
     cold = picked.join(F.broadcast(hot_set), is_hot_key, "left_anti").withColumn("_lsalt", F.lit(0))
     hot_rows = picked.join(F.broadcast(hot_set), is_hot_key, "left_semi").withColumn(
@@ -99,9 +128,6 @@ def skew_safe_lookup(
     )
 
 
-# Largest side broadcast to every task without further splitting.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when `df` has at most `limit` rows; reads no more than limit + 1."""
@@ -109,10 +135,10 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when its row count is at most `max_rows`;
-    otherwise unmarked, so the join shuffles both sides (and adaptive
-    execution splits skewed partitions)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    """`df` marked for broadcast when it passes `fits_broadcast`; otherwise
+    unmarked, so the join shuffles both sides (and adaptive execution splits
+    skewed partitions)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def broadcast_in_chunks(

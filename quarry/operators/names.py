@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
-from quarry.operators.joins import skew_safe_lookup
+from quarry.operators.joins import MAX_BROADCAST_ROWS, skew_safe_lookup
 
 
 def title_lines(triples: DataFrame, namespace: str = T.NAMESPACE, title_predicate: str = T.TITLE_PREDICATE) -> DataFrame:
@@ -53,11 +53,16 @@ def build_names(triples: DataFrame, namespace: str = T.NAMESPACE, title_predicat
     return decoded.select("id", T.empty_to_null(F.col("_decoded")).alias("name"))
 
 
-def attach_name(df: DataFrame, key: str, names: DataFrame, out: str, hot: DataFrame | None = None) -> DataFrame:
+def attach_name(
+    df: DataFrame, key: str, names: DataFrame, out: str, hot: DataFrame | None = None,
+    broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Add `out`, the name of the id in column `key` (NULL when the id has no
     name or the key is NULL); the row count never changes. `hot` may hold
-    hot keys found earlier by `hot_keys`."""
-    return skew_safe_lookup(df, key, names.withColumnRenamed("name", out), "id", [out], hot=hot)
+    hot keys found earlier by `hot_keys`; see `skew_safe_lookup`."""
+    return skew_safe_lookup(
+        df, key, names.withColumnRenamed("name", out), "id", [out], hot=hot, broadcast_rows=broadcast_rows
+    )
 
 
 def join_subject_names(triples: DataFrame, names: DataFrame, namespace: str = T.NAMESPACE) -> DataFrame:

@@ -75,10 +75,17 @@ class BuildConfig:
     english_only: bool = True
     max_chars: int = T.MAX_CHARS
     metrics: dict = field(default_factory=dict)
+    _entries: dict = field(default_factory=dict)
 
     def path(self, output: str) -> str:
         return f"{self.root.rstrip('/')}/{output}"
 
+    def entries(self, spark: SparkSession, list_name: str) -> list[str]:
+        """The clean entries of one predicate list, read once per build."""
+        if list_name not in self._entries:
+            self._entries[list_name] = L.list_entries(L.read_lists(spark, self.lists), list_name)
+        return self._entries[list_name]
+
 
 def _attempt(cfg: BuildConfig, output: str) -> str:
     return f"{cfg.root.rstrip('/')}/_attempts/{output}-{uuid.uuid4().hex[:12]}"
@@ -90,8 +97,7 @@ def filtered_triples(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
 
 
 def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
-    lists = L.read_lists(spark, cfg.lists)
-    deny = L.list_entries(lists, L.EXCLUDE)
+    deny = cfg.entries(spark, L.EXCLUDE)
     kept = exclude_lines(split_lines(read_lines(spark, cfg.dump)), deny)
     # Sorting each task's rows by predicate keeps row-group statistics on p
     # tight, so the later steps' predicate filters skip most row groups; no
@@ -100,8 +106,7 @@ def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
 
 
 def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: str) -> None:
-    lists = L.read_lists(spark, cfg.lists)
-    prefixes = L.list_entries(lists, L.PEOPLE if output == PEOPLE else L.LOCATIONS)
+    prefixes = cfg.entries(spark, L.PEOPLE if output == PEOPLE else L.LOCATIONS)
     names = read_names(spark, cfg.path(NAMES))
     facts = domain_facts(
         filtered_triples(spark, cfg), prefixes,
@@ -119,8 +124,7 @@ def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: st
 
 
 def _write_events_unsorted(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
-    lists = L.read_lists(spark, cfg.lists)
-    dates = L.bracketed(L.list_entries(lists, L.DATES))
+    dates = L.bracketed(cfg.entries(spark, L.DATES))
     names = read_names(spark, cfg.path(NAMES))
     write_table(build_events(filtered_triples(spark, cfg), names, dates, cfg.namespace), target)
 

@@ -10,9 +10,20 @@ from quarry.functions import terms as T
 LINES_SCHEMA = "pos BIGINT, value STRING"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A dump stored as a Parquet table of lines: (pos, value)."""
-    return spark.read.parquet(path).select(F.col("pos").cast("bigint"), F.col("value").cast("string"))
+def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A dump stored as a Parquet table of lines: (pos, value).
+
+    Parsing and cleaning are CPU-bound and run before the first shuffle, so
+    they get as many tasks as the scan has splits. When the table has fewer
+    splits than `min_partitions` (default: the session's parallelism), as a
+    single large file with one row group does, the lines are spread by a hash
+    of pos first; a large multi-file dump is read as it is.
+    """
+    lines = spark.read.parquet(path).select(F.col("pos").cast("bigint"), F.col("value").cast("string"))
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        lines = lines.repartition(target, "pos")
+    return lines
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:
@@ -37,14 +48,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
     third TAB (NULL when there is no third TAB). Other lines keep their whole
     value in tail with NULL s, p and o. `join_lines` reverses it exactly.
     """
-    parts = T.split_fields(F.col("value"))
-    is_triple = F.size(parts) >= 3
-    return lines.select(
+    parts = lines.select("pos", "value", T.split_fields(F.col("value")).alias("_f"))
+    is_triple = F.size("_f") >= 3
+    return parts.select(
         "pos",
-        F.when(is_triple, F.get(parts, 0)).alias("s"),
-        F.when(is_triple, F.get(parts, 1)).alias("p"),
-        F.when(is_triple, F.get(parts, 2)).alias("o"),
-        F.when(is_triple, F.get(parts, 3)).otherwise(F.col("value")).alias("tail"),
+        F.when(is_triple, F.get("_f", 0)).alias("s"),
+        F.when(is_triple, F.get("_f", 1)).alias("p"),
+        F.when(is_triple, F.get("_f", 2)).alias("o"),
+        F.when(is_triple, F.get("_f", 3)).otherwise(F.col("value")).alias("tail"),
     )
 
 
