@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 from quarry.operators.filters import in_list
+from quarry.operators.joins import broadcast_in_chunks
 from quarry.operators.names import attach_name
 
 EVENT_COLUMNS = ["date", "subject", "predicate", "subject_name"]
@@ -59,9 +60,9 @@ def events_between(events: DataFrame, windows: DataFrame) -> DataFrame:
     """(window_id, date, subject, predicate, subject_name) for every event in
     every window [lo, hi), named events only where named_only is set.
 
-    The windows table is a short list of ranges (checked before broadcast);
-    the join is a range condition evaluated against each broadcast window,
-    so events are never shuffled.
+    A range condition has no equality key, so the windows are broadcast and
+    each event is tested in place (events are never shuffled); a long
+    windows table is broadcast in pieces of bounded size.
     """
     w = windows.select(
         F.col("window_id").cast("bigint").alias("window_id"),
@@ -74,7 +75,9 @@ def events_between(events: DataFrame, windows: DataFrame) -> DataFrame:
         & (F.col("date") < F.col("_hi"))
         & (~F.col("_named_only") | F.col("subject_name").isNotNull())
     )
-    return events.join(F.broadcast(w), cond, "inner").select("window_id", *EVENT_COLUMNS)
+    return broadcast_in_chunks(
+        w, lambda side: events.join(side, cond, "inner").select("window_id", *EVENT_COLUMNS), key="window_id"
+    )
 
 
 def window_event_counts(events: DataFrame, windows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
+from quarry.operators.joins import broadcast_if_small
 
 TOP_N = 15
 SPOT_CHECK_ROWS = 15
@@ -107,13 +108,14 @@ def spot_check_many(table: DataFrame, subjects: DataFrame, n: int = SPOT_CHECK_R
     """(term_id, rank, predicate, object, subject_name, object_name): up to
     `n` facts per looked-up subject (`subjects` holds term_id and id).
 
-    The lookup list is small and broadcast, so the table is not shuffled for
-    the match. The rank filter lets Spark keep only the top `n` rows per term
+    A lookup list within the broadcast bound is broadcast, so the table is not
+    shuffled for the match; a longer one is hash-joined. The rank filter lets Spark keep only the top `n` rows per term
     inside every task before the shuffle, so a subject holding a large share
     of the table never gathers all its facts in one place.
     """
     order = [F.col(c).asc_nulls_first() for c in ("predicate", "object", "object_name", "subject_name")]
-    facts = table.join(F.broadcast(subjects.select("term_id", F.col("id").alias("subject"))), "subject").select(
+    wanted = broadcast_if_small(subjects.select("term_id", F.col("id").alias("subject")))
+    facts = table.join(wanted, "subject").select(
         "term_id", "predicate", F.substring("object", 1, chars).alias("object"), "subject_name", "object_name"
     )
     ranked = facts.withColumn("rank", F.row_number().over(Window.partitionBy("term_id").orderBy(*order)))
@@ -143,12 +145,13 @@ def predicate_line_counts(triples: DataFrame, predicates: DataFrame) -> DataFram
     """(predicate, lines): triples per listed predicate (`predicates` has one
     column, predicate), 0 for those with none.
 
-    The list is distinct and small; it is broadcast as a semi-join filter, the
-    counts come from one partial aggregation, and the list is the outer side.
+    The list is distinct; within the broadcast bound it is broadcast as a
+    semi-join filter. The counts come from one partial aggregation, and the
+    list is the outer side.
     """
     listed = predicates.select("predicate").distinct()
     counts = (
-        triples.join(F.broadcast(listed), F.col("p") == F.col("predicate"), "left_semi")
+        triples.join(broadcast_if_small(listed), F.col("p") == F.col("predicate"), "left_semi")
         .groupBy(F.col("p").alias("predicate"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )
