@@ -455,3 +455,20 @@ PASS_COUNTS_SQL = _with(_LISTS, _TRIPLES, _NAMES, _DATE_PREDICATES, _EVENTS) + (
     + " UNION ALL SELECT 'events', (SELECT count(*) FROM triples WHERE p IN (SELECT p FROM date_predicates)), "
     "(SELECT count(*) FROM events_t), 0"
 )
+
+DANGLING_REFERENCES_SQL = _with(_TRIPLES) + (
+    "SELECT entity_id, count(*) AS references FROM (SELECT " + _ns_id("o") + " AS entity_id FROM triples) "
+    "WHERE entity_id IS NOT NULL AND entity_id NOT IN (SELECT " + _ns_id("s") + " FROM triples WHERE "
+    + _ns_id("s") + " IS NOT NULL) GROUP BY entity_id"
+)
+
+LANGUAGE_TAGS_SQL = _with(_TRIPLES) + (
+    "SELECT CASE WHEN starts_with(" + _suffix("o") + ", '@') THEN " + _suffix("o") + "[2:] END AS lang, "
+    "count(*) AS literals FROM triples WHERE " + _closed("o") + " GROUP BY 1"
+)
+
+TITLE_CONFLICTS_SQL = _with(_TRIPLES, _NAMES) + (
+    "SELECT id, arg_min(" + _text("o") + ", pos) AS first_title, count(*) AS titles, "
+    "count(DISTINCT " + _text("o") + ") AS distinct_titles FROM title_lines WHERE " + _closed("o")
+    + " GROUP BY id HAVING count(DISTINCT " + _text("o") + ") > 1"
+)

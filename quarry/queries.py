@@ -20,6 +20,7 @@ from quarry.operators import lookup as LK
 from quarry.operators import names as N
 from quarry.operators import order as O
 from quarry.operators import profile as P
+from quarry.operators import quality as QA
 from quarry.plans import build as B
 from quarry.session import run_dir
 from quarry.sources import dump as DU
@@ -437,6 +438,23 @@ def exclusion_report(spark: SparkSession, d: str) -> DataFrame:
     return per_predicate.unionByName(total)
 
 
+# ---------------------------------------------------------------- data quality
+
+def dangling_references(spark: SparkSession, d: str) -> DataFrame:
+    """Entities pointed at as objects that have no facts of their own."""
+    return QA.dangling_references(triples(spark, d))
+
+
+def language_tag_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Closed literals per language tag."""
+    return QA.language_tag_profile(triples(spark, d))
+
+
+def title_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Ids with more than one distinct valid title."""
+    return QA.title_conflicts(triples(spark, d))
+
+
 # ---------------------------------------------------------------- ordered lines
 
 def check_subject_blocks(spark: SparkSession, d: str) -> DataFrame:

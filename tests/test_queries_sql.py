@@ -71,6 +71,9 @@ CASES = [
     ("build_all", X.BUILT_TABLE_ROWS_SQL),
     ("row_count_report", X.BUILT_TABLE_ROWS_SQL),
     ("run_single_step", X.STEP_OUTPUT_ROWS_SQL),
+    ("dangling_references", X.DANGLING_REFERENCES_SQL),
+    ("language_tag_profile", X.LANGUAGE_TAGS_SQL),
+    ("title_conflicts", X.TITLE_CONFLICTS_SQL),
 ]
 
 ODD_CASES = {"build_people", "build_locations", "sort_events", "check_subject_blocks", "peek_lines", "build_all",
