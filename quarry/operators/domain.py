@@ -12,6 +12,7 @@ from quarry.functions import terms as T
 from quarry.operators.filters import any_prefix, language_dropped
 from quarry.operators.joins import MAX_BROADCAST_ROWS, broadcast_lookup, fits_broadcast, hot_keys
 from quarry.operators.names import attach_name
+from quarry.session import shuffle_partitions
 
 DOMAIN_COLUMNS = ["subject", "predicate", "object", "subject_name", "object_name"]
 
@@ -96,7 +97,7 @@ def attach_names(facts: DataFrame, names: DataFrame, broadcast_rows: int = MAX_B
     if fits_broadcast(names, broadcast_rows):
         named = broadcast_lookup(facts, "subject", names.withColumnRenamed("name", "subject_name"), "id", ["subject_name"])
         return broadcast_lookup(named, "entity_id", names.withColumnRenamed("name", "object_name"), "id", ["object_name"])
-    hot = hot_keys(facts, ["subject", "entity_id"])
+    hot = hot_keys(facts, ["subject", "entity_id"], max(shuffle_partitions(facts.sparkSession), 2))
     named = attach_name(facts, "subject", names, "subject_name", hot, broadcast_rows=0)
     return attach_name(named, "entity_id", names, "object_name", hot, broadcast_rows=0)
 

@@ -3,12 +3,14 @@
 Knowledge-graph facts are heavily skewed: one country can be the object of
 several percent of all lines, literals have no entity key at all, and one
 subject may carry a large share of the facts. A plain shuffle join sends all
-rows of one key to one task. `skew_safe_lookup` finds the hot keys with a
-partial aggregation, spreads their rows over many salted sub-keys and copies
-only the matching lookup rows to every salt; keys missing on the fact side
-(NULL) are spread the same way. The hot-key set is bounded by construction:
-each hot key holds at least `hot_fraction` of the rows, so there are at most
-1 / hot_fraction of them, which is what makes broadcasting it safe.
+rows of one key to one task. `skew_safe_lookup` finds the hot keys (those
+that alone hold more rows than an average shuffle partition) with one
+partial aggregation, spreads each hot key's rows over as many salted
+sub-keys as it has partitions' worth of rows, and copies only the matching
+lookup rows once per salt; keys missing on the fact side (NULL) are spread
+over all partitions. There are at most as many hot keys as partitions, and
+the copied lookup rows stay below twice the partition count, which is what
+makes broadcasting the hot-key table safe.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import shuffle_partitions
 
-# A key is hot when it holds at least this share of the rows being joined.
-HOT_FRACTION = 0.001
-
 # Largest side broadcast to every task without further splitting: a row
 # bound and a bound on the total text length of its columns.
 MAX_BROADCAST_ROWS = 200_000
@@ -46,12 +45,14 @@ def lookup_bounded(df: DataFrame, small: DataFrame, key: str, how: str = "left")
     return df.join(F.broadcast(small), key, how)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = HOT_FRACTION) -> DataFrame:
-    """(_hot_col, _hot_key): for each column in `keys`, the values that hold at
-    least `hot_fraction` of the rows of `df`.
+def hot_keys(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """(_hot_col, _hot_key, _hot_salts): for each column in `keys`, the values
+    that alone hold more than 1 / `partitions` of the rows of `df`, with the
+    number of salted sub-keys each needs (its rows in average partitions,
+    rounded up).
 
     One partial aggregation covers all the key columns. The result has at
-    most len(keys) / hot_fraction rows whatever the data size.
+    most len(keys) × partitions rows whatever the data size.
     """
     total = df.select(F.count(F.lit(1))).scalar()
     stacked = df.select(
@@ -60,8 +61,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = HOT_FRACT
     return (
         stacked.groupBy(F.col("_e.c").alias("_hot_col"), F.col("_e.v").alias("_hot_key"))
         .agg(F.count(F.lit(1)).alias("_hot_n"))
-        .where(F.col("_hot_n") >= total * F.lit(hot_fraction))
-        .select("_hot_col", "_hot_key")
+        .where(F.col("_hot_n") * F.lit(partitions) > total)
+        .select("_hot_col", "_hot_key", F.ceil(F.col("_hot_n") * F.lit(partitions) / total).cast("int").alias("_hot_salts"))
     )
 
 
@@ -80,46 +81,48 @@ def skew_safe_lookup(
     values: Sequence[str],
     *,
     hot: DataFrame | None = None,
-    hot_fraction: float = HOT_FRACTION,
-    salts: int | None = None,
+    partitions: int | None = None,
     broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join `df` on `key` with `lookup` (unique on `lookup_key`), adding
     the `values` columns; every row of `df` is kept exactly once.
 
-    Rows whose key is hot or NULL are spread over `salts` sub-keys chosen
-    from a hash of the whole row (deterministic, so a retried task sends each
-    row where it went before); the lookup rows of hot keys are copied once
-    per salt. Other keys join as usual. `hot` may carry hot keys computed
-    earlier by `hot_keys` (for several joins on the same rows); otherwise
-    they are found here.
-
     A lookup side that passes `fits_broadcast(lookup, broadcast_rows)` is
-    broadcast instead: a broadcast join never moves the rows of `df`, so
-    it cannot be skewed.
+    broadcast: a broadcast join never moves the rows of `df`, so it cannot be
+    skewed. Otherwise both sides are shuffled on (key, salt). Rows of a hot
+    key get a salt below its `_hot_salts`, rows with a NULL key a salt below
+    `partitions` (default: the session's shuffle partitions), both from a
+    hash of the whole row, so a retried task sends every row where it went
+    before. The lookup rows of hot keys are copied once per salt. `hot` may
+    carry hot keys from an earlier `hot_keys` call over the same rows.
     """
     spark = df.sparkSession
-    n_salts = salts or max(shuffle_partitions(spark), 2)
+    n = partitions or max(shuffle_partitions(spark), 2)
     k = F.col(key)
     picked = lookup.select(F.col(lookup_key).alias("_lk"), *values)
     if fits_broadcast(picked, broadcast_rows):
         return broadcast_lookup(df, key, lookup, lookup_key, values)
     if hot is None:
-        hot = hot_keys(df, [key], hot_fraction)
-    hot_set = hot.where(F.col("_hot_col") == key).select("_hot_key", F.lit(True).alias("_is_hot"))
+        hot = hot_keys(df, [key], n)
+    hot_set = hot.where(F.col("_hot_col") == key).select("_hot_key", "_hot_salts")
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     tagged = (
         df.join(F.broadcast(hot_set), k.cast("string") == F.col("_hot_key"), "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_is_hot") | k.isNull(), F.pmod(row_hash, F.lit(n_salts))).otherwise(F.lit(0)).cast("int"),
+            F.when(k.isNull(), F.pmod(row_hash, F.lit(n)))
+            .when(F.col("_hot_salts").isNotNull(), F.pmod(row_hash, F.col("_hot_salts")))
+            .otherwise(F.lit(0))
+            .cast("int"),
         )
-        .drop("_hot_key", "_is_hot")
+        .drop("_hot_key", "_hot_salts")
     )
     is_hot_key = F.col("_lk").cast("string") == F.col("_hot_key")
     cold = picked.join(F.broadcast(hot_set), is_hot_key, "left_anti").withColumn("_lsalt", F.lit(0))
-    hot_rows = picked.join(F.broadcast(hot_set), is_hot_key, "left_semi").withColumn(
-        "_lsalt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
+    hot_rows = (
+        picked.join(F.broadcast(hot_set), is_hot_key, "inner")
+        .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.col("_hot_salts") - 1)))
+        .drop("_hot_key", "_hot_salts")
     )
     salted = cold.unionByName(hot_rows)
     return (
@@ -128,7 +131,6 @@ def skew_safe_lookup(
     )
 
 
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when `df` has at most `limit` rows; reads no more than limit + 1."""
     return df.limit(limit + 1).count() <= limit

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
-from quarry.operators.joins import lookup_bounded, skew_safe_lookup
+from quarry.operators.joins import lookup_bounded
 
 _INDEX_SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -66,10 +66,11 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
     with the data line count; else 'no_data'.
 
     Plan: number the data lines; a line starts a block when the previous data
-    line has another subject (an equi-join on n - 1, evenly spread); a block
-    start that is not its subject's first block is a reappearance. Subjects'
-    first blocks come from a partial aggregation and are looked up with a
-    skew-safe join, so one subject with many blocks cannot overload a task.
+    line has another subject (an equi-join on the unique line number, so it
+    is evenly spread). Each subject's first block comes from a partial
+    aggregation; every other block start is a reappearance, found with an
+    anti-join on (subject, n), whose unique n keeps a subject with many
+    blocks from loading one task.
     """
     data = lines.where(is_data_line(F.col("value"))).select("pos", T.first_word(F.col("value")).alias("subject"))
     numbered = number_rows(data, "pos", "n")
@@ -79,11 +80,8 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("subject")))
         .select("pos", "n", "subject")
     )
-    first_blocks = starts.groupBy("subject").agg(F.min("n").alias("_first"))
-    reappear = (
-        skew_safe_lookup(starts, "subject", first_blocks.withColumnRenamed("subject", "_key"), "_key", ["_first"])
-        .where(F.col("n") > F.col("_first"))
-    )
+    first_blocks = starts.groupBy("subject").agg(F.min("n").alias("n"))
+    reappear = starts.join(first_blocks, ["subject", "n"], "left_anti")
     first = reappear.agg(F.min_by(F.struct("n", "pos", "subject"), F.col("n")).alias("v"))
     v_n = first.select("v.n").scalar()
     v_subject = first.select("v.subject").scalar()

@@ -22,7 +22,7 @@ from quarry.operators import order as O
 from quarry.operators import profile as P
 from quarry.operators import quality as QA
 from quarry.plans import build as B
-from quarry.session import run_dir
+from quarry.session import run_dir, shared_dir
 from quarry.sources import dump as DU
 from quarry.sources import lists as L
 from quarry.sources import tables as TB
@@ -73,23 +73,31 @@ def date_predicates(spark: SparkSession, d: str) -> list[str]:
 
 
 def names(spark: SparkSession, d: str) -> DataFrame:
-    return N.build_names(triples(spark, d))
+    """The names dictionary, checkpointed in the shared folder: every table
+    job looks names up at least twice (and checks the dictionary's size
+    first), so it is computed once and read back."""
+    shared_dir(spark)
+    return N.build_names(triples(spark, d)).checkpoint()
 
 
-def domain_table(spark: SparkSession, d: str, list_name: str, english_only: bool = True) -> DataFrame:
-    return D.build_domain(triples(spark, d), names(spark, d), entries(spark, d, list_name), english_only=english_only)
+def domain_table(
+    spark: SparkSession, d: str, list_name: str, english_only: bool = True, nm: DataFrame | None = None
+) -> DataFrame:
+    nm = names(spark, d) if nm is None else nm
+    return D.build_domain(triples(spark, d), nm, entries(spark, d, list_name), english_only=english_only)
 
 
-def people(spark: SparkSession, d: str) -> DataFrame:
-    return domain_table(spark, d, L.PEOPLE)
+def people(spark: SparkSession, d: str, nm: DataFrame | None = None) -> DataFrame:
+    return domain_table(spark, d, L.PEOPLE, nm=nm)
 
 
-def locations(spark: SparkSession, d: str) -> DataFrame:
-    return domain_table(spark, d, L.LOCATIONS)
+def locations(spark: SparkSession, d: str, nm: DataFrame | None = None) -> DataFrame:
+    return domain_table(spark, d, L.LOCATIONS, nm=nm)
 
 
-def events(spark: SparkSession, d: str) -> DataFrame:
-    return E.build_events(triples(spark, d), names(spark, d), date_predicates(spark, d))
+def events(spark: SparkSession, d: str, nm: DataFrame | None = None) -> DataFrame:
+    nm = names(spark, d) if nm is None else nm
+    return E.build_events(triples(spark, d), nm, date_predicates(spark, d))
 
 
 def _config(spark: SparkSession, d: str, label: str) -> B.BuildConfig:
@@ -246,23 +254,21 @@ def first_title_per_entity(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_names(spark: SparkSession, d: str) -> DataFrame:
-    return names(spark, d)
+    return N.build_names(triples(spark, d))
 
 
 def join_subject_names(spark: SparkSession, d: str) -> DataFrame:
-    t = triples(spark, d)
-    return N.join_subject_names(t, N.build_names(t))
+    return N.join_subject_names(triples(spark, d), names(spark, d))
 
 
 def join_object_names(spark: SparkSession, d: str) -> DataFrame:
-    t = triples(spark, d)
-    return N.join_object_names(t, N.build_names(t))
+    return N.join_object_names(triples(spark, d), names(spark, d))
 
 
 def names_checkpoint(spark: SparkSession, d: str) -> DataFrame:
     """The dictionary written as JSON Lines and read back."""
     path = f"{run_dir(spark, 'names_checkpoint')}/names"
-    TB.write_names(names(spark, d), path)
+    TB.write_names(N.build_names(triples(spark, d)), path)
     return TB.read_names(spark, path)
 
 
@@ -364,11 +370,15 @@ def location_sanity_checks(spark: SparkSession, d: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, d: str) -> DataFrame:
-    return P.table_shape({"people": people(spark, d), "locations": locations(spark, d), "events": events(spark, d)})
+    nm = names(spark, d)
+    return P.table_shape(
+        {"people": people(spark, d, nm), "locations": locations(spark, d, nm), "events": events(spark, d, nm)}
+    )
 
 
 def name_coverage(spark: SparkSession, d: str) -> DataFrame:
-    return P.name_coverage({"people": people(spark, d), "locations": locations(spark, d)})
+    nm = names(spark, d)
+    return P.name_coverage({"people": people(spark, d, nm), "locations": locations(spark, d, nm)})
 
 
 def spot_check_person(spark: SparkSession, d: str) -> DataFrame:
@@ -387,7 +397,7 @@ def pass_metrics(spark: SparkSession, d: str) -> DataFrame:
     """(pass, candidates, kept, truncated) for the names, people, locations
     and events passes."""
     t = triples(spark, d)
-    nm = N.build_names(t)
+    nm = names(spark, d)
     title_candidates = N.title_lines(t)
     rows = [("names", title_candidates, nm, None)]
     for label, list_name in (("people", L.PEOPLE), ("locations", L.LOCATIONS)):

@@ -25,7 +25,7 @@ def facts_and_names(spark):
 def test_salted_lookup_equals_plain_join(spark):
     facts, names = facts_and_names(spark)
     want = Counter(facts.join(names, facts.key == names.id, "left").select("pos", "key", "name").collect())
-    got_df = skew_safe_lookup(facts, "key", names, "id", ["name"], broadcast_rows=0, salts=16)
+    got_df = skew_safe_lookup(facts, "key", names, "id", ["name"], broadcast_rows=0, partitions=16)
     got = Counter(got_df.select("pos", "key", "name").collect())
     assert got == want
     assert got_df.count() == facts.count()
@@ -39,7 +39,7 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        out = skew_safe_lookup(facts, "key", names, "id", ["name"], broadcast_rows=0, salts=16)
+        out = skew_safe_lookup(facts, "key", names, "id", ["name"], broadcast_rows=0, partitions=16)
         sizes = [r[0] for r in out.groupBy(F.spark_partition_id()).count().select("count").collect()]
     finally:
         for k, v in before.items():
@@ -50,8 +50,9 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark):
 
 def test_hot_keys_are_bounded(spark):
     facts, _ = facts_and_names(spark)
-    hot = {(r._hot_col, r._hot_key) for r in hot_keys(facts, ["key"], 0.05).collect()}
-    assert hot == {("key", "hot")}
+    hot = {(r._hot_col, r._hot_key, r._hot_salts) for r in hot_keys(facts, ["key"], 16).collect()}
+    # "hot" holds a third of the rows: sixteen partitions' worth / 3, rounded up.
+    assert hot == {("key", "hot", 6)}
 
 
 def test_broadcast_check(spark):
@@ -71,3 +72,14 @@ def test_chunked_broadcast_is_exact(spark):
     whole = Counter(match(terms).collect())
     pieces = Counter(broadcast_in_chunks(terms, match, max_rows=7, key="term_id").collect())
     assert pieces == whole
+
+
+def test_salted_names_equal_broadcast_names(spark, small_dir):
+    from quarry import queries as Q
+    from quarry.operators import domain as D
+
+    facts = D.domain_facts(Q.triples(spark, small_dir), Q.entries(spark, small_dir, "people"))
+    names = Q.names(spark, small_dir)
+    broadcast = Counter(D.name_facts(facts, names).collect())
+    salted = Counter(D.name_facts(facts, names, broadcast_rows=0).collect())
+    assert salted == broadcast
