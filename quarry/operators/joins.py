@@ -131,11 +131,6 @@ def skew_safe_lookup(
     )
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when `df` has at most `limit` rows; reads no more than limit + 1."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """`df` marked for broadcast when it passes `fits_broadcast`; otherwise
     unmarked, so the join shuffles both sides (and adaptive execution splits

@@ -25,9 +25,9 @@ from quarry.operators.filters import exclude_lines
 from quarry.operators.names import build_names
 from quarry.sources import lists as L
 from quarry.sources import storage
-from quarry.sources.dump import join_lines, read_lines, split_lines, write_text
+from quarry.operators.order import number_rows
+from quarry.sources.dump import join_lines, read_lines, read_text_lines, split_lines, write_text
 from quarry.sources.tables import (
-    DOMAIN_SCHEMA,
     EVENTS_SCHEMA,
     read_names,
     read_table,
@@ -63,8 +63,9 @@ FILTERED_SCHEMA = "pos BIGINT, s STRING, p STRING, o STRING, tail STRING"
 class BuildConfig:
     """Inputs and settings of a build.
 
-    `dump` is a Parquet table of lines (pos, value); `lists` the predicate
-    list table; `root` the folder that receives every output.
+    `dump` is a Parquet table of lines (pos, value), or text files (gzip or
+    plain) when `dump_format` is "text"; `lists` the predicate list table;
+    `root` the folder that receives every output.
     """
 
     dump: str
@@ -74,6 +75,7 @@ class BuildConfig:
     title_predicate: str = T.TITLE_PREDICATE
     english_only: bool = True
     max_chars: int = T.MAX_CHARS
+    dump_format: str = "parquet"
     metrics: dict = field(default_factory=dict)
     _entries: dict = field(default_factory=dict)
 
@@ -98,7 +100,11 @@ def filtered_triples(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
 
 def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
     deny = cfg.entries(spark, L.EXCLUDE)
-    kept = exclude_lines(split_lines(read_lines(spark, cfg.dump)), deny)
+    if cfg.dump_format == "text":
+        lines = number_rows(read_text_lines(spark, cfg.dump), "order", "pos").select("pos", "value")
+    else:
+        lines = read_lines(spark, cfg.dump)
+    kept = exclude_lines(split_lines(lines), deny)
     # Sorting each task's rows by predicate keeps row-group statistics on p
     # tight, so the later steps' predicate filters skip most row groups; no
     # shuffle is involved, so a dominant predicate cannot skew a task.

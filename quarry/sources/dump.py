@@ -103,3 +103,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         ).alias("order"),
         F.col("value"),
     )
+
+
+def land_text_dump(spark: SparkSession, text_path: str, out: str) -> None:
+    """Land a dump stored as text (one or many files, gzip or plain) as the
+    Parquet lines table (pos, value) that the build reads.
+
+    pos is the 1-based line number in dump order (files by name, lines in
+    file order), so it is unique and increasing. A gzip file cannot be
+    split, so each one is read by a single task; everything after the read
+    (numbering, writing, and every later step) runs in parallel.
+    """
+    from quarry.operators.order import number_rows
+
+    numbered = number_rows(read_text_lines(spark, text_path), "order", "pos")
+    numbered.select("pos", "value").write.mode("errorifexists").option("compression", "zstd").parquet(out)

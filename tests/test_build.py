@@ -86,3 +86,24 @@ def test_names_checkpoint_round_trip(spark, small_dir):
 def test_sorted_table_columns(spark, small_dir):
     df = Q.sort_events(spark, small_dir)
     assert df.columns == ["seq", *EVENT_COLUMNS]
+
+
+def test_land_text_dump_round_trip(spark, tmp_path):
+    from quarry.sources.dump import land_text_dump, write_text
+
+    # Made-up lines with an empty line, a CR inside a line and a repeat.
+    values = ["# header", "<a>\t<b>\t<c>\t.", "", "<a>\t<b>\t\"x\r\"\t.", "<a>\t<b>\t<c>\t.", "last"]
+    lines = spark.createDataFrame([(i * 100, v) for i, v in enumerate(values)], "pos BIGINT, value STRING")
+    write_text(lines.repartition(3), str(tmp_path / "text"))
+    land_text_dump(spark, str(tmp_path / "text"), str(tmp_path / "landed"))
+    back = spark.read.parquet(str(tmp_path / "landed")).orderBy("pos").collect()
+    assert [r.value for r in back] == values
+    assert [r.pos for r in back] == list(range(1, len(values) + 1))
+
+
+def test_cluster_conf_sizes_partitions():
+    from quarry.session import cluster_conf
+
+    conf = cluster_conf(100 << 40, executor_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (3 * (100 << 40)) // (256 << 20)
+    assert int(cluster_conf(1 << 20, executor_cores=64)["spark.sql.shuffle.partitions"]) == 128
