@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
+from quarry.operators.filters import any_prefix, in_list, language_dropped
 from quarry.operators.joins import broadcast_if_small
 
 TOP_N = 15
@@ -124,21 +125,69 @@ def spot_check_many(table: DataFrame, subjects: DataFrame, n: int = SPOT_CHECK_R
     )
 
 
-def pass_metrics_rows(rows: Sequence[tuple[str, DataFrame, DataFrame, Column | None]]) -> DataFrame:
-    """(pass, candidates, kept, truncated) from (pass, candidates, kept,
-    cut flag) parts."""
-    parts = []
-    for name, candidates, kept, cut in rows:
-        truncated = kept.select(F.count_if(cut)).scalar() if cut is not None else F.lit(0)
-        parts.append(
-            candidates.select(F.count(F.lit(1)).alias("candidates")).select(
-                F.lit(name).alias("pass"),
-                F.col("candidates").cast("bigint").alias("candidates"),
-                kept.select(F.count(F.lit(1))).scalar().cast("bigint").alias("kept"),
-                F.coalesce(truncated, F.lit(0)).cast("bigint").alias("truncated"),
-            )
-        )
-    return _union(parts)
+def pass_metrics(
+    triples: DataFrame,
+    people_prefixes: Sequence[str],
+    location_prefixes: Sequence[str],
+    date_predicates: Sequence[str],
+    *,
+    namespace: str = T.NAMESPACE,
+    title_predicate: str = T.TITLE_PREDICATE,
+    english_only: bool = True,
+    max_chars: int = T.MAX_CHARS,
+) -> DataFrame:
+    """(pass, candidates, kept, truncated) for the names, people, locations
+    and events passes, from one scan of the triples.
+
+    Candidates are the triples each pass looks at (title lines of namespace
+    subjects; triples with a list prefix; triples with a date predicate).
+    Kept are the rows each pass writes: distinct ids with a valid title, and
+    the domain and event rows, whose conditions are counted directly.
+    Truncated counts the domain objects cut to `max_chars` code points.
+    """
+    o, p = F.col("o"), F.col("p")
+    closed = T.is_closed_literal(o)
+    usable = ~T.is_open_literal(o)
+    if english_only:
+        usable = usable & ~language_dropped(o)
+    is_title = (p == title_predicate) & F.col("s").startswith(T.ns_open(namespace))
+    flags = triples.select(
+        is_title.alias("title"),
+        (is_title & closed).alias("valid_title"),
+        F.when(is_title & closed, T.namespace_id(F.col("s"), namespace)).alias("titled_id"),
+        any_prefix(p, people_prefixes).alias("people"),
+        any_prefix(p, location_prefixes).alias("locations"),
+        in_list(p, date_predicates).alias("dated"),
+        usable.alias("usable"),
+        closed.alias("closed"),
+        F.when(closed, T.literal_text(o)).alias("_raw"),
+    )
+    long_flags = T.clean_literal_columns(flags, "_raw", "_text", "long", max_chars)
+    cut = F.col("usable") & F.col("closed") & F.coalesce(F.col("long"), F.lit(False))
+    totals = long_flags.agg(
+        F.count_if("title").alias("names_candidates"),
+        F.count_distinct("titled_id").alias("names_kept"),
+        F.count_if("people").alias("people_candidates"),
+        F.count_if(F.col("people") & F.col("usable")).alias("people_kept"),
+        F.count_if(F.col("people") & cut).alias("people_truncated"),
+        F.count_if("locations").alias("locations_candidates"),
+        F.count_if(F.col("locations") & F.col("usable")).alias("locations_kept"),
+        F.count_if(F.col("locations") & cut).alias("locations_truncated"),
+        F.count_if("dated").alias("events_candidates"),
+        F.count_if(F.col("dated") & F.col("closed")).alias("events_kept"),
+    )
+    rows = [
+        F.struct(F.lit(name).alias("pass"), F.col(f"{name}_candidates").alias("candidates"),
+                 F.col(f"{name}_kept").alias("kept"),
+                 (F.col(f"{name}_truncated") if name in ("people", "locations") else F.lit(0)).alias("truncated"))
+        for name in ("names", "people", "locations", "events")
+    ]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select(
+        "r.pass",
+        F.col("r.candidates").cast("bigint").alias("candidates"),
+        F.col("r.kept").cast("bigint").alias("kept"),
+        F.col("r.truncated").cast("bigint").alias("truncated"),
+    )
 
 
 def predicate_line_counts(triples: DataFrame, predicates: DataFrame) -> DataFrame:

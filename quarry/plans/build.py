@@ -84,9 +84,10 @@ class BuildConfig:
 
     def entries(self, spark: SparkSession, list_name: str) -> list[str]:
         """The clean entries of one predicate list, read once per build."""
-        if list_name not in self._entries:
-            self._entries[list_name] = L.list_entries(L.read_lists(spark, self.lists), list_name)
-        return self._entries[list_name]
+        if not self._entries:
+            self._entries.update(L.all_entries(L.read_lists(spark, self.lists)))
+            self._entries.setdefault("", [])
+        return self._entries.get(list_name, [])
 
 
 def _attempt(cfg: BuildConfig, output: str) -> str:

@@ -396,18 +396,10 @@ def entity_spot_check(spark: SparkSession, d: str) -> DataFrame:
 def pass_metrics(spark: SparkSession, d: str) -> DataFrame:
     """(pass, candidates, kept, truncated) for the names, people, locations
     and events passes."""
-    t = triples(spark, d)
-    nm = names(spark, d)
-    title_candidates = N.title_lines(t)
-    rows = [("names", title_candidates, nm, None)]
-    for label, list_name in (("people", L.PEOPLE), ("locations", L.LOCATIONS)):
-        prefixes = entries(spark, d, list_name)
-        candidates = FL.filter_predicate_prefix(t, prefixes)
-        facts = D.domain_facts(t, prefixes)
-        rows.append((label, candidates, facts, F.col("cut")))
-    dates = date_predicates(spark, d)
-    rows.append(("events", FL.include_predicates(t, dates), E.extract_dates(t, dates), None))
-    return P.pass_metrics_rows(rows)
+    lists = L.all_entries(raw_lists(spark, d))
+    return P.pass_metrics(
+        triples(spark, d), lists.get(L.PEOPLE, []), lists.get(L.LOCATIONS, []), L.bracketed(lists.get(L.DATES, []))
+    )
 
 
 def _exclude_list(spark: SparkSession, d: str) -> DataFrame:

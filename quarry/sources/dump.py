@@ -20,10 +20,12 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
     of pos first; a large multi-file dump is read as it is.
     """
     lines = spark.read.parquet(path).select(F.col("pos").cast("bigint"), F.col("value").cast("string"))
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        lines = lines.repartition(target, "pos")
-    return lines
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return lines
+    return lines.repartition(target, "pos") if splits < target else lines
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:

@@ -35,24 +35,32 @@ def clean_lists(raw: DataFrame) -> DataFrame:
     return raw.select("list_name", "line_no", trimmed.alias("entry")).where(F.col("entry") != "")
 
 
-def list_entries(lists: DataFrame, name: str) -> list[str]:
-    """The distinct clean entries of one list, in file order.
+def all_entries(lists: DataFrame) -> dict[str, list[str]]:
+    """The distinct clean entries of every list, in file order, read in one
+    job.
 
-    A list is a few dozen configuration lines; it is read on the driver so
-    that it can become a filter expression Spark pushes into the scan.
+    Lists are a few dozen configuration lines; they are read on the driver
+    so that they can become filter expressions Spark pushes into the scan.
     """
     rows = (
         clean_lists(lists)
-        .where(F.col("list_name") == name)
-        .groupBy("entry")
+        .groupBy("list_name", "entry")
         .agg(F.min("line_no").alias("line_no"))
-        .orderBy("line_no")
-        .limit(MAX_LIST_ENTRIES + 1)
+        .orderBy("list_name", "line_no")
+        .limit(4 * MAX_LIST_ENTRIES + 1)
         .collect()
     )
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"list {name!r} has more than {MAX_LIST_ENTRIES} entries")
-    return [r.entry for r in rows]
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.list_name, []).append(r.entry)
+    if len(rows) > 4 * MAX_LIST_ENTRIES or any(len(v) > MAX_LIST_ENTRIES for v in out.values()):
+        raise ValueError(f"a predicate list has more than {MAX_LIST_ENTRIES} entries")
+    return out
+
+
+def list_entries(lists: DataFrame, name: str) -> list[str]:
+    """The distinct clean entries of one list, in file order."""
+    return all_entries(lists.where(F.col("list_name") == name)).get(name, [])
 
 
 def bracketed(entries: list[str]) -> list[str]:
