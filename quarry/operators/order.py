@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,18 @@ def number_rows(df: DataFrame, order_col: str, out: str = "line_no") -> DataFram
     )
 
 
+def random_start(seed: int | None = None, below: int = 1_000_000) -> int:
+    """A line number drawn uniformly from 1 to `below` - 1, as a quick look
+    at an arbitrary place in a dump; a seed makes the draw repeatable."""
+    return random.Random(seed).randrange(1, below)
+
+
 def peek_lines(lines: DataFrame, start: int, size: int = 26) -> DataFrame:
     """Lines numbered `start` to `start + size - 1` in pos order: (line_no, value).
 
     Only (pos) is numbered; the at most `size` chosen positions then pick
-    their values with a bounded broadcast lookup.
+    their values with a bounded broadcast lookup. Past the end of the dump
+    the window is shorter or empty.
     """
     numbered = number_rows(lines.select("pos"), "pos")
     chosen = numbered.where(F.col("line_no").between(start, start + size - 1))

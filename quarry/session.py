@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,7 +26,9 @@ RECOMMENDED_CONF = {
 _local_dirs: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app_name: str = "quarry", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app_name: str = "quarry", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the recommended settings, for local runs and tests.
 
     On a cluster, create the session with the cluster's own launcher and set
@@ -40,7 +41,7 @@ def build_session(master: str = "local[*]", app_name: str = "quarry", shuffle_pa
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", os.environ.get("QUARRY_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", driver_memory)
     )
     return builder.getOrCreate()
 

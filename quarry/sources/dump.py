@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
@@ -88,18 +88,31 @@ def write_text(lines: DataFrame, path: str, compression: str = "gzip") -> None:
     )
 
 
+def file_order(file_name: Column) -> Column:
+    """A sort key that puts files in write order: Spark part files
+    (part-<task>-<id>-c<counter>) by task number and counter, then any file
+    by name."""
+    task = F.regexp_extract(file_name, r"^part-(\d+)", 1)
+    counter = F.regexp_extract(file_name, r"-c(\d+)(\.|$)", 1)
+    return F.struct(
+        F.when(task != "", task.cast("long")).otherwise(F.lit(-1)).alias("task"),
+        F.when(counter != "", counter.cast("long")).otherwise(F.lit(-1)).alias("counter"),
+        file_name.alias("name"),
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files → (order, value), splitting on LF only.
 
     CR stays in the value and empty lines are kept. `order` sorts the lines
-    in dump order: file name, then position in the file, so a directory of
-    shards written in order reads back in order, whether or not the files are
+    in dump order: file (see `file_order`), then position in the file, so a
+    directory of shards written in order reads back in order, whether or not the files are
     compressed or split into several tasks.
     """
     df = spark.read.option("lineSep", "\n").text(path)
     return df.select(
         F.struct(
-            F.col("_metadata.file_name").alias("file"),
+            file_order(F.col("_metadata.file_name")).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("order"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import lookup_bounded
+from quarry.sources.dump import file_order
 
 ROW_GROUP_BYTES = 64 << 20
 SORTED_ROW_GROUP_ROWS = 122_880
@@ -52,15 +53,15 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def read_in_file_order(spark: SparkSession, path: str, schema: str, out: str = "seq") -> DataFrame:
     """A table written in order, read back with `out`: each row's 1-based
-    position in file order (part files by name, rows by their index in the
-    file).
+    position in file order (part files in write order, see `file_order`;
+    rows by their index in the file).
 
     Each row's position is its index within its file plus the number of rows
     in the files before it; the per-file counts (one row per file) are the
     only data gathered in one place.
     """
     df = spark.read.schema(schema).parquet(path).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*", file_order(F.col("_metadata.file_name")).alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = files.select(

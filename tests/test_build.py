@@ -107,3 +107,12 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 << 40, executor_cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == (3 * (100 << 40)) // (256 << 20)
     assert int(cluster_conf(1 << 20, executor_cores=64)["spark.sql.shuffle.partitions"]) == 128
+
+
+def test_file_order_sorts_part_files_by_task(spark):
+    from quarry.sources.dump import file_order
+
+    names = ["part-100000-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-99999-x-c000.txt.gz", "shard-b.gz", "shard-a.gz"]
+    df = spark.createDataFrame([(n,) for n in names], "f STRING")
+    ordered = [r.f for r in df.orderBy(file_order(F.col("f"))).collect()]
+    assert ordered == ["shard-a.gz", "shard-b.gz", "part-99999-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-100000-x-c000.txt.gz"]
