@@ -58,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     app_id = spark.sparkContext.applicationId
     if app_id in _local_dirs:
