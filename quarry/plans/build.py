@@ -105,11 +105,12 @@ def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
         lines = number_rows(read_text_lines(spark, cfg.dump), "order", "pos").select("pos", "value")
     else:
         lines = read_lines(spark, cfg.dump)
-    kept = exclude_lines(split_lines(lines), deny)
+    kept, obs = _counted(exclude_lines(split_lines(lines), deny), FILTERED)
     # Sorting each task's rows by predicate keeps row-group statistics on p
     # tight, so the later steps' predicate filters skip most row groups; no
     # shuffle is involved, so a dominant predicate cannot skew a task.
     write_table(kept.sortWithinPartitions("p", "pos"), target)
+    cfg.metrics[FILTERED] = obs.get
 
 
 def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: str) -> None:
@@ -121,24 +122,41 @@ def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: st
     )
     named = attach_names(facts, names)
     obs = Observation(f"{output}_metrics")
-    out = named.observe(obs, F.count(F.lit(1)).alias("kept"), F.count_if("cut").alias("truncated")).select(
+    out = named.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("cut").alias("truncated")).select(
         *[T.empty_to_null(F.col(c)).alias(c) for c in DOMAIN_COLUMNS]
     )
     write_table(out, target)
     metrics = obs.get
     cfg.metrics[output] = metrics
-    log.info("%s: %d rows, %d objects cut to %d characters", output, metrics["kept"], metrics["truncated"], cfg.max_chars)
+    log.info("%s: %d rows, %d objects cut to %d characters", output, metrics["rows"], metrics["truncated"], cfg.max_chars)
 
 
 def _write_events_unsorted(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
     dates = L.bracketed(cfg.entries(spark, L.DATES))
     names = read_names(spark, cfg.path(NAMES))
-    write_table(build_events(filtered_triples(spark, cfg), names, dates, cfg.namespace), target)
+    events, obs = _counted(build_events(filtered_triples(spark, cfg), names, dates, cfg.namespace), EVENTS_UNSORTED)
+    write_table(events, target)
+    cfg.metrics[EVENTS_UNSORTED] = obs.get
 
 
 def _write_events_sorted(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
     unsorted = read_table(spark, cfg.path(EVENTS_UNSORTED), EVENTS_SCHEMA).select(*EVENT_COLUMNS)
-    write_sorted_table(unsorted, target, event_order())
+    obs = Observation(f"{EVENTS}_metrics")
+    write_sorted_table(unsorted, target, event_order(), observation=obs)
+    cfg.metrics[EVENTS] = obs.get
+
+
+def _write_names(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
+    names, obs = _counted(build_names(filtered_triples(spark, cfg), cfg.namespace, cfg.title_predicate), NAMES)
+    write_names(names, target)
+    cfg.metrics[NAMES] = obs.get
+
+
+def _counted(df: DataFrame, output: str) -> tuple[DataFrame, Observation]:
+    """`df` with a row counter that the write fills in, so a step's row
+    count needs no second pass over its output."""
+    obs = Observation(f"{output}_metrics")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def export_filtered_text(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
@@ -154,6 +172,8 @@ def run_step(spark: SparkSession, cfg: BuildConfig, output: str) -> bool:
     """
     final = cfg.path(output)
     if storage.is_complete(spark, final):
+        if output == FILTERED and not storage.is_complete(spark, cfg.path(FILTERED_TEXT)):
+            _export_text(spark, cfg)
         log.info("%s: complete, skipped", output)
         return False
     for needed in _NEEDS[output]:
@@ -163,7 +183,7 @@ def run_step(spark: SparkSession, cfg: BuildConfig, output: str) -> bool:
     if output == FILTERED:
         _write_filtered(spark, cfg, target)
     elif output == NAMES:
-        write_names(build_names(filtered_triples(spark, cfg), cfg.namespace, cfg.title_predicate), target)
+        _write_names(spark, cfg, target)
     elif output in (PEOPLE, LOCATIONS):
         _write_domain(spark, cfg, output, target)
     elif output == EVENTS_UNSORTED:
@@ -172,13 +192,21 @@ def run_step(spark: SparkSession, cfg: BuildConfig, output: str) -> bool:
         _write_events_sorted(spark, cfg, target)
     storage.publish(spark, target, final)
     if output == FILTERED:
-        text_target = _attempt(cfg, FILTERED_TEXT)
-        export_filtered_text(spark, cfg, text_target)
-        storage.publish(spark, text_target, cfg.path(FILTERED_TEXT))
+        _export_text(spark, cfg)
     return True
 
 
+def _export_text(spark: SparkSession, cfg: BuildConfig) -> None:
+    text_target = _attempt(cfg, FILTERED_TEXT)
+    export_filtered_text(spark, cfg, text_target)
+    storage.publish(spark, text_target, cfg.path(FILTERED_TEXT))
+
+
 def output_rows(spark: SparkSession, cfg: BuildConfig, output: str) -> int:
+    """Rows of a written output: counted during its write in this run, else
+    read back."""
+    if output in cfg.metrics:
+        return int(cfg.metrics[output]["rows"])
     path = cfg.path(output)
     if output == NAMES:
         return read_names(spark, path).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import lookup_bounded
@@ -26,15 +26,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def write_sorted_table(df: DataFrame, path: str, order, mode: str = "errorifexists") -> None:
+def write_sorted_table(
+    df: DataFrame, path: str, order, mode: str = "errorifexists", observation: Observation | None = None
+) -> None:
     """ZSTD Parquet in `order`, 122,880 rows per row group.
 
-    The global sort range-partitions the rows, so part files taken in name
+    The global sort range-partitions the rows, so part files taken in write
     order hold the rows in order, and readers filtering on the leading sort
-    column skip row groups by their min/max statistics.
+    column skip row groups by their min/max statistics. An `observation`
+    gets the written row count as "rows"; it sits above the sort, so the
+    sort's sampling pass does not count rows twice.
     """
+    ordered = df.orderBy(*order)
+    if observation is not None:
+        ordered = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        df.orderBy(*order)
+        ordered
         .write.mode(mode)
         .option("compression", "zstd")
         .option("parquet.block.size", ROW_GROUP_BYTES)

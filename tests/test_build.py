@@ -116,3 +116,12 @@ def test_file_order_sorts_part_files_by_task(spark):
     df = spark.createDataFrame([(n,) for n in names], "f STRING")
     ordered = [r.f for r in df.orderBy(file_order(F.col("f"))).collect()]
     assert ordered == ["shard-a.gz", "shard-b.gz", "part-99999-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-100000-x-c000.txt.gz"]
+
+
+def test_missing_text_export_is_redone(spark, cfg):
+    B.run_step(spark, cfg, B.FILTERED)
+    kept = spark.read.parquet(cfg.path(B.FILTERED)).count()
+    # A run stopped between the checkpoint and its text export leaves no export.
+    os.rename(cfg.path(B.FILTERED_TEXT), cfg.path("text_moved_away"))
+    assert B.run_step(spark, cfg, B.FILTERED) is False
+    assert spark.read.option("lineSep", "\n").text(cfg.path(B.FILTERED_TEXT)).count() == kept
