@@ -58,6 +58,19 @@ def split_fields(value: Column) -> Column:
     return F.split(value, "\t", 4)
 
 
+def has_three_fields(value: Column) -> Column:
+    """True when the line has at least two TABs, that is three fields. Plain
+    position searches, so it is cheap enough to filter lines before they
+    are split."""
+    return F.length(F.substring_index(value, "\t", 2)) < F.length(value)
+
+
+def predicate_field(value: Column) -> Column:
+    """The text between a line's first and second TAB (meaningful when
+    `has_three_fields` holds)."""
+    return F.substring_index(F.substring_index(value, "\t", 2), "\t", -1)
+
+
 def compact(term: Column, namespace: str = NAMESPACE) -> Column:
     """Reduce '<NS…>' to the text after '<NS' minus the last character, any
     other term opening with '<' to the text between its first and last

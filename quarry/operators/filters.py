@@ -43,6 +43,14 @@ def exclude_lines(split: DataFrame, deny: Sequence[str]) -> DataFrame:
     return split.where(F.col("p").isNull() | ~in_list(F.col("p"), deny))
 
 
+def exclude_raw_lines(lines: DataFrame, deny: Sequence[str]) -> DataFrame:
+    """Drop lines (pos, value) whose predicate field equals a deny-list
+    entry; lines with fewer than three fields always pass. The test reads
+    the line in place, without splitting it."""
+    value = F.col("value")
+    return lines.where(~(T.has_three_fields(value) & in_list(T.predicate_field(value), deny)))
+
+
 def include_predicates(triples: DataFrame, allow: Sequence[str]) -> DataFrame:
     """Keep triples whose predicate equals an allowed predicate exactly."""
     return triples.where(in_list(F.col("p"), allow))
@@ -74,7 +82,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-comment lines with fewer than three TAB-separated fields."""
     value = F.col("value")
     return lines.where(
-        ~value.startswith("#") & ~value.rlike(r"^[ \t]*\z") & (F.size(T.split_fields(value)) < 3)
+        ~value.startswith("#") & ~value.rlike(r"^[ \t]*\z") & ~T.has_three_fields(value)
     ).select("pos", "value")
 
 
@@ -82,5 +90,5 @@ def skim_properties(lines: DataFrame, properties: Sequence[str]) -> DataFrame:
     """Lines whose predicate field (between the first and second TAB) equals
     one of the properties, written with or without angle brackets."""
     wanted = [p if p.startswith("<") and p.endswith(">") else f"<{p}>" for p in properties]
-    parts = F.split(F.col("value"), "\t", 3)
-    return lines.where((F.size(parts) >= 3) & in_list(F.get(parts, 1), wanted)).select("pos", "value")
+    value = F.col("value")
+    return lines.where(T.has_three_fields(value) & in_list(T.predicate_field(value), wanted)).select("pos", "value")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.functions import terms as T
 from quarry.operators.domain import DOMAIN_COLUMNS, attach_names, domain_facts
 from quarry.operators.events import EVENT_COLUMNS, build_events, event_order
-from quarry.operators.filters import exclude_lines
+from quarry.operators.filters import exclude_raw_lines
 from quarry.operators.names import build_names
 from quarry.sources import lists as L
 from quarry.sources import storage
@@ -105,7 +105,7 @@ def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
         lines = number_rows(read_text_lines(spark, cfg.dump), "order", "pos").select("pos", "value")
     else:
         lines = read_lines(spark, cfg.dump)
-    kept, obs = _counted(exclude_lines(split_lines(lines), deny), FILTERED)
+    kept, obs = _counted(split_lines(exclude_raw_lines(lines, deny)), FILTERED)
     # Sorting each task's rows by predicate keeps row-group statistics on p
     # tight, so the later steps' predicate filters skip most row groups; no
     # shuffle is involved, so a dominant predicate cannot skew a task.

@@ -430,7 +430,7 @@ def exclusion_report(spark: SparkSession, d: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("kept"),
         F.col("lines").alias("dropped"),
     )
-    kept = FL.exclude_lines(DU.split_lines(ln), entries(spark, d, L.EXCLUDE)).select(F.count(F.lit(1))).scalar()
+    kept = FL.exclude_raw_lines(ln, entries(spark, d, L.EXCLUDE)).select(F.count(F.lit(1))).scalar()
     total = ln.agg(F.count(F.lit(1)).cast("bigint").alias("lines_in")).select(
         F.lit(None).cast("string").alias("predicate"),
         "lines_in",
@@ -480,9 +480,9 @@ def exclude_pass(spark: SparkSession, d: str) -> DataFrame:
 def write_filtered_dump(spark: SparkSession, d: str) -> DataFrame:
     """The lines that survive exclusion as gzip text, read back as
     (line_no, value) in file order."""
-    kept = FL.exclude_lines(DU.split_lines(lines(spark, d)), entries(spark, d, L.EXCLUDE))
+    kept = FL.exclude_raw_lines(lines(spark, d), entries(spark, d, L.EXCLUDE))
     path = f"{run_dir(spark, 'write_filtered_dump')}/filtered_text"
-    DU.write_text(DU.join_lines(kept), path)
+    DU.write_text(kept, path)
     return read_dump_text(spark, path)
 
 

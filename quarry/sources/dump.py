@@ -35,10 +35,9 @@ def parse_triples(lines: DataFrame) -> DataFrame:
     are dropped. Subject, predicate and object are the first three fields,
     verbatim; the rest of the line (normally the final '.') is ignored.
     """
-    parts = T.split_fields(F.col("value"))
     return (
-        lines.select("pos", parts.alias("_f"))
-        .where(F.size("_f") >= 3)
+        lines.where(T.has_three_fields(F.col("value")))
+        .select("pos", T.split_fields(F.col("value")).alias("_f"))
         .select("pos", F.get("_f", 0).alias("s"), F.get("_f", 1).alias("p"), F.get("_f", 2).alias("o"))
     )
 
