@@ -44,35 +44,55 @@ def top_counts(df: DataFrame, group: Column, n: int = TOP_N, label: str = "predi
     )
 
 
-def named_share(named: Column) -> Column:
-    """100 × rows with a non-NULL value ÷ all rows, rounded half away from
-    zero to one decimal; NULL for an empty table."""
-    return F.round(F.try_divide(F.count(named).cast("double") * F.lit(100.0), F.nullif(F.count(F.lit(1)), F.lit(0))), 1)
+def named_share(named: Column, rows: Column) -> Column:
+    """100 × named ÷ rows, rounded half away from zero to one decimal; NULL
+    when there are no rows."""
+    return F.round(F.try_divide(named.cast("double") * F.lit(100.0), F.nullif(rows, F.lit(0))), 1)
+
+
+# Subjects are counted with a HyperLogLog sketch of 2^14 buckets: about 0.8%
+# relative error, exact for small counts.
+SKETCH_LG_K = 14
+
+
+def _shape(table: DataFrame, with_names: bool) -> DataFrame:
+    """One row: rows, exact distinct predicates, approximate distinct
+    subjects (and named-row counts when `with_names`).
+
+    Rows are first grouped by predicate (partial aggregation, one subject
+    sketch per group), then the groups are summed and their sketches merged,
+    so neither distinct count needs the rows expanded or gathered.
+    """
+    extra = [F.count("subject_name").alias("_sn"), F.count("object_name").alias("_on")] if with_names else []
+    groups = table.groupBy("predicate").agg(
+        F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("subject", SKETCH_LG_K).alias("_h"), *extra
+    )
+    rows = F.coalesce(F.sum("_n"), F.lit(0))
+    out = [
+        rows.cast("bigint").alias("rows"),
+        F.count("predicate").cast("bigint").alias("predicates"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_h")), F.lit(0)).cast("bigint").alias("subjects"),
+    ]
+    if with_names:
+        out += [
+            named_share(F.coalesce(F.sum("_sn"), F.lit(0)), rows).alias("pct_subject_named"),
+            named_share(F.coalesce(F.sum("_on"), F.lit(0)), rows).alias("pct_object_named"),
+        ]
+    return groups.agg(*out)
 
 
 def sanity_checks(table: DataFrame) -> DataFrame:
     """(rows, predicates, subjects, pct_subject_named, pct_object_named).
 
-    subjects is approximate (HyperLogLog++ with 1% relative error); the rest
-    are exact.
+    subjects is approximate (see SKETCH_LG_K); the rest are exact.
     """
-    return table.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct("predicate").cast("bigint").alias("predicates"),
-        F.approx_count_distinct("subject", 0.01).cast("bigint").alias("subjects"),
-        named_share(F.col("subject_name")).alias("pct_subject_named"),
-        named_share(F.col("object_name")).alias("pct_object_named"),
-    )
+    return _shape(table, with_names=True)
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, rows, predicates, subjects) for each named table."""
     parts = [
-        t.agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count_distinct("predicate").cast("bigint").alias("predicates"),
-            F.approx_count_distinct("subject", 0.01).cast("bigint").alias("subjects"),
-        ).select(F.lit(name).alias("table"), "rows", "predicates", "subjects")
+        _shape(t, with_names=False).select(F.lit(name).alias("table"), "rows", "predicates", "subjects")
         for name, t in tables.items()
     ]
     return _union(parts)
@@ -82,8 +102,8 @@ def name_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, pct_subject_named, pct_object_named) for each domain table."""
     parts = [
         t.agg(
-            named_share(F.col("subject_name")).alias("pct_subject_named"),
-            named_share(F.col("object_name")).alias("pct_object_named"),
+            named_share(F.count("subject_name"), F.count(F.lit(1))).alias("pct_subject_named"),
+            named_share(F.count("object_name"), F.count(F.lit(1))).alias("pct_object_named"),
         ).select(F.lit(name).alias("table"), "pct_subject_named", "pct_object_named")
         for name, t in tables.items()
     ]

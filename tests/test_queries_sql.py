@@ -130,3 +130,13 @@ def test_approximate_shapes(spark, small_dir, small_con):
     by_table = {r.table: r for r in Q.table_shape(spark, small_dir).collect()}
     assert by_table["people"].rows == len(people)
     assert set(by_table) == {"people", "locations", "events"}
+
+
+def test_shapes_on_empty_table(spark):
+    from quarry.operators import profile as P
+
+    empty = spark.createDataFrame([], "subject STRING, predicate STRING, object STRING, subject_name STRING, object_name STRING")
+    row = P.sanity_checks(empty).first()
+    assert (row.rows, row.predicates, row.subjects, row.pct_subject_named, row.pct_object_named) == (0, 0, 0, None, None)
+    cov = P.name_coverage({"people": empty}).first()
+    assert (cov.pct_subject_named, cov.pct_object_named) == (None, None)
