@@ -17,6 +17,8 @@ last committed batch ended:
 
 Every query runs with the available-now trigger: it processes what has
 landed, in bounded batches, and stops; running it again picks up new files.
+With `wait=False` a job returns its running query, so several jobs over the
+same landing folder run side by side (`wait_all` joins them).
 """
 
 from __future__ import annotations
@@ -46,14 +48,23 @@ def dump_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def wait_all(*queries: StreamingQuery) -> None:
+    """Wait until every query has processed what had landed when it
+    started; raise the first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    if wait:
+        wait_all(query)
     return query
 
 
-def _to_files(df: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
+def _to_files(df: DataFrame, out: str, checkpoint: str, name: str, wait: bool) -> StreamingQuery:
     return _run(
         df.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -61,11 +72,12 @@ def _to_files(df: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQ
         .queryName(name)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(out)
+        .start(out),
+        wait,
     )
 
 
-def _append_updates(df: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
+def _append_updates(df: DataFrame, out: str, checkpoint: str, name: str, wait: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
 
@@ -75,19 +87,21 @@ def _append_updates(df: DataFrame, out: str, checkpoint: str, name: str) -> Stre
         .queryName(name)
         .outputMode("update")
         .trigger(availableNow=True)
-        .start()
+        .start(),
+        wait,
     )
 
 
 # ---------------------------------------------------------------- triples checkpoint
 
 def land_triples(
-    spark: SparkSession, landing: str, deny: Sequence[str], out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, deny: Sequence[str], out: str, checkpoint: str, files_per_batch: int | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Parse the streamed lines, drop denied predicates, and append the
     triples (pos, s, p, o) to a Parquet checkpoint."""
     triples = FL.exclude_predicates(parse_triples(dump_stream(spark, landing, files_per_batch)), deny)
-    return _to_files(triples, out, checkpoint, "land_triples")
+    return _to_files(triples, out, checkpoint, "land_triples", wait)
 
 
 def read_landed_triples(spark: SparkSession, out: str) -> DataFrame:
@@ -98,7 +112,7 @@ def read_landed_triples(spark: SparkSession, out: str) -> DataFrame:
 
 def track_first_titles(
     spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None,
-    namespace: str = T.NAMESPACE, title_predicate: str = T.TITLE_PREDICATE,
+    namespace: str = T.NAMESPACE, title_predicate: str = T.TITLE_PREDICATE, wait: bool = True,
 ) -> StreamingQuery:
     """Keep the first valid title per id in the state store; append each
     batch's changed ids (id, pos, title) to an update log."""
@@ -107,7 +121,7 @@ def track_first_titles(
     first = valid.groupBy("id").agg(F.min_by(F.struct("pos", "o"), F.col("pos")).alias("_first")).select(
         "id", F.col("_first.pos").alias("pos"), T.literal_text(F.col("_first.o")).alias("title")
     )
-    return _append_updates(first, out, checkpoint, "track_first_titles")
+    return _append_updates(first, out, checkpoint, "track_first_titles", wait)
 
 
 def read_stream_names(spark: SparkSession, out: str) -> DataFrame:
@@ -122,12 +136,13 @@ def read_stream_names(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- predicate histogram
 
 def track_predicate_histogram(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Running line counts per second white-space field, kept in the state
     store; each batch appends the counts it changed."""
     counts = P.predicate_histogram(dump_stream(spark, landing, files_per_batch))
-    return _append_updates(counts, out, checkpoint, "track_predicate_histogram")
+    return _append_updates(counts, out, checkpoint, "track_predicate_histogram", wait)
 
 
 def read_stream_histogram(spark: SparkSession, out: str) -> DataFrame:
@@ -141,12 +156,13 @@ def read_stream_histogram(spark: SparkSession, out: str) -> DataFrame:
 def land_domain_facts(
     spark: SparkSession, landing: str, prefixes: Sequence[str], out: str, checkpoint: str,
     files_per_batch: int | None = None, english_only: bool = True, max_chars: int = T.MAX_CHARS,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Append cleaned domain facts (pos, subject, predicate, object,
     entity_id, cut) to a Parquet table."""
     triples = parse_triples(dump_stream(spark, landing, files_per_batch))
     facts = D.domain_facts(triples, prefixes, english_only=english_only, max_chars=max_chars)
-    return _to_files(facts, out, checkpoint, "land_domain_facts")
+    return _to_files(facts, out, checkpoint, "land_domain_facts", wait)
 
 
 def read_stream_domain(spark: SparkSession, facts_out: str, names: DataFrame) -> DataFrame:
@@ -160,7 +176,7 @@ def read_stream_domain(spark: SparkSession, facts_out: str, names: DataFrame) ->
 
 def land_event_facts(
     spark: SparkSession, landing: str, date_predicates: Sequence[str], out: str, checkpoint: str,
-    files_per_batch: int | None = None, namespace: str = T.NAMESPACE,
+    files_per_batch: int | None = None, namespace: str = T.NAMESPACE, wait: bool = True,
 ) -> StreamingQuery:
     """Append date facts (pos, date, subject, predicate) to a Parquet table."""
     triples = parse_triples(dump_stream(spark, landing, files_per_batch))
@@ -170,7 +186,7 @@ def land_event_facts(
         T.compact(F.col("s"), namespace).alias("subject"),
         T.compact(F.col("p"), namespace).alias("predicate"),
     )
-    return _to_files(dated, out, checkpoint, "land_event_facts")
+    return _to_files(dated, out, checkpoint, "land_event_facts", wait)
 
 
 def read_stream_events(spark: SparkSession, facts_out: str, names: DataFrame) -> DataFrame:
