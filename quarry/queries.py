@@ -279,7 +279,7 @@ def build_people(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_people")
     for step in (B.FILTERED, B.NAMES, B.PEOPLE):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.PEOPLE))
+    return TB.read_table(spark, cfg.path(B.PEOPLE), TB.DOMAIN_SCHEMA)
 
 
 def build_locations(spark: SparkSession, d: str) -> DataFrame:
@@ -287,7 +287,7 @@ def build_locations(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_locations")
     for step in (B.FILTERED, B.NAMES, B.LOCATIONS):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.LOCATIONS))
+    return TB.read_table(spark, cfg.path(B.LOCATIONS), TB.DOMAIN_SCHEMA)
 
 
 def build_people_all_languages(spark: SparkSession, d: str) -> DataFrame:
@@ -297,13 +297,13 @@ def build_people_all_languages(spark: SparkSession, d: str) -> DataFrame:
 def write_table(spark: SparkSession, d: str) -> DataFrame:
     path = f"{run_dir(spark, 'write_table')}/people"
     TB.write_table(people(spark, d), path)
-    return TB.read_table(spark, path)
+    return TB.read_table(spark, path, TB.DOMAIN_SCHEMA)
 
 
 def scan_table(spark: SparkSession, d: str) -> DataFrame:
     path = f"{run_dir(spark, 'scan_table')}/locations"
     TB.write_table(locations(spark, d), path)
-    return TB.read_table(spark, path)
+    return TB.read_table(spark, path, TB.DOMAIN_SCHEMA)
 
 
 # ---------------------------------------------------------------- events
@@ -313,7 +313,7 @@ def build_events(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_events")
     for step in (B.FILTERED, B.NAMES, B.EVENTS_UNSORTED):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.EVENTS_UNSORTED))
+    return TB.read_table(spark, cfg.path(B.EVENTS_UNSORTED), TB.EVENTS_SCHEMA)
 
 
 def sort_events(spark: SparkSession, d: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_peek_window(make_lines):
     assert got == [(i, f"line {i}") for i in range(10, 36)]
     assert peek_lines(lines, 30).count() == 11
     assert peek_lines(lines, 41).count() == 0
+
+
+def test_random_start_is_repeatable_and_in_range():
+    from quarry.operators.order import random_start
+
+    draws = [random_start(seed) for seed in range(200)]
+    assert all(1 <= s < 1_000_000 for s in draws)
+    assert random_start(5) == random_start(5)
+    assert len(set(draws)) > 150
