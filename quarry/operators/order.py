@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 from quarry.operators.joins import lookup_bounded
+from quarry.session import shuffle_partitions
 
 _INDEX_SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -47,16 +48,35 @@ def random_start(seed: int | None = None, below: int = 1_000_000) -> int:
     return random.Random(seed).randrange(1, below)
 
 
-def peek_lines(lines: DataFrame, start: int, size: int = 26) -> DataFrame:
+def peek_lines(lines: DataFrame, start: int, size: int = 26, buckets: int | None = None) -> DataFrame:
     """Lines numbered `start` to `start + size - 1` in pos order: (line_no, value).
 
-    Only (pos) is numbered; the at most `size` chosen positions then pick
-    their values with a bounded broadcast lookup. Past the end of the dump
-    the window is shorter or empty.
+    Numbering a whole dump to show a few lines would shuffle every line.
+    Instead pos is cut into `buckets` value ranges (default: four per
+    shuffle partition) and the lines of each range are counted, a partial
+    aggregation with one row per range. Only the ranges that hold the
+    wanted line numbers are numbered, offset by the lines before them. Past
+    the end of the dump the window is shorter or empty.
     """
-    numbered = number_rows(lines.select("pos"), "pos")
-    chosen = numbered.where(F.col("line_no").between(start, start + size - 1))
-    return lines.join(F.broadcast(chosen), "pos").select("line_no", "value")
+    n_buckets = buckets or max(4 * shuffle_partitions(lines.sparkSession), 16)
+    lo, hi = lines.agg(F.min("pos"), F.max("pos")).first()
+    if lo is None:
+        return lines.select(F.lit(None).cast("bigint").alias("line_no"), "value").limit(0)
+    bucket = F.width_bucket(F.col("pos"), F.lit(lo), F.lit(hi + 1), F.lit(n_buckets))
+    counts = sorted((r[0], r[1]) for r in lines.groupBy(bucket).count().collect())
+    first_line, last_line = start, start + size - 1
+    seen, offset, wanted = 0, None, []
+    for b, n in counts:
+        if seen + n >= first_line and seen < last_line:
+            if offset is None:
+                offset = seen
+            wanted.append(b)
+        seen += n
+    if not wanted:
+        return lines.select(F.lit(None).cast("bigint").alias("line_no"), "value").limit(0)
+    inside = lines.where(bucket.between(wanted[0], wanted[-1]))
+    numbered = number_rows(inside, "pos").withColumn("line_no", F.col("line_no") + F.lit(offset))
+    return numbered.where(F.col("line_no").between(first_line, last_line)).select("line_no", "value")
 
 
 def is_data_line(value):

@@ -51,3 +51,14 @@ def test_random_start_is_repeatable_and_in_range():
     assert all(1 <= s < 1_000_000 for s in draws)
     assert random_start(5) == random_start(5)
     assert len(set(draws)) > 150
+
+
+def test_peek_with_uneven_positions(spark):
+    # Positions crowd at both ends of their range, so value buckets hold
+    # very different numbers of lines.
+    pos = list(range(0, 300)) + [10**9 + i for i in range(5)] + [2 * 10**9 + i * 7 for i in range(400)]
+    lines = spark.createDataFrame([(p, f"v{p}") for p in pos], "pos BIGINT, value STRING")
+    for start in (1, 290, 298, 305, 700, 705, 706):
+        want = [(i + 1, f"v{p}") for i, p in enumerate(pos)][start - 1:start + 25]
+        got = [(r.line_no, r.value) for r in peek_lines(lines, start, buckets=7).orderBy("line_no").collect()]
+        assert got == want, start
