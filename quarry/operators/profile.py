@@ -229,6 +229,20 @@ def predicate_line_counts(triples: DataFrame, predicates: DataFrame) -> DataFram
     )
 
 
+def denied_line_counts(lines: DataFrame, deny: Sequence[str]) -> DataFrame:
+    """(predicate, lines): lines per denied predicate that occurs, plus one
+    row with a NULL predicate counting every other line.
+
+    One partial aggregation over the raw lines, testing each line in place;
+    the result has at most one row per list entry plus one, so the totals
+    (all lines, kept lines) follow from it without another scan.
+    """
+    value = F.col("value")
+    field = T.predicate_field(value)
+    denied = F.when(T.has_three_fields(value) & in_list(field, deny), field)
+    return lines.groupBy(denied.alias("predicate")).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -411,33 +411,40 @@ def _exclude_list(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def _denied_counts(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    groups = P.denied_line_counts(lines(spark, d), entries(spark, d, L.EXCLUDE))
+    per_predicate = _exclude_list(spark, d).join(groups.where(F.col("predicate").isNotNull()), "predicate", "left").select(
+        "predicate", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")
+    )
+    return groups, per_predicate
+
+
 def bulky_predicate_share(spark: SparkSession, d: str) -> DataFrame:
     """(predicate, lines, pct) for each excluded predicate: its lines and their
     share of all dump lines."""
-    ln = lines(spark, d)
-    counts = P.predicate_line_counts(DU.parse_triples(ln), _exclude_list(spark, d))
-    total = ln.select(F.count(F.lit(1))).scalar()
-    return counts.select("predicate", "lines", (F.col("lines") * F.lit(100.0) / total).alias("pct"))
+    groups, per_predicate = _denied_counts(spark, d)
+    total = groups.select(F.sum("lines")).scalar()
+    return per_predicate.select("predicate", "lines", (F.col("lines") * F.lit(100.0) / total).alias("pct"))
 
 
 def exclusion_report(spark: SparkSession, d: str) -> DataFrame:
     """Lines read, kept and dropped by the exclusion step, and dropped lines
     per denied predicate."""
-    ln = lines(spark, d)
-    per_predicate = P.predicate_line_counts(DU.parse_triples(ln), _exclude_list(spark, d)).select(
+    groups, per_predicate = _denied_counts(spark, d)
+    rows = per_predicate.select(
         "predicate",
         F.lit(None).cast("bigint").alias("lines_in"),
         F.lit(None).cast("bigint").alias("kept"),
         F.col("lines").alias("dropped"),
     )
-    kept = FL.exclude_raw_lines(ln, entries(spark, d, L.EXCLUDE)).select(F.count(F.lit(1))).scalar()
-    total = ln.agg(F.count(F.lit(1)).cast("bigint").alias("lines_in")).select(
-        F.lit(None).cast("string").alias("predicate"),
-        "lines_in",
-        kept.cast("bigint").alias("kept"),
-        (F.col("lines_in") - kept).cast("bigint").alias("dropped"),
+    total = groups.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines_in"),
+        F.coalesce(F.sum(F.when(F.col("predicate").isNull(), F.col("lines"))), F.lit(0)).cast("bigint").alias("kept"),
+    ).select(
+        F.lit(None).cast("string").alias("predicate"), "lines_in", "kept",
+        (F.col("lines_in") - F.col("kept")).cast("bigint").alias("dropped"),
     )
-    return per_predicate.unionByName(total)
+    return rows.unionByName(total)
 
 
 # ---------------------------------------------------------------- data quality
