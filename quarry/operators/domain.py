@@ -52,9 +52,11 @@ def domain_facts(
     english_only: bool = True,
     max_chars: int = T.MAX_CHARS,
     namespace: str = T.NAMESPACE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Facts whose predicate starts with a prefix, objects cleaned, no names:
-    (pos, subject, predicate, object, entity_id, cut).
+    (pos, subject, predicate, object, entity_id, cut), plus the `keep`
+    columns of `triples`.
 
     Objects: a namespace IRI gives its id, another IRI its inner text, a
     closed literal its unescaped, newline-normalised text capped at
@@ -73,6 +75,7 @@ def domain_facts(
         "o",
         T.namespace_id(o, namespace).alias("entity_id"),
         F.when(T.is_closed_literal(o), T.literal_text(o)).alias("_raw"),
+        *keep,
     )
     cleaned = T.clean_literal_columns(parts, "_raw", "_text", "_cut", max_chars)
     obj = (
@@ -83,7 +86,7 @@ def domain_facts(
     )
     return cleaned.select(
         "pos", "subject", "predicate", obj.alias("object"), "entity_id",
-        F.coalesce(F.col("_cut"), F.lit(False)).alias("cut"),
+        F.coalesce(F.col("_cut"), F.lit(False)).alias("cut"), *keep,
     )
 
 
@@ -125,3 +128,36 @@ def build_domain(
     """A domain table from triples, names and a prefix list."""
     facts = domain_facts(triples, prefixes, english_only=english_only, max_chars=max_chars, namespace=namespace)
     return name_facts(facts, names)
+
+
+def build_domains(
+    triples: DataFrame,
+    names: DataFrame,
+    tables: dict[str, Sequence[str]],
+    *,
+    english_only: bool = True,
+    max_chars: int = T.MAX_CHARS,
+    namespace: str = T.NAMESPACE,
+) -> DataFrame:
+    """Several domain tables from one pass: (table, subject, predicate,
+    object, subject_name, object_name), `tables` mapping each table name to
+    its prefix list.
+
+    The triples are read, cleaned and named once for all the lists together;
+    each fact carries the names of the tables whose prefixes its predicate
+    matches, and only at the end is it repeated once per such table (lists
+    may overlap). `where(table == name)` gives the same rows as
+    `build_domain` with that list.
+    """
+    every = list(dict.fromkeys(x for prefixes in tables.values() for x in prefixes))
+    tagged = triples.withColumn(
+        "_tables",
+        F.array_compact(F.array(*[F.when(any_prefix(F.col("p"), ps), F.lit(name)) for name, ps in tables.items()])),
+    )
+    facts = domain_facts(
+        tagged, every, english_only=english_only, max_chars=max_chars, namespace=namespace, keep=["_tables"]
+    )
+    named = attach_names(facts, names)
+    return named.select(
+        F.explode("_tables").alias("table"), *[T.empty_to_null(F.col(c)).alias(c) for c in DOMAIN_COLUMNS]
+    )

@@ -369,16 +369,22 @@ def location_sanity_checks(spark: SparkSession, d: str) -> DataFrame:
     return P.sanity_checks(locations(spark, d))
 
 
+def _both_domains(spark: SparkSession, d: str, nm: DataFrame) -> dict[str, DataFrame]:
+    """People and locations from one pass over the dump."""
+    lists = L.all_entries(raw_lists(spark, d))
+    both = D.build_domains(
+        triples(spark, d), nm, {"people": lists.get(L.PEOPLE, []), "locations": lists.get(L.LOCATIONS, [])}
+    )
+    return {name: both.where(F.col("table") == name).drop("table") for name in ("people", "locations")}
+
+
 def table_shape(spark: SparkSession, d: str) -> DataFrame:
     nm = names(spark, d)
-    return P.table_shape(
-        {"people": people(spark, d, nm), "locations": locations(spark, d, nm), "events": events(spark, d, nm)}
-    )
+    return P.table_shape({**_both_domains(spark, d, nm), "events": events(spark, d, nm)})
 
 
 def name_coverage(spark: SparkSession, d: str) -> DataFrame:
-    nm = names(spark, d)
-    return P.name_coverage({"people": people(spark, d, nm), "locations": locations(spark, d, nm)})
+    return P.name_coverage(_both_domains(spark, d, names(spark, d)))
 
 
 def spot_check_person(spark: SparkSession, d: str) -> DataFrame:

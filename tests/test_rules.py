@@ -121,3 +121,17 @@ def test_event_rules_and_order(make_lines):
     assert [r.date for r in march] == ["1986-03-31T23:00:00"]
     named = events.where(F.col("subject_name").isNotNull()).collect()
     assert [(r.subject, r.subject_name) for r in named] == [("m.a", "Ay")]
+
+
+def test_domains_from_one_pass_equal_single_builds(spark, small_dir):
+    from quarry import queries as Q
+
+    nm = Q.names(spark, small_dir)
+    t = Q.triples(spark, small_dir)
+    people = Q.entries(spark, small_dir, "people")
+    # An overlapping extra list: every people fact lands in both tables.
+    lists = {"people": people, "locations": Q.entries(spark, small_dir, "locations"), "again": people[:2]}
+    both = D.build_domains(t, nm, lists)
+    for name, prefixes in lists.items():
+        single = Counter(D.build_domain(t, nm, prefixes).collect())
+        assert Counter(both.where(F.col("table") == name).drop("table").collect()) == single, name
