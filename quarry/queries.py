@@ -21,6 +21,7 @@ from quarry.operators import names as N
 from quarry.operators import order as O
 from quarry.operators import profile as P
 from quarry.operators import quality as QA
+from quarry.operators.joins import broadcast_if_small
 from quarry.plans import build as B
 from quarry.session import run_dir, shared_dir
 from quarry.sources import dump as DU
@@ -396,7 +397,13 @@ def spot_check_location(spark: SparkSession, d: str) -> DataFrame:
 
 
 def entity_spot_check(spark: SparkSession, d: str) -> DataFrame:
-    return P.spot_check_many(people(spark, d), _subject_ids(spark, d))
+    """Up to 15 people facts per looked-up subject. Facts are cut down to the
+    looked-up subjects (a semi-join with the short id list) before they are
+    cleaned and named, so the rest of the table is never built."""
+    ids = _subject_ids(spark, d)
+    wanted = broadcast_if_small(ids.select(F.col("id").alias("subject")).distinct())
+    facts = D.domain_facts(triples(spark, d), entries(spark, d, L.PEOPLE)).join(wanted, "subject", "left_semi")
+    return P.spot_check_many(D.name_facts(facts, names(spark, d)), ids)
 
 
 def pass_metrics(spark: SparkSession, d: str) -> DataFrame:
