@@ -146,13 +146,14 @@ def broadcast_in_chunks(
 
     For joins that have no equality key (substring or range conditions), the
     small side must be broadcast; a larger list is still handled exactly, one
-    bounded broadcast per piece. Pieces are chosen by a hash of `key` (or of
-    every column), so each row of `small` lands in exactly one piece.
+    bounded broadcast per piece (each piece reads the large side once more).
+    Pieces are chosen by a hash of `key` (or of every column), so each row of
+    `small` lands in exactly one piece.
     """
-    total = small.count()
-    if total <= max_rows:
+    if fits_broadcast(small, max_rows):
         return join_chunk(F.broadcast(small))
-    pieces = -(-total * 2 // max_rows)
+    total = small.count()
+    pieces = max(-(-total * 2 // max_rows), 2)
     h = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in small.columns])
     tagged = small.withColumn("_piece", F.pmod(h, F.lit(pieces)))
     out = None
