@@ -9,7 +9,12 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def run(args, tmp_path):
-    env = {**os.environ, "PYTHONPATH": REPO}
+    # A local session with the web page off, as in the other tests.
+    env = {
+        **os.environ,
+        "PYTHONPATH": REPO,
+        "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    }
     return subprocess.run(
         [sys.executable, "-m", "quarry", *args], capture_output=True, text=True, env=env, cwd=tmp_path, timeout=600
     )
