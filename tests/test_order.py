@@ -1,4 +1,5 @@
-"""Line numbering, the subject-block check and line windows."""
+"""Line numbering, the subject-block check and line windows, on lines made up
+for the test."""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,5 @@
-"""Term-level rules on hand-written values, including malformed ones."""
+"""Term-level rules on hand-written values, including malformed ones; every
+value here is made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
