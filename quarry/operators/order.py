@@ -22,7 +22,10 @@ def number_rows(df: DataFrame, order_col: str, out: str = "line_no") -> DataFram
     partition comes from the partition-local id, and each partition's offset
     from a running total over one count per partition. That small table
     (one row per partition) is the only thing that meets in one place, so no
-    task ever holds more than its own range.
+    task ever holds more than its own range. Rows and counts read the same
+    range shuffle (Spark reuses the exchange), and a recomputed partition
+    sorts its rows on the unique key again, so ids stay consistent when
+    tasks are retried.
     """
     ranged = (
         df.repartitionByRange(order_col)
