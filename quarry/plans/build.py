@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -230,22 +231,38 @@ def run_single_step(spark: SparkSession, cfg: BuildConfig, step: int | None) ->
     return spark.createDataFrame(list(wrote.items()), "output STRING, rows BIGINT")
 
 
-def build_all_steps(spark: SparkSession, cfg: BuildConfig) -> dict[str, int]:
-    """Run the six steps in order, skipping finished ones; returns the row
-    count of each output written by this run. The names checkpoint is
-    removed at the end when this run made it."""
+def build_all_steps(spark: SparkSession, cfg: BuildConfig, parallel: bool = True) -> dict[str, int]:
+    """Run the six steps, skipping finished ones; returns the row count of
+    each output written by this run. The names checkpoint is removed at the
+    end when this run made it.
+
+    Steps 3, 4 and 5 need only the filtered checkpoint and the names, so with
+    `parallel` they run as concurrent Spark jobs; each still publishes its
+    own output, so stopping in the middle leaves the same restart points.
+    """
     wrote: dict[str, int] = {}
     tables_done = all(storage.is_complete(spark, cfg.path(o)) for o in (PEOPLE, LOCATIONS, EVENTS_UNSORTED))
-    for output in STEPS.values():
-        if output == NAMES and tables_done:
-            continue
-        if output == EVENTS_UNSORTED and storage.is_complete(spark, cfg.path(EVENTS)):
-            continue
+
+    def step(output: str) -> None:
         if run_step(spark, cfg, output):
             wrote[output] = output_rows(spark, cfg, output)
+
+    step(FILTERED)
+    if not tables_done:
+        step(NAMES)
+    middle = [PEOPLE, LOCATIONS] + ([] if storage.is_complete(spark, cfg.path(EVENTS)) else [EVENTS_UNSORTED])
+    cfg.entries(spark, L.PEOPLE)  # read the lists once before the threads share them
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(middle)) as pool:
+            for future in [pool.submit(step, o) for o in middle]:
+                future.result()
+    else:
+        for output in middle:
+            step(output)
+    step(EVENTS)
     if NAMES in wrote:
         storage.remove_own(spark, cfg.path(NAMES))
-    return wrote
+    return {o: wrote[o] for o in STEPS.values() if o in wrote}
 
 
 def row_count_report(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
