@@ -13,7 +13,8 @@ last committed batch ended:
   or the latest count, so a batch replayed after a stop changes nothing.
 * Names are attached when the facts are read, from the dictionary as it
   stands then, so a title that arrives after the facts naming it is never
-  missed.
+  missed; `publish_domain_table` and `publish_events_table` write the named
+  table as a finished table whenever a current copy is wanted.
 
 Every query runs with the available-now trigger: it processes what has
 landed, in bounded batches, and stops; running it again picks up new files.
@@ -36,6 +37,7 @@ from quarry.operators import filters as FL
 from quarry.operators import names as N
 from quarry.operators import profile as P
 from quarry.sources.dump import LINES_SCHEMA, parse_triples
+from quarry.sources.tables import write_table
 
 TRIPLES_SCHEMA = "pos BIGINT, s STRING, p STRING, o STRING"
 
@@ -194,3 +196,15 @@ def read_stream_events(spark: SparkSession, facts_out: str, names: DataFrame) ->
     dated = spark.read.schema("pos BIGINT, date STRING, subject STRING, predicate STRING").parquet(facts_out)
     named = N.attach_name(dated, "subject", names, "subject_name")
     return named.select(*[T.empty_to_null(F.col(c)).alias(c) for c in E.EVENT_COLUMNS])
+
+
+def publish_domain_table(spark: SparkSession, facts_out: str, titles_out: str, out: str) -> None:
+    """Write the domain table, named with the dictionary as it stands, as a
+    finished ZSTD Parquet table in the new folder `out`."""
+    write_table(read_stream_domain(spark, facts_out, read_stream_names(spark, titles_out)), out)
+
+
+def publish_events_table(spark: SparkSession, facts_out: str, titles_out: str, out: str) -> None:
+    """Write the events table, named with the dictionary as it stands, as a
+    finished ZSTD Parquet table in the new folder `out`."""
+    write_table(read_stream_events(spark, facts_out, read_stream_names(spark, titles_out)), out)

@@ -71,3 +71,8 @@ def test_streams_resume_and_match_batch(spark, tmp_path):
 
     events = S.read_stream_events(spark, f"{tmp_path}/events", names)
     assert Counter(events.collect()) == Counter(E.build_events(triples, batch_names, DATES).collect())
+
+    S.publish_domain_table(spark, f"{tmp_path}/people", f"{tmp_path}/titles", f"{tmp_path}/people_table")
+    assert Counter(spark.read.parquet(f"{tmp_path}/people_table").collect()) == Counter(people.collect())
+    S.publish_events_table(spark, f"{tmp_path}/events", f"{tmp_path}/titles", f"{tmp_path}/events_table")
+    assert Counter(spark.read.parquet(f"{tmp_path}/events_table").collect()) == Counter(events.collect())
