@@ -8,8 +8,10 @@ toxic).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import mixing, quality
+from quarry.llm import bpe, mixing, quality, warc
+from quarry.session import run_dir
 
 
 def documents(spark: SparkSession, d: str) -> DataFrame:
@@ -24,3 +26,25 @@ def quality_verdicts(spark: SparkSession, d: str) -> DataFrame:
 def source_mixture(spark: SparkSession, d: str) -> DataFrame:
     """How many words of each document a mix with the standard weights takes."""
     return mixing.mixture(documents(spark, d))
+
+
+def token_digests(spark: SparkSession, d: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text
+    they decode to, to compare a corpus's encoding between runs and libraries."""
+    tokenizer = bpe.default_tokenizer()
+    ids = documents(spark, d).select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
+    return ids.select("doc_id", "ids", bpe.decode(F.col("ids"), tokenizer).alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Archive every page as WARC, read the archives back, and list what they
+    hold: an end-to-end test of an archive before the pages are deleted."""
+    path = f"{run_dir(spark, 'warc')}/pages"
+    warc.write_warc(spark.read.parquet(f"{d}/pages.parquet"), path)
+    found = warc.read_warc(spark, path)
+    return found.where(~warc.gaps(found)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
