@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, mixing, quality, warc
+from quarry.llm import bpe, html, mixing, quality, warc
 from quarry.session import run_dir
 
 
@@ -48,3 +48,9 @@ def archived_pages(spark: SparkSession, d: str) -> DataFrame:
     warc.write_warc(spark.read.parquet(f"{d}/pages.parquet"), path)
     found = warc.read_warc(spark, path)
     return found.where(~warc.gaps(found)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, d: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    pages = spark.read.parquet(f"{d}/pages.parquet")
+    return pages.select("page_id", "url", html.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
