@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html, mixing, quality, warc
+from quarry.llm import bpe, html, mixing, quality, toxicity, warc
 from quarry.session import run_dir
 
 
@@ -54,3 +54,16 @@ def page_texts(spark: SparkSession, d: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and the like."""
     pages = spark.read.parquet(f"{d}/pages.parquet")
     return pages.select("page_id", "url", html.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_model(spark: SparkSession, d: str) -> toxicity.Model:
+    """Classifiers learned from the labelled documents outside the held-out quarter."""
+    labels = spark.read.parquet(f"{d}/labels.parquet")
+    return toxicity.train(documents(spark, d), labels, ~toxicity.held_out(F.col("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, d: str) -> DataFrame:
+    """A toxicity score for every document, with the verdict at the usual cutoff."""
+    scored = documents(spark, d).select("doc_id", toxicity.score(F.col("text"), toxicity_model(spark, d)).alias("score"))
+    predicted = (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted")
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
