@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html, mixing, quality, toxicity, warc
+from quarry.llm import bpe, html, mixing, near_dup, quality, toxicity, warc
 from quarry.session import run_dir
 
 
@@ -67,3 +67,8 @@ def toxicity_scores(spark: SparkSession, d: str) -> DataFrame:
     scored = documents(spark, d).select("doc_id", toxicity.score(F.col("text"), toxicity_model(spark, d)).alias("score"))
     predicted = (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted")
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def near_duplicate_classes(spark: SparkSession, d: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_dup.near_duplicates(documents(spark, d))
