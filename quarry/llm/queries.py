@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html, mixing, near_dup, quality, toxicity, warc
+from quarry.llm import bpe, html, licenses, mixing, near_dup, quality, toxicity, warc
 from quarry.session import run_dir
 
 
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, d: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, d: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_dup.near_duplicates(documents(spark, d))
+
+
+def document_licenses(spark: SparkSession, d: str) -> DataFrame:
+    """The licence that each document states, with every statement found."""
+    return licenses.license_scan(documents(spark, d), licenses.train(spark))
