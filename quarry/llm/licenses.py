@@ -99,7 +99,7 @@ ORDINARY = [
     "He worked under the terms of the agreement and kept a copy of the general notes.",
     "By then it was not as cold as its owner had said, and you can see the details without a map.",
     "The following form has its own style, as you can see by the code that is not on the list.",
-    "A driving license is required for this work.",
+    "A driving license or passport is required for this work.",
     "The apache helicopter landed with the general and the public watched.",
     "Students at MIT and other universities share their notes.",
     "The software was distributed in the second version of the program.",
