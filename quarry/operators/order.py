@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 from quarry.operators.joins import lookup_bounded
-from quarry.session import shuffle_partitions
+from quarry.session import run_dir, shared_dir, shuffle_partitions
+
+# Width of the pos ranges in which neighbouring lines are compared.
+RANGE_BYTES = 64 << 20
 
 _INDEX_SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -18,31 +21,29 @@ def number_rows(df: DataFrame, order_col: str, out: str = "line_no") -> DataFram
     """Add `out`, the 1-based position of each row in `order_col` order.
 
     `order_col` must be unique and orderable (a number or a struct). The rows
-    are range-partitioned and sorted on it; each row's index within its
-    partition comes from the partition-local id, and each partition's offset
-    from a running total over one count per partition. That small table
-    (one row per partition) is the only thing that meets in one place, so no
-    task ever holds more than its own range. Rows and counts read the same
-    range shuffle (Spark reuses the exchange), and a recomputed partition
-    sorts its rows on the unique key again, so ids stay consistent when
-    tasks are retried.
+    are range-partitioned, sorted and written to the shared folder together
+    with their partition and their place in it; a row's number is that place
+    plus the rows of all partitions before. Both come from the same written
+    rows: computing them in two plans would let Spark draw other ranges for
+    each. Only one count per partition meets in one place.
     """
-    ranged = (
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'numbered')}/rows"
+    (
         df.repartitionByRange(order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _INDEX_SHIFT))
+        .write.parquet(path)
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias("_offset"),
-    )
-    return (
-        lookup_bounded(ranged, offsets, "_part")
-        .withColumn(out, F.col("_offset") + F.col("_local") + 1)
-        .drop("_part", "_local", "_offset")
-    )
+    written = spark.read.schema(f"{_ddl(df)}, _part INT, _local BIGINT").parquet(path)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return lookup_bounded(written, offsets, "_part").withColumn(out, F.col("_offset") + F.col("_local") + 1).drop("_part", "_local", "_offset")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def random_start(seed: int | None = None, below: int = 1_000_000) -> int:
@@ -97,36 +98,37 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
     subject before it, with the count of data lines before it; else 'sorted'
     with the data line count; else 'no_data'.
 
-    Plan: number the data lines; a line starts a block when the previous data
-    line has another subject (an equi-join on the unique line number, so it
-    is evenly spread). Each subject's first block comes from a partial
-    aggregation; every other block start is a reappearance, found with an
-    anti-join on (subject, n), whose unique n keeps a subject with many
-    blocks from loading one task.
+    Plan: pos is a byte offset, so a range of pos values holds a bounded
+    number of lines whatever the dump looks like. Each data line is compared
+    with the one before it in its range, and the first of a range with the
+    last of the ranges before, which are one row each. That leaves the lines
+    that start a block. The earliest one that is not its subject's first is
+    the violation, and the lines up to it are counted.
     """
     data = lines.where(is_data_line(F.col("value"))).select("pos", T.first_word(F.col("value")).alias("subject"))
-    numbered = number_rows(data, "pos", "n")
-    previous = numbered.select((F.col("n") + 1).alias("n"), F.col("subject").alias("_prev"))
+    in_range = Window.partitionBy("range").orderBy("pos")
+    ranged = data.withColumn("range", F.floor(F.col("pos") / RANGE_BYTES))
+    ends = ranged.groupBy("range").agg(F.max_by("subject", "pos").alias("last"))
+    earlier = ends.select("range", F.lag("last").over(Window.orderBy("range")).alias("_before"))
+    shared_dir(lines.sparkSession)
     starts = (
-        numbered.join(previous, "n", "left")
+        ranged.withColumn("_prev", F.lag("subject").over(in_range))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("subject")))
-        .select("pos", "n", "subject")
+        .join(earlier, "range")
+        .where(F.col("_prev").isNotNull() | F.col("_before").isNull() | (F.col("_before") != F.col("subject")))
+        .select("pos", "subject")
+        .checkpoint()
     )
-    first_blocks = starts.groupBy("subject").agg(F.min("n").alias("n"))
-    reappear = starts.join(first_blocks, ["subject", "n"], "left_anti")
-    first = reappear.agg(F.min_by(F.struct("n", "pos", "subject"), F.col("n")).alias("v"))
-    v_n = first.select("v.n").scalar()
-    v_subject = first.select("v.subject").scalar()
-    v_line = lines.where(F.col("pos") <= first.select("v.pos").scalar()).select(F.count(F.lit(1))).scalar()
-    data_lines = F.col("_data")
-    return lines.agg(F.count_if(is_data_line(F.col("value"))).alias("_data")).select(
-        F.when(v_n.isNotNull(), F.lit("not_sorted"))
-        .when(data_lines > 0, F.lit("sorted"))
-        .otherwise(F.lit("no_data"))
-        .alias("status"),
-        F.when(v_n.isNotNull(), v_n - 1).otherwise(data_lines).cast("bigint").alias("triples"),
-        F.when(v_n.isNotNull(), v_line).cast("bigint").alias("line_no"),
-        F.when(v_n.isNotNull(), v_subject).alias("subject"),
+    first_blocks = starts.groupBy("subject").agg(F.min("pos").alias("pos"))
+    found = starts.join(first_blocks, ["subject", "pos"], "left_anti").agg(F.min(F.struct("pos", "subject")).alias("v")).first().v
+    is_data = is_data_line(F.col("value"))
+    if found is None:
+        counts = lines.agg(F.count_if(is_data).alias("triples"))
+        status = F.when(F.col("triples") > 0, "sorted").otherwise("no_data")
+        return counts.select(status.alias("status"), "triples", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("subject"))
+    upto = F.col("pos") <= found.pos
+    return lines.agg((F.count_if(is_data & upto) - 1).alias("triples"), F.count_if(upto).alias("line_no")).select(
+        F.lit("not_sorted").alias("status"), "triples", "line_no", F.lit(found.subject).alias("subject")
     )
 
 

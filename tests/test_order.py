@@ -1,9 +1,10 @@
 """Line numbering, the subject-block check and line windows, on lines made up
 for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.order import check_subject_blocks, number_rows, peek_lines
+from quarry.operators.order import RANGE_BYTES, check_subject_blocks, number_rows, peek_lines
 
 
 def verdict(make_lines, values):
@@ -63,3 +64,33 @@ def test_peek_with_uneven_positions(spark):
         want = [(i + 1, f"v{p}") for i, p in enumerate(pos)][start - 1:start + 25]
         got = [(r.line_no, r.value) for r in peek_lines(lines, start, buckets=7).orderBy("line_no").collect()]
         assert got == want, start
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_wide_rows_over_several_partitions(spark, coalesce):
+    # Made-up rows that fill several shuffle partitions and have a column that
+    # the per-partition counts don't need.
+    df = spark.range(0, 40_000, 1, 5).select(
+        ((F.col("id") * 7919) % 40_000 * 3).alias("pos"), F.concat(F.repeat(F.sha2(F.col("id").cast("string"), 256), 8), F.col("id")).alias("value")
+    )
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": coalesce, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = number_rows(df, "pos")
+        wrong = numbered.where(F.col("line_no").isNull() | (F.col("line_no") != F.col("pos") / 3 + 1))
+        assert (numbered.count(), wrong.count()) == (40_000, 0)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_blocks_across_pos_ranges(spark):
+    # Made-up lines in pos ranges of their own, with gaps between them.
+    far = RANGE_BYTES * 3
+    subjects = ["a", "a", "b", "b", "c", "a"]
+    lines = spark.createDataFrame([(i * far, f"{s}\tp\to") for i, s in enumerate(subjects)], "pos BIGINT, value STRING")
+    r = check_subject_blocks(lines).first()
+    assert (r.status, r.triples, r.line_no, r.subject) == ("not_sorted", 5, 6, "a")
+    assert check_subject_blocks(lines.where(F.col("pos") < 5 * far)).first().status == "sorted"
