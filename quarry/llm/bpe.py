@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters whose words are held in memory at a time, and words remembered.
 BLOCK_CHARS = 1 << 20
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 800_000
+# Words up to this many bytes are merged by scanning their pairs.
+SHORT_WORD = 40
+_NEVER = (1 << 62, -1)
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -59,11 +62,27 @@ class BytePairCoder:
         self.words = regex.compile(WORD_PATTERN)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.remembered: dict[str, bytes] = {}
-        self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.verdicts: dict[int, bool] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: merge the neighbours of lowest rank, leftmost
-        first, until none can merge. A heap keeps very long words fast."""
+        first, until none can merge."""
+        if len(word) > SHORT_WORD:
+            return self._merge_long(word)
+        ids, merges = [self.bytes[b] for b in word], self.merges
+        ranks = [merges.get(p, _NEVER) for p in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) is not _NEVER:
+            i = ranks.index(best)
+            ids[i : i + 2] = [best[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = merges.get((ids[i - 1], ids[i]), _NEVER)
+            if i < len(ranks):
+                ranks[i] = merges.get((ids[i], ids[i + 1]), _NEVER)
+        return ids
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """`merge` with a heap, which keeps very long words fast."""
         ids = [self.bytes[b] for b in word]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         merges, end = self.merges, len(ids)
@@ -100,21 +119,17 @@ class BytePairCoder:
         """Which pairs (left << 32 | right + 1; right + 1 is 0 for a word of
         one token) encode to themselves."""
         wanted, place = np.unique(pairs, return_inverse=True)
-        new = wanted[~np.isin(wanted, self.pairs, assume_unique=True)]
-        if len(new):
-            found = []
-            for pair in new.tolist():
+        known = self.verdicts
+        for pair in wanted.tolist():
+            if pair not in known:
                 parts = [pair >> 32] + [(pair & 0xFFFFFFFF) - 1] * bool(pair & 0xFFFFFFFF)
-                found.append(self.merge(b"".join(self.tokens[t] for t in parts)) == parts)
-            codes = np.concatenate([self.pairs, new])
-            order = np.argsort(codes)
-            self.pairs, self.verdicts = codes[order], np.concatenate([self.verdicts, found])[order]
-        return self.verdicts[np.searchsorted(self.pairs, wanted)][place]
+                known[pair] = self.merge(b"".join(self.tokens[t] for t in parts)) == parts
+        return np.fromiter(map(known.__getitem__, wanted.tolist()), bool, len(wanted))[place]
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not seen before."""
-        if len(self.pairs) > 4 * MAX_REMEMBERED:
-            self.pairs, self.verdicts = self.pairs[:0], self.verdicts[:0]
+        if len(self.verdicts) > MAX_REMEMBERED:
+            self.verdicts.clear()
         raw = [w.encode("utf-8", "replace") for w in words]
         cuts = [self.propose(w) for w in raw]
         sizes = np.fromiter(map(len, cuts), np.int64, len(cuts))
@@ -212,6 +227,8 @@ def decode(ids: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         coder = _coder(packed)
-        return pa.array([coder.decode(x.as_py() or ()) for x in lists], pa.string())
+        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        return pa.array((coder.decode(flat[i:j].tolist()) for i, j in zip(ends, ends[1:])), pa.string())
 
     return decoded(ids)
