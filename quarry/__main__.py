@@ -2,7 +2,8 @@
 
     spark-submit --py-files quarry.zip -m quarry \\
         --dump hdfs:///kb/dump_lines.parquet --lists hdfs:///kb/predicate_lists.parquet \\
-        --root hdfs:///kb/build [--step 3] [--text]
+        --root hdfs:///kb/build [--step 3] [--rerun] [--text] [--text-lists] \\
+        [--namespace IRI] [--title-predicate TERM] [--max-chars N] [--all-languages]
 
 Prints one line per output written (output, rows) and exits with status 1
 when any step fails.
@@ -16,16 +17,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quarry.plans.build import BuildConfig, run_single_step
+from quarry.functions import terms as T
+from quarry.plans.build import BuildConfig, build_all_steps, run_single_step
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry", description="Build people, locations and events tables from a dump.")
     parser.add_argument("--dump", required=True, help="Parquet lines table (pos, value), or text files with --text")
-    parser.add_argument("--lists", required=True, help="predicate list table (list_name, line_no, entry)")
+    parser.add_argument("--lists", required=True, help="predicate list table (list_name, line_no, entry), or a folder of text files with --text-lists")
     parser.add_argument("--root", required=True, help="folder that receives every output")
-    parser.add_argument("--step", type=int, default=None, help="run only this step (1 to 6)")
+    parser.add_argument("--step", type=int, default=None, help="run only this step (1 to 6), also if it has run before")
+    parser.add_argument("--rerun", action="store_true", help="build everything anew, also what is up to date")
     parser.add_argument("--text", action="store_true", help="the dump is text (gzip or plain), one line per row")
+    parser.add_argument("--text-lists", action="store_true", help="the lists are text files people, locations, dates and exclude")
+    parser.add_argument("--namespace", default=T.NAMESPACE, help="start of the IRIs that become bare ids")
+    parser.add_argument("--title-predicate", default=T.TITLE_PREDICATE, help="predicate of titles, with angle brackets")
+    parser.add_argument("--max-chars", type=int, default=T.MAX_CHARS, help="longest literal, in characters")
     parser.add_argument("--all-languages", action="store_true", help="keep literals in every language")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -33,10 +40,16 @@ def main(argv: list[str] | None = None) -> int:
     cfg = BuildConfig(
         dump=args.dump, lists=args.lists, root=args.root,
         english_only=not args.all_languages, dump_format="text" if args.text else "parquet",
+        lists_format="text" if args.text_lists else "parquet",
+        namespace=args.namespace, title_predicate=args.title_predicate, max_chars=args.max_chars,
     )
     try:
-        for row in run_single_step(spark, cfg, args.step).collect():
-            print(f"{row.output}\t{row.rows}")
+        if args.rerun and args.step is None:
+            wrote = build_all_steps(spark, cfg, rerun=True)
+        else:
+            wrote = dict(map(tuple, run_single_step(spark, cfg, args.step).collect()))
+        for output, rows in wrote.items():
+            print(f"{output}\t{rows}")
     except Exception:
         logging.getLogger("quarry").exception("build failed")
         return 1

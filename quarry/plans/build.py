@@ -1,18 +1,19 @@
 """The full build: dump → filtered checkpoint → names → people, locations and
 events tables, as six restartable steps.
 
-Each step writes into a fresh attempt folder and, once Spark has committed
-the write, publishes it under its final name with one rename. A step whose
-final folder holds a finished write is skipped on the next run, and an
-attempt left behind by a stopped run is never read, so a build stopped at any
-point and started again produces the same tables as one uninterrupted run,
-without losing or repeating rows.
+Each step writes into a fresh folder and publishes it when Spark has
+committed the write (see `quarry.sources.storage`). A full build skips the
+steps whose current output was made from the same inputs and settings, and
+what a stopped run left unpublished is never read, so a build stopped at any
+point and started again produces the same tables as one uninterrupted run. A
+single step always runs and replaces its output.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -50,6 +51,7 @@ EVENTS = "events"
 STEPS = {1: FILTERED, 2: NAMES, 3: PEOPLE, 4: LOCATIONS, 5: EVENTS_UNSORTED, 6: EVENTS}
 _NEEDS = {
     FILTERED: [],
+    FILTERED_TEXT: [FILTERED],
     NAMES: [FILTERED],
     PEOPLE: [FILTERED, NAMES],
     LOCATIONS: [FILTERED, NAMES],
@@ -65,8 +67,10 @@ class BuildConfig:
     """Inputs and settings of a build.
 
     `dump` is a Parquet table of lines (pos, value), or text files (gzip or
-    plain) when `dump_format` is "text"; `lists` the predicate list table;
-    `root` the folder that receives every output.
+    plain) when `dump_format` is "text"; `lists` the predicate list table, or
+    a folder of text files `people`, `locations`, `dates` and `exclude` (with
+    any extension) when `lists_format` is "text"; `root` the folder that
+    receives every output.
     """
 
     dump: str
@@ -77,27 +81,60 @@ class BuildConfig:
     english_only: bool = True
     max_chars: int = T.MAX_CHARS
     dump_format: str = "parquet"
+    lists_format: str = "parquet"
     metrics: dict = field(default_factory=dict)
+    made: set = field(default_factory=set)
     _entries: dict = field(default_factory=dict)
 
     def path(self, output: str) -> str:
+        """The place of an output, which holds its versions."""
         return f"{self.root.rstrip('/')}/{output}"
 
     def entries(self, spark: SparkSession, list_name: str) -> list[str]:
         """The clean entries of one predicate list, read once per build."""
         if not self._entries:
-            self._entries.update(L.all_entries(L.read_lists(spark, self.lists)))
+            read = L.read_list_files if self.lists_format == "text" else L.read_lists
+            self._entries.update(L.all_entries(read(spark, self.lists)))
             self._entries.setdefault("", [])
         return self._entries.get(list_name, [])
 
 
-def _attempt(cfg: BuildConfig, output: str) -> str:
-    return f"{cfg.root.rstrip('/')}/_attempts/{output}-{uuid.uuid4().hex[:12]}"
+def output_path(spark: SparkSession, cfg: BuildConfig, output: str) -> str:
+    """The folder of an output's current version; a missing output is an error."""
+    found = storage.current(spark, cfg.path(output))
+    if found is None:
+        raise FileNotFoundError(f"{output!r} is missing or unfinished in {cfg.root}")
+    return found.folder
+
+
+def made_from(spark: SparkSession, cfg: BuildConfig, output: str, as_stored: bool = False) -> str:
+    """A digest of the inputs and settings that decide an output's content.
+
+    The steps before count as they would be made now or, with `as_stored`, as
+    their current versions were made; a single step may read an older one.
+    """
+    lists = {PEOPLE: L.PEOPLE, LOCATIONS: L.LOCATIONS, EVENTS_UNSORTED: L.DATES, FILTERED: L.EXCLUDE}
+    parts: list = [output, cfg.entries(spark, lists[output]) if output in lists else None]
+    if output == FILTERED:
+        parts += [cfg.dump_format, storage.fingerprint(spark, cfg.dump)]
+    elif output == NAMES:
+        parts += [cfg.namespace, cfg.title_predicate]
+    elif output in (PEOPLE, LOCATIONS, EVENTS_UNSORTED):
+        parts += [cfg.namespace, *([cfg.english_only, cfg.max_chars] if output != EVENTS_UNSORTED else [])]
+    for needed in _NEEDS[output]:
+        parts.append(storage.current(spark, cfg.path(needed)).made_from if as_stored else made_from(spark, cfg, needed))
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
+def is_current(spark: SparkSession, cfg: BuildConfig, output: str) -> bool:
+    """Whether an output is finished and made from the present inputs and settings."""
+    found = storage.current(spark, cfg.path(output))
+    return found is not None and found.made_from == made_from(spark, cfg, output)
 
 
 def filtered_triples(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
     """Triples (pos, s, p, o) from the filtered checkpoint."""
-    return read_table(spark, cfg.path(FILTERED), FILTERED_SCHEMA).where(F.col("s").isNotNull()).select("pos", "s", "p", "o")
+    return read_table(spark, output_path(spark, cfg, FILTERED), FILTERED_SCHEMA).where(F.col("s").isNotNull()).select("pos", "s", "p", "o")
 
 
 def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
@@ -116,7 +153,7 @@ def _write_filtered(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
 
 def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: str) -> None:
     prefixes = cfg.entries(spark, L.PEOPLE if output == PEOPLE else L.LOCATIONS)
-    names = read_names(spark, cfg.path(NAMES))
+    names = read_names(spark, output_path(spark, cfg, NAMES))
     facts = domain_facts(
         filtered_triples(spark, cfg), prefixes,
         english_only=cfg.english_only, max_chars=cfg.max_chars, namespace=cfg.namespace,
@@ -134,14 +171,14 @@ def _write_domain(spark: SparkSession, cfg: BuildConfig, output: str, target: st
 
 def _write_events_unsorted(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
     dates = L.bracketed(cfg.entries(spark, L.DATES))
-    names = read_names(spark, cfg.path(NAMES))
+    names = read_names(spark, output_path(spark, cfg, NAMES))
     events, obs = _counted(build_events(filtered_triples(spark, cfg), names, dates, cfg.namespace), EVENTS_UNSORTED)
     write_table(events, target)
     cfg.metrics[EVENTS_UNSORTED] = obs.get
 
 
 def _write_events_sorted(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
-    unsorted = read_table(spark, cfg.path(EVENTS_UNSORTED), EVENTS_SCHEMA).select(*EVENT_COLUMNS)
+    unsorted = read_table(spark, output_path(spark, cfg, EVENTS_UNSORTED), EVENTS_SCHEMA).select(*EVENT_COLUMNS)
     obs = Observation(f"{EVENTS}_metrics")
     write_sorted_table(unsorted, target, event_order(), observation=obs)
     cfg.metrics[EVENTS] = obs.get
@@ -162,64 +199,58 @@ def _counted(df: DataFrame, output: str) -> tuple[DataFrame, Observation]:
 
 def export_filtered_text(spark: SparkSession, cfg: BuildConfig, target: str) -> None:
     """The filtered dump's lines, unchanged and in pos order, as gzip text."""
-    write_text(join_lines(read_table(spark, cfg.path(FILTERED), FILTERED_SCHEMA)), target)
+    write_text(join_lines(read_table(spark, output_path(spark, cfg, FILTERED), FILTERED_SCHEMA)), target)
+
+
+_WRITERS = {
+    FILTERED: _write_filtered,
+    FILTERED_TEXT: export_filtered_text,
+    NAMES: _write_names,
+    PEOPLE: lambda spark, cfg, target: _write_domain(spark, cfg, PEOPLE, target),
+    LOCATIONS: lambda spark, cfg, target: _write_domain(spark, cfg, LOCATIONS, target),
+    EVENTS_UNSORTED: _write_events_unsorted,
+    EVENTS: _write_events_sorted,
+}
 
 
-def run_step(spark: SparkSession, cfg: BuildConfig, output: str) -> bool:
-    """Run one step unless its output is already complete.
+def run_step(spark: SparkSession, cfg: BuildConfig, output: str, rerun: bool = False) -> bool:
+    """Write one output, unless it is current already and `rerun` is not set.
 
-    Returns True when the step wrote its output in this call. Missing inputs
-    are an error raised before anything is written.
+    Returns True when it was written in this call; it then replaces the version
+    before. Missing inputs are an error raised before anything is written.
     """
-    final = cfg.path(output)
-    if storage.is_complete(spark, final):
-        if output == FILTERED and not storage.is_complete(spark, cfg.path(FILTERED_TEXT)):
-            _export_text(spark, cfg)
+    if not rerun and is_current(spark, cfg, output):
         log.info("%s: complete, skipped", output)
         return False
     for needed in _NEEDS[output]:
-        if not storage.is_complete(spark, cfg.path(needed)):
-            raise FileNotFoundError(f"step {output!r} needs {needed!r}, which is missing or unfinished")
-    target = _attempt(cfg, output)
-    if output == FILTERED:
-        _write_filtered(spark, cfg, target)
-    elif output == NAMES:
-        _write_names(spark, cfg, target)
-    elif output in (PEOPLE, LOCATIONS):
-        _write_domain(spark, cfg, output, target)
-    elif output == EVENTS_UNSORTED:
-        _write_events_unsorted(spark, cfg, target)
-    elif output == EVENTS:
-        _write_events_sorted(spark, cfg, target)
-    storage.publish(spark, target, final)
-    if output == FILTERED:
-        _export_text(spark, cfg)
+        output_path(spark, cfg, needed)
+    origin = made_from(spark, cfg, output, as_stored=True)
+    target = storage.new_folder(cfg.path(output))
+    _WRITERS[output](spark, cfg, target)
+    storage.publish(spark, cfg.path(output), target, origin)
+    cfg.made.add(target)
     return True
 
 
-def _export_text(spark: SparkSession, cfg: BuildConfig) -> None:
-    text_target = _attempt(cfg, FILTERED_TEXT)
-    export_filtered_text(spark, cfg, text_target)
-    storage.publish(spark, text_target, cfg.path(FILTERED_TEXT))
-
-
 def output_rows(spark: SparkSession, cfg: BuildConfig, output: str) -> int:
     """Rows of a written output: counted during its write in this run, else
     read back."""
     if output in cfg.metrics:
         return int(cfg.metrics[output]["rows"])
-    path = cfg.path(output)
+    path = output_path(spark, cfg, output)
     if output == NAMES:
         return read_names(spark, path).count()
     return spark.read.parquet(path).count()
 
 
 def run_single_step(spark: SparkSession, cfg: BuildConfig, step: int | None) -> DataFrame:
-    """Run one numbered step (1 to 6), or every step when `step` is None, and
-    report (output, rows) for each table this run wrote.
+    """Run one numbered step (1 to 6), or build everything when `step` is None,
+    and report (output, rows) for each table this run wrote.
 
-    A single step keeps the names checkpoint; a full run removes it at the
-    end if it made it.
+    A single step runs even if it has run before; its output replaces the old
+    one and the other outputs stay as they are. Step 1 also exports the
+    filtered dump as text. A single step keeps the names checkpoint, a full
+    build retires it at the end.
     """
     if step is None:
         wrote = build_all_steps(spark, cfg)
@@ -227,41 +258,43 @@ def run_single_step(spark: SparkSession, cfg: BuildConfig, step: int | None) ->
         if step not in STEPS:
             raise ValueError(f"unknown step {step!r}; steps are 1 to 6")
         output = STEPS[step]
-        wrote = {output: output_rows(spark, cfg, output)} if run_step(spark, cfg, output) else {}
+        run_step(spark, cfg, output, rerun=True)
+        if output == FILTERED:
+            run_step(spark, cfg, FILTERED_TEXT, rerun=True)
+        wrote = {output: output_rows(spark, cfg, output)}
     return spark.createDataFrame(list(wrote.items()), "output STRING, rows BIGINT")
 
 
-def build_all_steps(spark: SparkSession, cfg: BuildConfig, parallel: bool = True) -> dict[str, int]:
-    """Run the six steps, skipping finished ones; returns the row count of
-    each output written by this run. The names checkpoint is removed at the
-    end when this run made it.
+def build_all_steps(spark: SparkSession, cfg: BuildConfig, parallel: bool = True, rerun: bool = False) -> dict[str, int]:
+    """Run the six steps and the text export, skipping what is current unless
+    `rerun` is set; returns the row count of each table written by this run.
+    The names checkpoint is retired at the end, whichever run made it; its
+    files are deleted if this run made them.
 
-    Steps 3, 4 and 5 need only the filtered checkpoint and the names, so with
-    `parallel` they run as concurrent Spark jobs; each still publishes its
-    own output, so stopping in the middle leaves the same restart points.
+    The text export and steps 3, 4 and 5 need only the filtered checkpoint and
+    the names, so with `parallel` they run as concurrent Spark jobs. Each
+    still publishes its own output, so stopping in the middle leaves the same
+    restart points.
     """
     wrote: dict[str, int] = {}
-    tables_done = all(storage.is_complete(spark, cfg.path(o)) for o in (PEOPLE, LOCATIONS, EVENTS_UNSORTED))
 
     def step(output: str) -> None:
-        if run_step(spark, cfg, output):
+        if run_step(spark, cfg, output, rerun) and output != FILTERED_TEXT:
             wrote[output] = output_rows(spark, cfg, output)
 
+    cfg.entries(spark, L.PEOPLE)  # read the lists once before the threads share them
     step(FILTERED)
-    if not tables_done:
+    middle = [o for o in (PEOPLE, LOCATIONS, EVENTS_UNSORTED, FILTERED_TEXT) if rerun or not is_current(spark, cfg, o)]
+    if set(middle) - {FILTERED_TEXT}:
         step(NAMES)
-    middle = [PEOPLE, LOCATIONS] + ([] if storage.is_complete(spark, cfg.path(EVENTS)) else [EVENTS_UNSORTED])
-    cfg.entries(spark, L.PEOPLE)  # read the lists once before the threads share them
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(middle)) as pool:
-            for future in [pool.submit(step, o) for o in middle]:
-                future.result()
-    else:
-        for output in middle:
-            step(output)
+    with ThreadPoolExecutor(max_workers=4 if parallel else 1) as pool:
+        for future in [pool.submit(step, o) for o in middle]:
+            future.result()
     step(EVENTS)
-    if NAMES in wrote:
-        storage.remove_own(spark, cfg.path(NAMES))
+    names = storage.current(spark, cfg.path(NAMES))
+    storage.retire(spark, cfg.path(NAMES))
+    if names and names.folder in cfg.made:
+        storage.remove_own(spark, names.folder)
     return {o: wrote[o] for o in STEPS.values() if o in wrote}
 
 
@@ -269,7 +302,7 @@ def row_count_report(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
     """(file, rows) for the people, locations and sorted events tables, read
     back from where they were written."""
     parts = [
-        read_table(spark, cfg.path(name))
+        read_table(spark, output_path(spark, cfg, name))
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit(name).alias("file"), "rows")
         for name in (PEOPLE, LOCATIONS, EVENTS)

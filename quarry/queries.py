@@ -242,7 +242,8 @@ def export_property(spark: SparkSession, d: str) -> DataFrame:
         .option("lineSep", "\n")
         .text(out)
     )
-    written = spark.read.option("lineSep", "\n").text(out).groupBy("term_id").agg(F.count(F.lit(1)).alias("_n"))
+    schema = f"value STRING, term_id {terms.schema['term_id'].dataType.simpleString()}"
+    written = spark.read.schema(schema).option("lineSep", "\n").text(out).groupBy("term_id").agg(F.count(F.lit(1)).alias("_n"))
     return terms.select("term_id").join(written, "term_id", "left").select(
         "term_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("lines")
     )
@@ -280,7 +281,7 @@ def build_people(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_people")
     for step in (B.FILTERED, B.NAMES, B.PEOPLE):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.PEOPLE), TB.DOMAIN_SCHEMA)
+    return TB.read_table(spark, B.output_path(spark, cfg, B.PEOPLE), TB.DOMAIN_SCHEMA)
 
 
 def build_locations(spark: SparkSession, d: str) -> DataFrame:
@@ -288,7 +289,7 @@ def build_locations(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_locations")
     for step in (B.FILTERED, B.NAMES, B.LOCATIONS):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.LOCATIONS), TB.DOMAIN_SCHEMA)
+    return TB.read_table(spark, B.output_path(spark, cfg, B.LOCATIONS), TB.DOMAIN_SCHEMA)
 
 
 def build_people_all_languages(spark: SparkSession, d: str) -> DataFrame:
@@ -314,7 +315,7 @@ def build_events(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "build_events")
     for step in (B.FILTERED, B.NAMES, B.EVENTS_UNSORTED):
         B.run_step(spark, cfg, step)
-    return TB.read_table(spark, cfg.path(B.EVENTS_UNSORTED), TB.EVENTS_SCHEMA)
+    return TB.read_table(spark, B.output_path(spark, cfg, B.EVENTS_UNSORTED), TB.EVENTS_SCHEMA)
 
 
 def sort_events(spark: SparkSession, d: str) -> DataFrame:
@@ -322,7 +323,7 @@ def sort_events(spark: SparkSession, d: str) -> DataFrame:
     cfg = _config(spark, d, "sort_events")
     for step in (B.FILTERED, B.NAMES, B.EVENTS_UNSORTED, B.EVENTS):
         B.run_step(spark, cfg, step)
-    return TB.read_in_file_order(spark, cfg.path(B.EVENTS), TB.EVENTS_SCHEMA).select("seq", *E.EVENT_COLUMNS)
+    return TB.read_in_file_order(spark, B.output_path(spark, cfg, B.EVENTS), TB.EVENTS_SCHEMA).select("seq", *E.EVENT_COLUMNS)
 
 
 def write_sorted_table(spark: SparkSession, d: str) -> DataFrame:
@@ -493,8 +494,8 @@ def exclude_pass(spark: SparkSession, d: str) -> DataFrame:
     """Step 1: the filtered checkpoint (and its gzip text export), read back
     as (pos, value)."""
     cfg = _config(spark, d, "exclude_pass")
-    B.run_step(spark, cfg, B.FILTERED)
-    return DU.join_lines(TB.read_table(spark, cfg.path(B.FILTERED), B.FILTERED_SCHEMA))
+    B.run_single_step(spark, cfg, 1)
+    return DU.join_lines(TB.read_table(spark, B.output_path(spark, cfg, B.FILTERED), B.FILTERED_SCHEMA))
 
 
 def write_filtered_dump(spark: SparkSession, d: str) -> DataFrame:

@@ -11,11 +11,6 @@ LOCATIONS = "locations"
 DATES = "dates"
 EXCLUDE = "exclude"
 
-# Lists are configuration, not data: they are turned into filter expressions
-# on the driver. Past this many entries a list is treated as an error, not
-# silently truncated.
-MAX_LIST_ENTRIES = 100_000
-
 # Leading and trailing white space: Unicode white space plus the ASCII
 # controls TAB, LF, VT, FF and CR.
 _TRIM = r"^[\s\p{Z}]+|[\s\p{Z}]+\z"
@@ -26,6 +21,16 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("list_name", F.col("line_no").cast("int"), "entry")
 
 
+def read_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lists kept as plain text files in one folder, an entry per line: the
+    list table, with each file's name without its extension as list_name.
+
+    A list file is read by one task, so its lines stay in order.
+    """
+    files = spark.read.text(path, wholetext=True).select("value", F.regexp_replace("_metadata.file_name", r"\..*$", "").alias("list_name"))
+    return files.select("list_name", F.posexplode(F.split("value", "\n")).alias("line_no", "entry")).withColumn("line_no", F.col("line_no") + 1)
+
+
 def clean_lists(raw: DataFrame) -> DataFrame:
     """Trim each entry at both ends and skip the ones left empty.
 
@@ -39,22 +44,13 @@ def all_entries(lists: DataFrame) -> dict[str, list[str]]:
     """The distinct clean entries of every list, in file order, read in one
     job.
 
-    Lists are a few dozen configuration lines; they are read on the driver
-    so that they can become filter expressions Spark pushes into the scan.
+    Lists are configuration written by people; they are read on the driver so
+    that they can become filter expressions Spark pushes into the scan.
     """
-    rows = (
-        clean_lists(lists)
-        .groupBy("list_name", "entry")
-        .agg(F.min("line_no").alias("line_no"))
-        .orderBy("list_name", "line_no")
-        .limit(4 * MAX_LIST_ENTRIES + 1)
-        .collect()
-    )
+    rows = clean_lists(lists).groupBy("list_name", "entry").agg(F.min("line_no").alias("line_no")).orderBy("list_name", "line_no")
     out: dict[str, list[str]] = {}
-    for r in rows:
+    for r in rows.toLocalIterator():
         out.setdefault(r.list_name, []).append(r.entry)
-    if len(rows) > 4 * MAX_LIST_ENTRIES or any(len(v) > MAX_LIST_ENTRIES for v in out.values()):
-        raise ValueError(f"a predicate list has more than {MAX_LIST_ENTRIES} entries")
     return out
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry import queries as Q
 from quarry.operators.events import EVENT_COLUMNS
 from quarry.plans import build as B
+from quarry.sources import storage
 from quarry.sources.tables import EVENTS_SCHEMA, read_in_file_order, read_names, write_table
 
 
@@ -27,9 +28,10 @@ def parquet_files(path):
 def test_full_build_writes_formats_and_order(spark, cfg):
     report = {r.file: r.rows for r in B.build_all(spark, cfg).collect()}
     assert set(report) == {"people", "locations", "events"}
-    assert not os.path.exists(cfg.path(B.NAMES))  # removed at the end of a full run
+    assert storage.current(spark, cfg.path(B.NAMES)) is None  # retired at the end of a full run
+    assert not glob.glob(f"{cfg.path(B.NAMES)}/data-*")
     for table in (B.PEOPLE, B.LOCATIONS, B.EVENTS):
-        files = parquet_files(cfg.path(table))
+        files = parquet_files(B.output_path(spark, cfg, table))
         assert files
         for f in files:
             meta = pq.ParquetFile(f).metadata
@@ -37,26 +39,31 @@ def test_full_build_writes_formats_and_order(spark, cfg):
                 assert meta.row_group(g).column(0).compression == "ZSTD"
                 if table == B.EVENTS:
                     assert meta.row_group(g).num_rows <= 122_880
-    events = read_in_file_order(spark, cfg.path(B.EVENTS), EVENTS_SCHEMA).orderBy("seq").collect()
+    events = read_in_file_order(spark, B.output_path(spark, cfg, B.EVENTS), EVENTS_SCHEMA).orderBy("seq").collect()
     keys = [(r.date is None, r.date or "", r.subject or "", r.predicate or "") for r in events]
     assert keys == sorted(keys)
     assert [r.seq for r in events] == list(range(1, len(events) + 1))
-    text = spark.read.option("lineSep", "\n").text(cfg.path(B.FILTERED_TEXT))
-    assert text.count() == spark.read.parquet(cfg.path(B.FILTERED)).count()
+    text = spark.read.option("lineSep", "\n").text(B.output_path(spark, cfg, B.FILTERED_TEXT))
+    assert text.count() == spark.read.parquet(B.output_path(spark, cfg, B.FILTERED)).count()
 
 
 def test_resume_ignores_partial_attempt(spark, cfg, small_dir, tmp_path):
     for output in (B.FILTERED, B.NAMES, B.PEOPLE):
         B.run_step(spark, cfg, output)
     # What a run stopped inside the locations step leaves: an unpublished attempt.
-    write_table(Q.locations(spark, small_dir).limit(3), f"{cfg.root}/_attempts/{B.LOCATIONS}-stopped")
+    write_table(Q.locations(spark, small_dir).limit(3), storage.new_folder(cfg.path(B.LOCATIONS)))
     resumed = {r.file: r.rows for r in B.build_all(spark, cfg).collect()}
     fresh_cfg = B.BuildConfig(dump=cfg.dump, lists=cfg.lists, root=str(tmp_path / "fresh"))
     fresh = {r.file: r.rows for r in B.build_all(spark, fresh_cfg).collect()}
     assert resumed == fresh
+    # The stopped run had not exported the filtered dump yet.
+    text = spark.read.option("lineSep", "\n").text(B.output_path(spark, cfg, B.FILTERED_TEXT))
+    assert text.count() == spark.read.parquet(B.output_path(spark, cfg, B.FILTERED)).count()
+    # The names checkpoint came from the stopped run; the resumed one retires it.
+    assert storage.current(spark, cfg.path(B.NAMES)) is None
     for table in (B.PEOPLE, B.LOCATIONS, B.EVENTS):
-        a = spark.read.parquet(cfg.path(table))
-        b = spark.read.parquet(fresh_cfg.path(table))
+        a = spark.read.parquet(B.output_path(spark, cfg, table))
+        b = spark.read.parquet(B.output_path(spark, fresh_cfg, table))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -66,14 +73,25 @@ def test_single_steps_and_errors(spark, cfg):
     with pytest.raises(FileNotFoundError):
         B.run_single_step(spark, cfg, 3)
     assert not os.path.exists(cfg.path(B.PEOPLE))
-    with pytest.raises(Exception):
-        read_names(spark, cfg.path(B.NAMES)).collect()
+    with pytest.raises(FileNotFoundError):
+        B.output_path(spark, cfg, B.NAMES)
     first = {r.output: r.rows for r in B.run_single_step(spark, cfg, 1).collect()}
     assert list(first) == ["filtered"]
     B.run_single_step(spark, cfg, 2)
-    assert os.path.exists(cfg.path(B.NAMES))  # a single step keeps the names
-    again = B.run_single_step(spark, cfg, 1).collect()
-    assert again == []  # finished steps are skipped
+    assert read_names(spark, B.output_path(spark, cfg, B.NAMES)).count() > 0  # a single step keeps the names
+    again = {r.output: r.rows for r in B.run_single_step(spark, cfg, 1).collect()}
+    assert again == first  # a step that is asked for runs again
+    assert B.run_step(spark, cfg, B.FILTERED) is False  # a build skips it
+
+
+def test_step_on_an_older_checkpoint_is_not_current(spark, cfg, tmp_path):
+    for step in (1, 2):
+        B.run_single_step(spark, cfg, step)
+    spark.read.parquet(cfg.lists).where("list_name <> 'exclude'").write.parquet(str(tmp_path / "lists"))
+    changed = B.BuildConfig(dump=cfg.dump, lists=str(tmp_path / "lists"), root=cfg.root)
+    B.run_single_step(spark, changed, 3)  # reads the dump as filtered with the old list
+    assert not B.is_current(spark, changed, B.PEOPLE)
+    assert B.is_current(spark, cfg, B.PEOPLE)
 
 
 def test_names_checkpoint_round_trip(spark, small_dir):
@@ -118,10 +136,32 @@ def test_file_order_sorts_part_files_by_task(spark):
     assert ordered == ["shard-a.gz", "shard-b.gz", "part-99999-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-100000-x-c000.txt.gz"]
 
 
-def test_missing_text_export_is_redone(spark, cfg):
-    B.run_step(spark, cfg, B.FILTERED)
-    kept = spark.read.parquet(cfg.path(B.FILTERED)).count()
-    # A run stopped between the checkpoint and its text export leaves no export.
-    os.rename(cfg.path(B.FILTERED_TEXT), cfg.path("text_moved_away"))
-    assert B.run_step(spark, cfg, B.FILTERED) is False
-    assert spark.read.option("lineSep", "\n").text(cfg.path(B.FILTERED_TEXT)).count() == kept
+def test_changed_list_replaces_only_its_table(spark, cfg, tmp_path):
+    B.build_all(spark, cfg)
+    before = {t: B.output_path(spark, cfg, t) for t in (B.PEOPLE, B.LOCATIONS, B.EVENTS)}
+    lists = spark.read.parquet(cfg.lists)
+    fewer = lists.where((F.col("list_name") != "people") | F.col("entry").contains("/ns/film."))
+    fewer.write.parquet(str(tmp_path / "lists"))
+    changed = B.BuildConfig(dump=cfg.dump, lists=str(tmp_path / "lists"), root=cfg.root)
+    assert set(B.build_all_steps(spark, changed)) == {B.NAMES, B.PEOPLE}
+    after = {t: B.output_path(spark, cfg, t) for t in before}
+    assert {t for t in before if before[t] != after[t]} == {B.PEOPLE}
+    people = spark.read.parquet(after[B.PEOPLE])
+    assert people.count() > 0 and people.where(~F.col("predicate").startswith("film.")).count() == 0
+
+
+def test_build_from_text_files_equals_parquet_build(spark, cfg, tmp_path):
+    from quarry.sources.dump import read_lines
+
+    lines = read_lines(spark, cfg.dump)
+    lines.repartitionByRange(5, "pos").sortWithinPartitions("pos").select("value").write.option("compression", "gzip").text(str(tmp_path / "text"))
+    (tmp_path / "lists").mkdir()
+    for name, entries in spark.read.parquet(cfg.lists).orderBy("line_no").toPandas().groupby("list_name", sort=False).entry:
+        (tmp_path / "lists" / f"{name}.txt").write_text("\n".join(entries) + "\n")
+    text = B.BuildConfig(
+        dump=str(tmp_path / "text"), lists=str(tmp_path / "lists"), root=str(tmp_path / "from_text"), dump_format="text", lists_format="text"
+    )
+    assert B.build_all(spark, text).collect() == B.build_all(spark, cfg).collect()
+    for table in (B.PEOPLE, B.LOCATIONS, B.EVENTS):
+        a, b = (spark.read.parquet(B.output_path(spark, c, table)) for c in (text, cfg))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
