@@ -33,8 +33,11 @@ def _hash_lanes(text: Column) -> Column:
         lane = lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(MODULUS - 1)
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: (a + lane(h)).bitwiseAND(MODULUS - 1))
 
+    def hashed(paragraphs: Column, seed: int) -> Column:
+        return F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p))
+
     def lanes(paragraphs: Column) -> Column:
-        hashes = [F.transform(paragraphs, lambda p, k=k: F.xxhash64(F.lit(k), p)) for k in range(HASH_LANES // 4)]
+        hashes = [hashed(paragraphs, k) for k in range(HASH_LANES // 4)]
         return F.concat(*[T.let(h, lambda hs: F.array(*[summed(hs, s) for s in (0, 16, 32, 48)])) for h in hashes])
 
     return T.let(F.split(text, "\n"), lanes)
