@@ -77,6 +77,7 @@ STATEMENTS = {
     ],
     UNKNOWN: [
         "All rights reserved.",
+        "Licensed under a public license.",
         "Licensed under the terms of the license agreement.",
         "This software is provided under a proprietary license.",
         "Released under a custom license; see the LICENSE file for details.",

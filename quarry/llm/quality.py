@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import text as T
 
-# Relative width of a sketch bucket: quantiles are right within half of it.
+# Relative width of a sketch bucket, by which quantiles may be too high.
 BUCKET_GROWTH = 1.04
 # Groups with fewer documents use their language's sketch, then that of all.
 MIN_GROUP_DOCS = 200
@@ -117,8 +117,8 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     merged = sketches.groupBy(*group, "bucket").agg(F.sum("n").alias("n"))
     upto = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = merged.withColumn("sum", F.sum("n").over(upto)).withColumn("docs", F.sum("n").over(Window.partitionBy(*group)))
-    middle = 2 / (1 + 1 / BUCKET_GROWTH) / 2
-    value = F.when(F.col("bucket") > -(1 << 30), F.pow(F.lit(BUCKET_GROWTH), F.col("bucket")) * middle).otherwise(0.0)
+    # The upper end of a bucket, so that a limit never cuts through one.
+    value = F.when(F.col("bucket") > -(1 << 30), F.pow(F.lit(BUCKET_GROWTH), F.col("bucket")) * (1 + 1e-9)).otherwise(0.0)
     quartile = lambda q: F.min(F.when(F.col("sum") >= q * F.col("docs"), value))
     spread = quartile(0.75) - quartile(0.25)
     floor = F.element_at(F.create_map(*[F.lit(x) for kv in MEASURES.items() for x in kv]), F.col("measure"))
