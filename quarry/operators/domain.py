@@ -132,7 +132,7 @@ def build_domain(
 
 def build_domains(
     triples: DataFrame,
-    names: DataFrame,
+    names: DataFrame | None,
     tables: dict[str, Sequence[str]],
     *,
     english_only: bool = True,
@@ -147,7 +147,8 @@ def build_domains(
     each fact carries the names of the tables whose prefixes its predicate
     matches, and only at the end is it repeated once per such table (lists
     may overlap). `where(table == name)` gives the same rows as
-    `build_domain` with that list.
+    `build_domain` with that list. Without `names` the facts stay unnamed:
+    (table, subject, predicate, object).
     """
     every = list(dict.fromkeys(x for prefixes in tables.values() for x in prefixes))
     tagged = triples.withColumn(
@@ -157,7 +158,6 @@ def build_domains(
     facts = domain_facts(
         tagged, every, english_only=english_only, max_chars=max_chars, namespace=namespace, keep=["_tables"]
     )
-    named = attach_names(facts, names)
-    return named.select(
-        F.explode("_tables").alias("table"), *[T.empty_to_null(F.col(c)).alias(c) for c in DOMAIN_COLUMNS]
-    )
+    named = facts if names is None else attach_names(facts, names)
+    columns = [c for c in DOMAIN_COLUMNS if c in named.columns]
+    return named.select(F.explode("_tables").alias("table"), *[T.empty_to_null(F.col(c)).alias(c) for c in columns])

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 from quarry.operators.filters import in_list
-from quarry.operators.joins import broadcast_in_chunks
+from quarry.operators.joins import broadcast_in_chunks, fits_broadcast
 from quarry.operators.names import attach_name
 
 EVENT_COLUMNS = ["date", "subject", "predicate", "subject_name"]
+PREFIX_CHARS = 4
 
 
 def extract_dates(triples: DataFrame, date_predicates: Sequence[str]) -> DataFrame:
@@ -56,13 +57,16 @@ def events_in_range(events: DataFrame, lo: str, hi: str, named_only: bool = Fals
     return chosen
 
 
-def events_between(events: DataFrame, windows: DataFrame) -> DataFrame:
+def events_between(events: DataFrame, windows: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """(window_id, date, subject, predicate, subject_name) for every event in
     every window [lo, hi), named events only where named_only is set.
 
-    A range condition has no equality key, so the windows are broadcast and
-    each event is tested in place (events are never shuffled); a long
-    windows table is broadcast in pieces of bounded size.
+    A short list of windows is broadcast and each event tested in place. A
+    range has no equality key, so a long list is first matched with the
+    beginnings (four characters, usually the year) that the events' dates
+    have. There are few of those, and each window takes the ones between its
+    bounds' own beginnings. Events and windows then meet by an equality join,
+    and the exact bounds are tested last.
     """
     w = windows.select(
         F.col("window_id").cast("bigint").alias("window_id"),
@@ -70,14 +74,18 @@ def events_between(events: DataFrame, windows: DataFrame) -> DataFrame:
         F.col("hi").alias("_hi"),
         F.col("named_only").alias("_named_only"),
     )
-    cond = (
+    inside = (
         (F.col("date") >= F.col("_lo"))
         & (F.col("date") < F.col("_hi"))
         & (~F.col("_named_only") | F.col("subject_name").isNotNull())
     )
-    return broadcast_in_chunks(
-        w, lambda side: events.join(side, cond, "inner").select("window_id", *EVENT_COLUMNS), key="window_id"
-    )
+    if fits_broadcast(w, max_rows):
+        return events.join(F.broadcast(w), inside).select("window_id", *EVENT_COLUMNS)
+    start = lambda c: F.substring(c, 1, PREFIX_CHARS)
+    starts = events.where(F.col("date").isNotNull()).select(start("date").alias("_start")).distinct()
+    between = (F.col("_start") >= start("_lo")) & (F.col("_start") <= start("_hi"))
+    spread = broadcast_in_chunks(starts, lambda side: w.join(side, between), key="_start")
+    return events.withColumn("_start", start("date")).join(spread, "_start").where(inside).select("window_id", *EVENT_COLUMNS)
 
 
 def window_event_counts(events: DataFrame, windows: DataFrame) -> DataFrame:

@@ -30,14 +30,19 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when `df` has at most `max_rows` rows whose columns, as text,
-    total at most `max_bytes` characters. Reads at most max_rows + 1 rows."""
+    total at most `max_bytes` characters. Both are partial aggregations."""
     if max_rows <= 0:
         return False
-    size = F.coalesce(F.sum(sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))), F.lit(0))
-    rows, chars = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    rows, chars = _extent(df)
     return rows <= max_rows and chars <= max_bytes
 
 
+def _extent(df: DataFrame) -> tuple[int, int]:
+    """Rows, and characters of all columns as text."""
+    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    return tuple(df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first())
+
+
 def lookup_bounded(df: DataFrame, small: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join with a side whose row count is bounded by construction (one row
     per partition, per list entry, per hot key), broadcast so the large side
@@ -139,10 +144,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def broadcast_in_chunks(
-    small: DataFrame, join_chunk, max_rows: int = MAX_BROADCAST_ROWS, key: str | None = None
+    small: DataFrame, join_chunk, max_rows: int = MAX_BROADCAST_ROWS, key: str | None = None, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Apply `join_chunk(broadcast_side)` to `small` split into pieces that
-    each hold about `max_rows / 2` rows, and union the results.
+    each hold about half the rows and characters of the broadcast bound, and
+    union the results.
 
     For joins that have no equality key (substring or range conditions), the
     small side must be broadcast; a larger list is still handled exactly, one
@@ -150,10 +156,10 @@ def broadcast_in_chunks(
     Pieces are chosen by a hash of `key` (or of every column), so each row of
     `small` lands in exactly one piece.
     """
-    if fits_broadcast(small, max_rows):
+    rows, chars = _extent(small)
+    if rows <= max_rows and chars <= max_bytes:
         return join_chunk(F.broadcast(small))
-    total = small.count()
-    pieces = max(-(-total * 2 // max_rows), 2)
+    pieces = max(-(-rows * 2 // max_rows), -(-chars * 2 // max_bytes), 2)
     h = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in small.columns])
     tagged = small.withColumn("_piece", F.pmod(h, F.lit(pieces)))
     out = None

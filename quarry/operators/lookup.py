@@ -3,11 +3,13 @@ mentions a topic, and unanchored property matches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
-from quarry.operators.joins import broadcast_if_small, broadcast_in_chunks
+from quarry.operators.joins import broadcast_in_chunks, fits_broadcast
 
 # An IRI term in a line: '<', then no angle bracket, then '>'. IRIs cannot
 # contain angle brackets, so every occurrence of '<' + iri + '>' in a line is
@@ -15,39 +17,41 @@ from quarry.operators.joins import broadcast_if_small, broadcast_in_chunks
 _IRI_TOKEN = r"<[^<>]*>"
 
 
-def _check_iris(terms: DataFrame) -> DataFrame:
-    """Keep term rows, failing on a term with an angle bracket, which no IRI
-    may contain (such a term could not be matched through IRI tokens)."""
-    bad = terms.where(F.col("term").contains("<") | F.col("term").contains(">"))
-    if not bad.isEmpty():
-        raise ValueError("lookup terms must be IRIs without angle brackets")
-    return terms
+def _by_token(lines: DataFrame, terms: DataFrame, tokens: Column, test: Callable[[Column, Column], Column]) -> DataFrame:
+    """(term_id, pos, value) for lines in which '<' + term + '>' is among the
+    line's `tokens`, an array of IRI tokens.
 
+    IRIs are matched by a hash join. A short term list is broadcast; for a
+    long one only pos and the tokens are shuffled, and the matching lines are
+    fetched by pos. Terms with an angle bracket are no IRIs; they are compared
+    as text with `test`.
+    """
+    named = terms.select("term_id", F.concat(F.lit("<"), F.col("term"), F.lit(">")).alias("_iri"))
+    is_iri = F.col("_iri").rlike(rf"^{_IRI_TOKEN}\z")
+    keyed, others = named.where(is_iri), named.where(~is_iri)
+    if fits_broadcast(keyed):
+        exploded = lines.select("pos", "value", F.explode(tokens).alias("_iri"))
+        found = exploded.join(F.broadcast(keyed), "_iri").select("term_id", "pos", "value")
+    else:
+        matches = lines.select("pos", F.explode(tokens).alias("_iri")).join(keyed, "_iri").select("term_id", "pos")
+        found = matches.join(lines, "pos").select("term_id", "pos", "value")
+    if others.isEmpty():
+        return found
+    match = lambda side: lines.join(side, test(F.col("value"), F.col("_iri"))).select("term_id", "pos", "value")
+    return found.unionByName(broadcast_in_chunks(others, match, key="term_id"))
 
-def facts_of_subject(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term_id, pos, value): lines that start with '<' + term + '>'.
 
-    The leading IRI token of each line is an equality key, so the match is a
-    hash join with the term list rather than a scan of every term per line.
-    """
-    keyed = _check_iris(terms).select("term_id", F.concat(F.lit("<"), F.col("term"), F.lit(">")).alias("_iri"))
-    heads = lines.select("pos", "value", F.regexp_extract("value", r"^(<[^<>]*>)", 1).alias("_iri")).where(
-        F.col("_iri") != ""
-    )
-    return heads.join(broadcast_if_small(keyed), "_iri").select("term_id", "pos", "value")
+def facts_of_subject(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term_id, pos, value): lines that start with '<' + term + '>'."""
+    first = F.regexp_extract("value", r"^(<[^<>]*>)", 1)
+    return _by_token(lines, terms, F.array(first), lambda value, text: value.startswith(text))
 
 
 def facts_about_topic(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term_id, pos, value): lines containing '<' + term + '>' anywhere.
-
-    Each line's distinct IRI tokens are matched against the terms with a
-    hash join, so a line that names a topic twice still gives one row.
-    """
-    keyed = _check_iris(terms).select("term_id", F.concat(F.lit("<"), F.col("term"), F.lit(">")).alias("_iri"))
-    tokens = lines.select(
-        "pos", "value", F.explode(F.array_distinct(F.regexp_extract_all("value", F.lit(_IRI_TOKEN), 0))).alias("_iri")
-    )
-    return tokens.join(broadcast_if_small(keyed), "_iri").select("term_id", "pos", "value")
+    """(term_id, pos, value): lines containing '<' + term + '>' anywhere. A
+    line that names a topic twice still gives one row."""
+    tokens = F.array_distinct(F.regexp_extract_all("value", F.lit(_IRI_TOKEN), 0))
+    return _by_token(lines, terms, tokens, lambda value, text: value.contains(text))
 
 
 def facts_with_property(lines: DataFrame, terms: DataFrame) -> DataFrame:

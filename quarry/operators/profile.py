@@ -55,30 +55,31 @@ def named_share(named: Column, rows: Column) -> Column:
 SKETCH_LG_K = 14
 
 
-def _shape(table: DataFrame, with_names: bool) -> DataFrame:
-    """One row: rows, exact distinct predicates, approximate distinct
-    subjects (and named-row counts when `with_names`).
+def _shapes(tables: DataFrame, with_names: bool) -> DataFrame:
+    """One row per `table` of a frame that holds several: rows, exact distinct
+    predicates, approximate distinct subjects (and named-row counts when
+    `with_names`).
 
     Rows are first grouped by predicate (partial aggregation, one subject
     sketch per group), then the groups are summed and their sketches merged,
     so neither distinct count needs the rows expanded or gathered.
     """
     extra = [F.count("subject_name").alias("_sn"), F.count("object_name").alias("_on")] if with_names else []
-    groups = table.groupBy("predicate").agg(
+    groups = tables.groupBy("table", "predicate").agg(
         F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("subject", SKETCH_LG_K).alias("_h"), *extra
     )
-    rows = F.coalesce(F.sum("_n"), F.lit(0))
-    out = [
-        rows.cast("bigint").alias("rows"),
-        F.count("predicate").cast("bigint").alias("predicates"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_h")), F.lit(0)).cast("bigint").alias("subjects"),
-    ]
-    if with_names:
-        out += [
-            named_share(F.coalesce(F.sum("_sn"), F.lit(0)), rows).alias("pct_subject_named"),
-            named_share(F.coalesce(F.sum("_on"), F.lit(0)), rows).alias("pct_object_named"),
-        ]
-    return groups.agg(*out)
+    return groups.groupBy("table").agg(
+        F.sum("_n").alias("rows"),
+        F.count("predicate").alias("predicates"),
+        F.hll_sketch_estimate(F.hll_union_agg("_h")).alias("subjects"),
+        *([F.sum("_sn").alias("_sn"), F.sum("_on").alias("_on")] if with_names else []),
+    )
+
+
+def _each(names: Sequence[str], found: DataFrame) -> DataFrame:
+    """A row for each name, with zero counts where `found` has no such table."""
+    listed = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("table"))
+    return listed.join(found, "table", "left").select("table", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in found.columns if c != "table"])
 
 
 def sanity_checks(table: DataFrame) -> DataFrame:
@@ -86,28 +87,29 @@ def sanity_checks(table: DataFrame) -> DataFrame:
 
     subjects is approximate (see SKETCH_LG_K); the rest are exact.
     """
-    return _shape(table, with_names=True)
+    shape = _each(["all"], _shapes(table.withColumn("table", F.lit("all")), with_names=True))
+    return shape.select(
+        "rows", "predicates", "subjects",
+        named_share(F.col("_sn"), F.col("rows")).alias("pct_subject_named"),
+        named_share(F.col("_on"), F.col("rows")).alias("pct_object_named"),
+    )
 
 
-def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, rows, predicates, subjects) for each named table."""
-    parts = [
-        _shape(t, with_names=False).select(F.lit(name).alias("table"), "rows", "predicates", "subjects")
-        for name, t in tables.items()
-    ]
-    return _union(parts)
+def table_shape(tables: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(table, rows, predicates, subjects) for each name, from one frame whose
+    column `table` tells the tables apart."""
+    return _each(names, _shapes(tables, with_names=False))
 
 
-def name_coverage(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, pct_subject_named, pct_object_named) for each domain table."""
-    parts = [
-        t.agg(
-            named_share(F.count("subject_name"), F.count(F.lit(1))).alias("pct_subject_named"),
-            named_share(F.count("object_name"), F.count(F.lit(1))).alias("pct_object_named"),
-        ).select(F.lit(name).alias("table"), "pct_subject_named", "pct_object_named")
-        for name, t in tables.items()
-    ]
-    return _union(parts)
+def name_coverage(tables: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(table, pct_subject_named, pct_object_named) for each name, from one
+    frame whose column `table` tells the tables apart."""
+    counts = tables.groupBy("table").agg(F.count(F.lit(1)).alias("_n"), F.count("subject_name").alias("_sn"), F.count("object_name").alias("_on"))
+    return _each(names, counts).select(
+        "table",
+        named_share(F.col("_sn"), F.col("_n")).alias("pct_subject_named"),
+        named_share(F.col("_on"), F.col("_n")).alias("pct_object_named"),
+    )
 
 
 def spot_check(table: DataFrame, subject: str, n: int = SPOT_CHECK_ROWS, chars: int = SPOT_CHECK_CHARS) -> DataFrame:
@@ -180,7 +182,8 @@ def pass_metrics(
         in_list(p, date_predicates).alias("dated"),
         usable.alias("usable"),
         closed.alias("closed"),
-        F.when(closed, T.literal_text(o)).alias("_raw"),
+        # Decoding never lengthens a text, so only these can exceed the cap.
+        F.when(closed & (F.length(o) > max_chars) & any_prefix(p, [*people_prefixes, *location_prefixes]), T.literal_text(o)).alias("_raw"),
     )
     long_flags = T.clean_literal_columns(flags, "_raw", "_text", "long", max_chars)
     cut = F.col("usable") & F.col("closed") & F.coalesce(F.col("long"), F.lit(False))
@@ -210,25 +213,6 @@ def pass_metrics(
     )
 
 
-def predicate_line_counts(triples: DataFrame, predicates: DataFrame) -> DataFrame:
-    """(predicate, lines): triples per listed predicate (`predicates` has one
-    column, predicate), 0 for those with none.
-
-    The list is distinct; within the broadcast bound it is broadcast as a
-    semi-join filter. The counts come from one partial aggregation, and the
-    list is the outer side.
-    """
-    listed = predicates.select("predicate").distinct()
-    counts = (
-        triples.join(broadcast_if_small(listed), F.col("p") == F.col("predicate"), "left_semi")
-        .groupBy(F.col("p").alias("predicate"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    )
-    return listed.join(counts, "predicate", "left").select(
-        "predicate", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")
-    )
-
-
 def denied_line_counts(lines: DataFrame, deny: Sequence[str]) -> DataFrame:
     """(predicate, lines): lines per denied predicate that occurs, plus one
     row with a NULL predicate counting every other line.
@@ -241,10 +225,3 @@ def denied_line_counts(lines: DataFrame, deny: Sequence[str]) -> DataFrame:
     field = T.predicate_field(value)
     denied = F.when(T.has_three_fields(value) & in_list(field, deny), field)
     return lines.groupBy(denied.alias("predicate")).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

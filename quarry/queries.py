@@ -371,22 +371,22 @@ def location_sanity_checks(spark: SparkSession, d: str) -> DataFrame:
     return P.sanity_checks(locations(spark, d))
 
 
-def _both_domains(spark: SparkSession, d: str, nm: DataFrame) -> dict[str, DataFrame]:
-    """People and locations from one pass over the dump."""
+def _both_domains(spark: SparkSession, d: str, nm: DataFrame | None) -> DataFrame:
+    """People and locations from one pass over the dump, told apart by `table`."""
     lists = L.all_entries(raw_lists(spark, d))
-    both = D.build_domains(
-        triples(spark, d), nm, {"people": lists.get(L.PEOPLE, []), "locations": lists.get(L.LOCATIONS, [])}
-    )
-    return {name: both.where(F.col("table") == name).drop("table") for name in ("people", "locations")}
+    return D.build_domains(triples(spark, d), nm, {"people": lists.get(L.PEOPLE, []), "locations": lists.get(L.LOCATIONS, [])})
 
 
 def table_shape(spark: SparkSession, d: str) -> DataFrame:
-    nm = names(spark, d)
-    return P.table_shape({**_both_domains(spark, d, nm), "events": events(spark, d, nm)})
+    dated = E.extract_dates(triples(spark, d), date_predicates(spark, d)).select(
+        F.lit("events").alias("table"), *[T.empty_to_null(T.compact(F.col(c))).alias(n) for c, n in (("s", "subject"), ("p", "predicate"))]
+    )
+    both = _both_domains(spark, d, None).select("table", "subject", "predicate")
+    return P.table_shape(both.unionByName(dated), ["people", "locations", "events"])
 
 
 def name_coverage(spark: SparkSession, d: str) -> DataFrame:
-    return P.name_coverage(_both_domains(spark, d, names(spark, d)))
+    return P.name_coverage(_both_domains(spark, d, names(spark, d)), ["people", "locations"])
 
 
 def spot_check_person(spark: SparkSession, d: str) -> DataFrame:

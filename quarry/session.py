@@ -81,23 +81,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Beyond this many shuffle partitions, the scheduler's own bookkeeping of map
+# outputs times reducers costs more than smaller partitions gain.
+MAX_SHUFFLE_PARTITIONS = 40_000
+
+
 def cluster_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings for a dump of `input_bytes` (compressed Parquet lines) on a
     cluster with `executor_cores` task slots in total.
 
-    Shuffle partitions are sized so that each holds about `partition_bytes`
-    of the largest shuffle (the dump itself, uncompressed about three times
-    its Parquet size) and there are at least two waves of tasks; scan splits
-    are the same size, so a task's input fits in its share of executor
-    memory. Adaptive execution then merges small partitions and splits
-    skewed ones at run time.
+    The largest shuffle sorts the lines that pass the exclusion list, in
+    compressed form about as large as the dump's Parquet files. Partitions
+    hold `partition_bytes` of it each; past MAX_SHUFFLE_PARTITIONS they grow
+    instead, and their sorts spill. There are at least two waves of tasks.
+    Adaptive execution then merges small partitions and splits skewed ones.
     """
-    shuffle_bytes = 3 * input_bytes
-    partitions = max(2 * executor_cores, -(-shuffle_bytes // partition_bytes))
+    partitions = max(2 * executor_cores, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // partition_bytes)))
+    shuffle_bytes = max(partition_bytes, -(-input_bytes // partitions))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * shuffle_bytes),
     }

@@ -87,16 +87,18 @@ def write_text(lines: DataFrame, path: str, compression: str = "gzip") -> None:
     )
 
 
-def file_order(file_name: Column) -> Column:
-    """A sort key that puts files in write order: Spark part files
-    (part-<task>-<id>-c<counter>) by task number and counter, then any file
-    by name."""
-    task = F.regexp_extract(file_name, r"^part-(\d+)", 1)
-    counter = F.regexp_extract(file_name, r"-c(\d+)(\.|$)", 1)
+def file_order(file: Column) -> Column:
+    """A sort key that puts files, named by path, in write order: folder by
+    folder, in each Spark part files (part-<task>-<id>-c<counter>) by task
+    number and counter, then any file by name."""
+    name = F.substring_index(file, "/", -1)
+    task = F.regexp_extract(name, r"^part-(\d+)", 1)
+    counter = F.regexp_extract(name, r"-c(\d+)(\.|$)", 1)
     return F.struct(
+        F.regexp_extract(file, r"^(.*/)", 1).alias("folder"),
         F.when(task != "", task.cast("long")).otherwise(F.lit(-1)).alias("task"),
         F.when(counter != "", counter.cast("long")).otherwise(F.lit(-1)).alias("counter"),
-        file_name.alias("name"),
+        name.alias("name"),
     )
 
 
@@ -111,7 +113,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.option("lineSep", "\n").text(path)
     return df.select(
         F.struct(
-            file_order(F.col("_metadata.file_name")).alias("file"),
+            file_order(F.col("_metadata.file_path")).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("order"),

@@ -68,7 +68,7 @@ def read_in_file_order(spark: SparkSession, path: str, schema: str, out: str = "
     only data gathered in one place.
     """
     df = spark.read.schema(schema).parquet(path).select(
-        "*", file_order(F.col("_metadata.file_name")).alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*", file_order(F.col("_metadata.file_path")).alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = files.select(

@@ -123,17 +123,20 @@ def test_cluster_conf_sizes_partitions():
     from quarry.session import cluster_conf
 
     conf = cluster_conf(100 << 40, executor_cores=8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == (3 * (100 << 40)) // (256 << 20)
+    partitions = int(conf["spark.sql.shuffle.partitions"])
+    assert 16_000 <= partitions <= 50_000
+    assert int(conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) * partitions >= 100 << 40
     assert int(cluster_conf(1 << 20, executor_cores=64)["spark.sql.shuffle.partitions"]) == 128
+    assert int(cluster_conf(1 << 40, executor_cores=64)["spark.sql.shuffle.partitions"]) == (1 << 40) // (256 << 20)
 
 
 def test_file_order_sorts_part_files_by_task(spark):
     from quarry.sources.dump import file_order
 
-    names = ["part-100000-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-99999-x-c000.txt.gz", "shard-b.gz", "shard-a.gz"]
+    names = ["part-100000-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-99999-x-c000.txt.gz", "shard-b.gz", "shard-a.gz", "b/shard-a.gz", "a/shard-b.gz"]
     df = spark.createDataFrame([(n,) for n in names], "f STRING")
     ordered = [r.f for r in df.orderBy(file_order(F.col("f"))).collect()]
-    assert ordered == ["shard-a.gz", "shard-b.gz", "part-99999-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-100000-x-c000.txt.gz"]
+    assert ordered == ["shard-a.gz", "shard-b.gz", "part-99999-x-c000.txt.gz", "part-99999-x-c001.txt.gz", "part-100000-x-c000.txt.gz", "a/shard-b.gz", "b/shard-a.gz"]
 
 
 def test_changed_list_replaces_only_its_table(spark, cfg, tmp_path):

@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry import expected_sql as X
 from quarry import queries as Q
@@ -138,5 +139,5 @@ def test_shapes_on_empty_table(spark):
     empty = spark.createDataFrame([], "subject STRING, predicate STRING, object STRING, subject_name STRING, object_name STRING")
     row = P.sanity_checks(empty).first()
     assert (row.rows, row.predicates, row.subjects, row.pct_subject_named, row.pct_object_named) == (0, 0, 0, None, None)
-    cov = P.name_coverage({"people": empty}).first()
+    cov = P.name_coverage(empty.withColumn("table", F.lit("people")), ["people"]).first()
     assert (cov.pct_subject_named, cov.pct_object_named) == (None, None)
