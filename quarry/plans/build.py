@@ -314,3 +314,15 @@ def build_all(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
     """Run (or resume) the whole build and return the row-count report."""
     build_all_steps(spark, cfg)
     return row_count_report(spark, cfg)
+
+
+def built_tables(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
+    """The rows of the three written tables in one frame: (file, date, subject,
+    predicate, object, subject_name, object_name), NULL where a table lacks a
+    column."""
+    columns = ["date", *DOMAIN_COLUMNS]
+    tables = [read_table(spark, output_path(spark, cfg, name)).withColumn("file", F.lit(name)) for name in (PEOPLE, LOCATIONS, EVENTS)]
+    people, locations, events = (
+        t.select("file", *[F.col(c) if c in t.columns else F.lit(None).cast("string").alias(c) for c in columns]) for t in tables
+    )
+    return people.unionByName(locations).unionByName(events)

@@ -19,8 +19,10 @@ from quarry.operators import filters as FL
 from quarry.operators import lookup as LK
 from quarry.operators import names as N
 from quarry.operators import order as O
+from quarry.operators import places as PL
 from quarry.operators import profile as P
 from quarry.operators import quality as QA
+from quarry.operators import records as RE
 from quarry.operators.joins import broadcast_if_small
 from quarry.plans import build as B
 from quarry.session import run_dir, shared_dir
@@ -227,10 +229,9 @@ def property_lines_stripped(spark: SparkSession, d: str) -> DataFrame:
     return LK.property_lines_stripped(lines(spark, d), lookup_terms(spark, d, "property"))
 
 
-def export_property(spark: SparkSession, d: str) -> DataFrame:
-    """Each property's matching lines written as text (one folder per term,
-    lines in pos order), then (term_id, lines) counted from what was written,
-    0 for terms that match nothing."""
+def _exported_properties(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """The property terms, and every line of their text exports as written:
+    (term_id, file). Each term's lines are in a folder of its own, in pos order."""
     terms = lookup_terms(spark, d, "property")
     matches = LK.facts_with_property(lines(spark, d), terms)
     out = run_dir(spark, "export_property")
@@ -242,10 +243,29 @@ def export_property(spark: SparkSession, d: str) -> DataFrame:
         .option("lineSep", "\n")
         .text(out)
     )
-    schema = f"value STRING, term_id {terms.schema['term_id'].dataType.simpleString()}"
-    written = spark.read.schema(schema).option("lineSep", "\n").text(out).groupBy("term_id").agg(F.count(F.lit(1)).alias("_n"))
-    return terms.select("term_id").join(written, "term_id", "left").select(
-        "term_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("lines")
+    file = F.col("_metadata.file_path")
+    term = F.regexp_extract(file, "/term_id=([^/]*)/[^/]*$", 1).cast(terms.schema["term_id"].dataType)
+    return terms.select("term_id"), spark.read.option("lineSep", "\n").text(out).select(term.alias("term_id"), file.alias("file"))
+
+
+def export_property(spark: SparkSession, d: str) -> DataFrame:
+    """Each property's matching lines written as text, then (term_id, lines)
+    counted from what was written, 0 for terms that match nothing."""
+    terms, written = _exported_properties(spark, d)
+    counts = written.groupBy("term_id").agg(F.count(F.lit(1)).alias("_n"))
+    return terms.join(counts, "term_id", "left").select("term_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("lines"))
+
+
+def property_export_files(spark: SparkSession, d: str) -> DataFrame:
+    """The files of each property's text export, in the order in which they
+    continue each other, with the lines of each."""
+    terms, written = _exported_properties(spark, d)
+    files = written.groupBy("term_id", DU.file_order(F.col("file")).alias("place"), "file").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    listed = files.groupBy("term_id").agg(F.sum("n").alias("lines"), F.array_sort(F.collect_list(F.struct("place", "file", "n"))).alias("files"))
+    named = F.transform("files", lambda f: F.struct(f["file"].alias("file"), f["n"].alias("lines")))
+    return terms.join(listed, "term_id", "left").select(
+        "term_id", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(named, F.array().cast("array<struct<file:string,lines:bigint>>")).alias("files"),
     )
 
 
@@ -524,3 +544,34 @@ def row_count_report(spark: SparkSession, d: str) -> DataFrame:
 
 def run_single_step(spark: SparkSession, d: str, step: int | None = None) -> DataFrame:
     return B.run_single_step(spark, _config(spark, d, "run_single_step"), step)
+
+
+# ---------------------------------------------------------------- records
+
+def person_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """One readable record per person of the people table."""
+    return RE.person_profiles(people(spark, d))
+
+
+def expand_compound_facts(spark: SparkSession, d: str) -> DataFrame:
+    """People facts that point at an unnamed node, with what the node says."""
+    kept = DU.parse_triples(FL.exclude_raw_lines(lines(spark, d), entries(spark, d, L.EXCLUDE)))
+    return RE.expand_compound_facts(triples(spark, d), kept, names(spark, d), entries(spark, d, L.PEOPLE))
+
+
+def births_per_place(spark: SparkSession, d: str) -> DataFrame:
+    """People born in each place and in the places within it."""
+    return PL.births_per_place(triples(spark, d), names(spark, d))
+
+
+def typed_events(spark: SparkSession, d: str) -> DataFrame:
+    """Events with year, month and day as numbers; events whose text is no date
+    are written to a quarantine table in the shared folder."""
+    typed = RE.typed_events(events(spark, d)).checkpoint()
+    TB.write_table(typed.where("parts IS NULL").drop("parts"), f"{run_dir(spark, 'typed_events')}/quarantine")
+    return typed.where("parts IS NOT NULL").select(*E.EVENT_COLUMNS, "parts.*")
+
+
+def property_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Every property of the dump with its size, content and lists."""
+    return RE.property_catalog(triples(spark, d), L.all_entries(raw_lists(spark, d)))

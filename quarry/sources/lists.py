@@ -3,6 +3,8 @@ the exclusion list, stored as a table of raw file lines."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,16 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lists kept as plain text files in one folder, an entry per line: the
-    list table, with each file's name without its extension as list_name.
+    """Lists kept as plain text, an entry per line, in one folder: the list
+    table. A list's file (or folder with its file) is named after the list,
+    with any ending, such as people.txt."""
 
-    A list file is read by one task, so its lines stay in order.
-    """
-    files = spark.read.text(path, wholetext=True).select("value", F.regexp_replace("_metadata.file_name", r"\..*$", "").alias("list_name"))
-    return files.select("list_name", F.posexplode(F.split("value", "\n")).alias("line_no", "entry")).withColumn("line_no", F.col("line_no") + 1)
+    def read(name: str) -> DataFrame:
+        text = spark.read.text(f"{path}/{name}*", wholetext=True)
+        return text.select(F.lit(name).alias("list_name"), F.posexplode(F.split("value", "\n")).alias("line_no", "entry"))
+
+    lists = [read(name) for name in (PEOPLE, LOCATIONS, DATES, EXCLUDE)]
+    return reduce(DataFrame.unionByName, lists).withColumn("line_no", F.col("line_no") + 1)
 
 
 def clean_lists(raw: DataFrame) -> DataFrame:
