@@ -7,6 +7,7 @@ groups whose predicate range cannot match.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,13 +16,28 @@ from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
 
+MAX_PREFIX_TESTS = 200
+
 
 def any_prefix(c: Column, prefixes: Sequence[str]) -> Column:
     """True when `c` starts with at least one prefix (each row counts once,
-    however many prefixes match)."""
+    however many prefixes match).
+
+    A few prefixes become tests that a Parquet scan can use to skip data. A
+    long list is compared by hash instead: for each length among the prefixes,
+    the beginning of that length must be one of them.
+    """
     if not prefixes:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [c.startswith(p) for p in dict.fromkeys(prefixes)])
+    distinct = list(dict.fromkeys(prefixes))
+    if len(distinct) <= MAX_PREFIX_TESTS:
+        tests = [c.startswith(p) for p in distinct]
+    else:
+        by_length = defaultdict(list)
+        for p in distinct:
+            by_length[len(p)].append(p)
+        tests = [F.substring(c, 1, n).isin(ps) for n, ps in by_length.items()]
+    return reduce(lambda a, b: a | b, tests)
 
 
 def in_list(c: Column, entries: Sequence[str]) -> Column:

@@ -4,9 +4,11 @@ from collections import Counter
 
 import pytest
 
+from quarry.operators import filters as FL
 from quarry.operators import joins
 from quarry.operators import lookup as LK
 from quarry.operators.events import events_between
+from quarry.sources import lists as L
 
 LINES = ["<a>\t<p>\t<b>\t.", "<a>\t<p>\t<a>\t.", "<b>\t<q>\t\"x <a> y\"\t.", "<a> b>\t<p>\t<c>\t.", "no terms", "<>\t<p>\t<a>\t."]
 TERMS = ["a", "b", "zz", "a> b", "<a", "", "a"]
@@ -45,3 +47,17 @@ def test_long_window_list(spark):
     want = Counter((w, f"s{i}") for w, lo, hi, named in windows for i, d in enumerate(dates) if d is not None and lo <= d < hi and (i % 2 or not named))
     for bound in (1000, 5):
         assert Counter((r.window_id, r.subject) for r in events_between(events, table, max_rows=bound).collect()) == want
+
+
+def test_long_predicate_lists(spark):
+    # Made-up lists: far more entries than people write, still exact.
+    many = 120_000
+    rows = [("people", i, f"<p{i}.") for i in range(many)] + [("exclude", i, f"<p{i}>") for i in range(0, many, 3)]
+    entries = L.all_entries(spark.createDataFrame(rows, "list_name STRING, line_no INT, entry STRING"))
+    assert {k: len(v) for k, v in entries.items()} == {"people": many, "exclude": many // 3}
+    few = 3000
+    values = ["<p7.x>", f"<p{few}.x>", "<p9>", "<p10>", "<p", "", None, f"<p{few - 1}."]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, p STRING")
+    got = {r.i for r in df.where(FL.any_prefix(df.p, entries["people"][:few])).collect()}
+    assert got == {0, 7}
+    assert {r.i for r in df.where(FL.in_list(df.p, entries["exclude"][:few])).collect()} == {2}
