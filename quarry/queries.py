@@ -409,22 +409,34 @@ def name_coverage(spark: SparkSession, d: str) -> DataFrame:
     return P.name_coverage(_both_domains(spark, d, names(spark, d)), ["people", "locations"])
 
 
+def _facts_of(spark: SparkSession, d: str, list_name: str, subjects: DataFrame) -> DataFrame:
+    """The domain table's rows for a few subjects (subject). Their facts are
+    picked first, and titles are then read only for the ids that these facts
+    hold, so neither the table nor the names of the whole dump are built."""
+    shared_dir(spark)
+    dump = triples(spark, d)
+    facts = D.domain_facts(dump, entries(spark, d, list_name)).join(broadcast_if_small(subjects), "subject", "left_semi").checkpoint()
+    ids = facts.select(F.explode(F.array("subject", "entity_id")).alias("id")).where("id IS NOT NULL").distinct()
+    titles = dump.where(F.col("p") == T.TITLE_PREDICATE).join(broadcast_if_small(ids), T.namespace_id(F.col("s")) == F.col("id"), "left_semi")
+    return D.name_facts(facts, N.build_names(titles))
+
+
+def _subject(spark: SparkSession, subject: str) -> DataFrame:
+    return spark.range(1).select(F.lit(subject).alias("subject"))
+
+
 def spot_check_person(spark: SparkSession, d: str) -> DataFrame:
-    return P.spot_check(people(spark, d), SPOT_CHECK_PERSON)
+    return P.spot_check(_facts_of(spark, d, L.PEOPLE, _subject(spark, SPOT_CHECK_PERSON)), SPOT_CHECK_PERSON)
 
 
 def spot_check_location(spark: SparkSession, d: str) -> DataFrame:
-    return P.spot_check(locations(spark, d), SPOT_CHECK_COUNTRY)
+    return P.spot_check(_facts_of(spark, d, L.LOCATIONS, _subject(spark, SPOT_CHECK_COUNTRY)), SPOT_CHECK_COUNTRY)
 
 
 def entity_spot_check(spark: SparkSession, d: str) -> DataFrame:
-    """Up to 15 people facts per looked-up subject. Facts are cut down to the
-    looked-up subjects (a semi-join with the short id list) before they are
-    cleaned and named, so the rest of the table is never built."""
+    """Up to 15 people facts per looked-up subject."""
     ids = _subject_ids(spark, d)
-    wanted = broadcast_if_small(ids.select(F.col("id").alias("subject")).distinct())
-    facts = D.domain_facts(triples(spark, d), entries(spark, d, L.PEOPLE)).join(wanted, "subject", "left_semi")
-    return P.spot_check_many(D.name_facts(facts, names(spark, d)), ids)
+    return P.spot_check_many(_facts_of(spark, d, L.PEOPLE, ids.select(F.col("id").alias("subject")).distinct()), ids)
 
 
 def pass_metrics(spark: SparkSession, d: str) -> DataFrame:

@@ -36,6 +36,7 @@ from quarry.operators import events as E
 from quarry.operators import filters as FL
 from quarry.operators import names as N
 from quarry.operators import profile as P
+from quarry.session import shared_dir
 from quarry.sources.dump import LINES_SCHEMA, parse_triples
 from quarry.sources.tables import write_table
 
@@ -198,13 +199,19 @@ def read_stream_events(spark: SparkSession, facts_out: str, names: DataFrame) ->
     return named.select(*[T.empty_to_null(F.col(c)).alias(c) for c in E.EVENT_COLUMNS])
 
 
+def _saved_names(spark: SparkSession, titles_out: str) -> DataFrame:
+    """The dictionary as it stands, computed once for its size check and joins."""
+    shared_dir(spark)
+    return read_stream_names(spark, titles_out).checkpoint()
+
+
 def publish_domain_table(spark: SparkSession, facts_out: str, titles_out: str, out: str) -> None:
     """Write the domain table, named with the dictionary as it stands, as a
     finished ZSTD Parquet table in the new folder `out`."""
-    write_table(read_stream_domain(spark, facts_out, read_stream_names(spark, titles_out)), out)
+    write_table(read_stream_domain(spark, facts_out, _saved_names(spark, titles_out)), out)
 
 
 def publish_events_table(spark: SparkSession, facts_out: str, titles_out: str, out: str) -> None:
     """Write the events table, named with the dictionary as it stands, as a
     finished ZSTD Parquet table in the new folder `out`."""
-    write_table(read_stream_events(spark, facts_out, read_stream_names(spark, titles_out)), out)
+    write_table(read_stream_events(spark, facts_out, _saved_names(spark, titles_out)), out)
