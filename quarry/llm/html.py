@@ -4,8 +4,8 @@ Text of one kind sits under one tag path: paragraphs under one, menu entries
 under another. So the text is measured per root-to-leaf path, not per node:
 how long and how punctuated the path's nodes are on average, and how much of
 their text is links. The ratios are smoothed over neighbouring nodes, so that
-a heading follows its paragraphs, fused with what the markup says (an
-`article` element holds the content), and paths below a threshold go.
+a heading follows its paragraphs, and raised where the markup says that this is
+the content (an `article` element). Paths below a threshold go.
 Elements that declare themselves as something else, such as `nav`, `footer`,
 a form or `class="ad"`, are left out from the start.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 # The share of the page's best path that a path needs to count as content.
 THRESHOLD = 0.15
+# What an article element adds to a path's score, in scores of the best path.
+ARTICLE_BONUS = 1.0
 
 # Elements that never hold main text.
 ASIDE_TAGS = frozenset("aside audio button canvas datalist dialog footer form head header iframe menu nav noscript object select svg template video".split())
@@ -140,6 +142,7 @@ def content_paths(page: list[Block]) -> set[tuple[str, bool]]:
     for i, b in enumerate(page):
         nodes[b.path, b.in_article].append(i)
     ratio = [0.0] * len(page)
+    near = lambda i: [ratio[k] for k in range(max(0, i - 1), min(len(page), i + 2)) if page[k].in_article == page[i].in_article]
     plain = {}
     for path, own in nodes.items():
         chars = sum(len(page[i].text) for i in own)
@@ -147,11 +150,12 @@ def content_paths(page: list[Block]) -> set[tuple[str, bool]]:
         plain[path] = max(0.0, 1 - sum(page[i].link_chars for i in own) / chars)
         for i in own:
             ratio[i] = chars / len(own) * (1 + marks / len(own)) * plain[path]
-    smooth = [sum(near) / len(near) for near in (ratio[max(0, i - 1) : i + 2] for i in range(len(page)))]
+    smooth = [sum(near(i)) / len(near(i)) for i in range(len(page))]
     score = {path: sum(smooth[i] for i in own) / len(own) for path, own in nodes.items()}
-    best, marked = max(score.values(), default=0) or 1.0, any(b.in_article for b in page)
-    fused = {path: (1.0 if path[1] else 0.0 if marked else score[path] / best) * min(1.0, max(0.0, 2 * plain[path] - 0.5)) for path in nodes}
-    return {path for path, value in fused.items() if value >= THRESHOLD}
+    best = max(score.values(), default=0) or 1.0
+    raised = {path: score[path] / best + ARTICLE_BONUS * path[1] for path in nodes}
+    least = THRESHOLD * max(raised.values(), default=0)
+    return {path for path in nodes if raised[path] * min(1.0, max(0.0, 2 * plain[path] - 0.5)) >= max(least, 1e-9)}
 
 
 def main_text(page: str) -> str:

@@ -13,6 +13,7 @@ PAGES = {
     "<article><p>Cut in a comment <!-- never closed <p>x": "Cut in a comment",
     "<article><h1>Title</h1><p><b>Bold start.<br><p>Next one.</article><footer>f": "Title Bold start. Next one.",
     "<div><a href=1>Start</a> <a href=2>News</a></div><div id=c><h2>Heading</h2><p>A long paragraph, with commas, and more. It goes on.</p><p>Short.</p></div><div><a href=3>Terms</a></div>": "Heading A long paragraph, with commas, and more. It goes on. Short.",
+    "<article><p>Read this too.</article><div><p>The long text of this page is in plain elements, not in an article. It goes on, and on.</p><p>It has a second paragraph, as long as the first one, and more to say.</p></div>": "Read this too. The long text of this page is in plain elements, not in an article. It goes on, and on. It has a second paragraph, as long as the first one, and more to say.",
     "plain text only": "plain text only",
     "a < b and c > d": "a < b and c > d",
     "<article></article>": "",
