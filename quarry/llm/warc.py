@@ -9,6 +9,7 @@ record starts, goes on from there, and reports the bytes it had to skip.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -106,14 +107,23 @@ def _number(urn: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
-def parse_record(raw: bytes) -> tuple[dict | None, int]:
-    """The record at the start of `raw` and its length; None if a check fails:
+def _differs(digest: str, payload: bytes) -> bool:
+    """Whether a SHA-1 digest, in hex or Base32, is another than the payload's.
+    Digests of other kinds aren't checked."""
+    kind, _, value = digest.rpartition(":")
+    made = hashlib.sha1(payload)
+    known = {40: made.hexdigest(), 32: base64.b32encode(made.digest()).decode().lower()}
+    return kind.lower() in ("", "sha1", "sha-1") and known.get(len(value), value.lower()) != value.lower()
+
+
+def parse_record(raw: bytes, at: int = 0) -> tuple[dict | None, int]:
+    """The record at `at` in `raw` and its length; None if a check fails:
     version line, header, content length, end marks and, for a full payload,
     its digest."""
-    end = raw.find(b"\r\n\r\n")
-    if not raw.startswith(VERSION) or end < 0:
+    end = raw.find(b"\r\n\r\n", at)
+    if not raw.startswith(VERSION, at) or end < 0:
         return None, 0
-    head = _head(raw[:end])
+    head = _head(raw[at:end])
     if not re.fullmatch(r"\d+", head.get("content-length", "")):
         return None, 0
     start, stop = end + 4, end + 4 + int(head["content-length"])
@@ -121,8 +131,10 @@ def parse_record(raw: bytes) -> tuple[dict | None, int]:
         return None, 0
     block, kind = raw[start:stop], head.get("warc-type")
     http, gap, payload = block.partition(b"\r\n\r\n") if kind in ("response", "revisit") else (b"", b"", block)
+    if kind == "response" and not gap:
+        payload = block
     digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    if kind != "revisit" and digest and hashlib.sha1(payload).hexdigest() != digest:
+    if kind not in ("revisit", "request") and digest and _differs(digest, payload):
         return None, 0
     full = _head(http).get("content-length", "")
     size = int(full) if kind == "revisit" and full.isdecimal() else len(payload)
@@ -131,7 +143,7 @@ def parse_record(raw: bytes) -> tuple[dict | None, int]:
         "refers_to": _number(head.get("warc-refers-to")), "payload_digest": digest, "payload_bytes": size,
         "payload": None if kind == "revisit" else payload,
     }
-    return row, stop + 4
+    return row, stop + 4 - at
 
 
 def _unpack(data: bytes, start: int) -> tuple[bytes | None, int]:
@@ -147,27 +159,46 @@ def _unpack(data: bytes, start: int) -> tuple[bytes | None, int]:
     return (b"".join(out), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else (None, start)
 
 
+def _plain(data: bytes) -> Iterator[dict]:
+    """The records and gaps of an unpacked archive."""
+    at = good = 0
+    while at < len(data):
+        row, size = parse_record(data, at)
+        if not row:
+            at = data.find(VERSION, at + 1)
+            at = len(data) if at < 0 else at
+            continue
+        if at > good:
+            yield {"position": good, "skipped_bytes": at - good}
+        yield row | {"position": at}
+        at = good = at + size
+    if at > good:
+        yield {"position": good, "skipped_bytes": at - good}
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """The records of one archive, gzip members or plain text, in order, each
     with its `position`; where bytes had to be skipped, a row that has only
-    `position` and `skipped_bytes`."""
-    packed = data[:2] == GZIP_START[:2] or (data.find(GZIP_START) >= 0 and data.find(VERSION) < 0)
-    mark, at, good = GZIP_START if packed else VERSION, 0, 0
+    `position` and `skipped_bytes`. A member may hold any number of records.
+    They have the member's position, and so have gaps between them, which
+    count unpacked bytes."""
+    if not (data[:2] == GZIP_START[:2] or (data.find(GZIP_START) >= 0 and data.find(VERSION) < 0)):
+        yield from _plain(data)
+        return
+    at = good = 0
     while at < len(data):
-        content, end = _unpack(data, at) if packed and data.startswith(mark, at) else (None, at)
-        if packed:
-            row, size = parse_record(content) if content else (None, 0)
-            valid = content is not None and size == len(content)
-        else:
-            row, size = parse_record(data[at:]) if data.startswith(mark, at) else (None, 0)
-            valid, end = row is not None, at + size
-        if not valid:
-            at = data.find(mark, at + 1)
+        content, end = _unpack(data, at) if data.startswith(GZIP_START, at) else (None, at)
+        rows = _plain(content) if content else iter(())
+        first = next(rows, None)
+        if content is None or (first and first["position"] == 0 and first.get("skipped_bytes") == len(content)):
+            at = data.find(GZIP_START, at + 1)
             at = len(data) if at < 0 else at
             continue
         if at > good:
             yield {"position": good, "skipped_bytes": at - good}
-        if row:
+        if first:
+            yield first | {"position": at}
+        for row in rows:
             yield row | {"position": at}
         at = good = end
     if at > good:

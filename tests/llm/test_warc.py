@@ -1,5 +1,6 @@
 """WARC archives: round trips, shared payloads and damaged files."""
 
+import base64
 import glob
 import hashlib
 
@@ -50,6 +51,19 @@ def test_salvage_after_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_archives_of_other_writers():
+    # Made-up pages with the digests that crawlers write, one gzip member for all.
+    text = b"some text"
+    sha1 = hashlib.sha1(text)
+    digests = [base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper(), "sha256:" + hashlib.sha256(text).hexdigest()]
+    records = [warc.record(i, "u", text, d, None).replace(b"sha1:sha256", b"sha256") for i, d in enumerate(digests)]
+    wrong = warc.record(9, "u", text, base64.b32encode(b"x" * 20).decode(), None)
+    for data in (b"".join(records), warc.member(b"".join(records)), b"".join(map(warc.member, records))):
+        assert [(r.get("page_id"), r.get("payload")) for r in warc.salvage(data)] == [(i, text) for i in range(3)]
+    found = list(warc.salvage(warc.member(records[0] + wrong + records[1])))
+    assert [r.get("page_id") for r in found] == [0, None, 1] and found[1]["skipped_bytes"] == len(wrong)
+
+
 def test_files_are_ordinary_gzip(spark, tmp_path):
     import gzip
 
