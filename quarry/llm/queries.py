@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of tables, each (spark, folder) -> DataFrame.
 
 The folder holds `documents.parquet` (doc_id, text, lang, source), and for
-some jobs `pages.parquet` (page_id, url, html) or `labels.parquet` (doc_id,
-toxic).
+some jobs `pages.parquet` (page_id, url, html), `labels.parquet` (doc_id,
+toxic, quality) or `benchmark.parquet` (item_id, text).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html, licenses, mixing, near_dup, quality, toxicity, warc
+from quarry.llm import bpe, goodness, html, licenses, mixing, near_dup, quality, search, toxicity, warc
 from quarry.session import run_dir
 
 
@@ -77,3 +77,18 @@ def near_duplicate_classes(spark: SparkSession, d: str) -> DataFrame:
 def document_licenses(spark: SparkSession, d: str) -> DataFrame:
     """The licence that each document states, with every statement found."""
     return licenses.license_scan(documents(spark, d), licenses.train(spark))
+
+
+def benchmark_matches(spark: SparkSession, d: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, to see what a model may
+    have read of its own examination."""
+    return search.ranked_documents(documents(spark, d), spark.read.parquet(f"{d}/benchmark.parquet"))
+
+
+def quality_scores(spark: SparkSession, d: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled documents
+    outside the held-out quarter, with the verdict at the usual cutoff."""
+    labels = spark.read.parquet(f"{d}/labels.parquet")
+    model = goodness.train(documents(spark, d), labels, ~toxicity.held_out(F.col("doc_id")))
+    scored = documents(spark, d).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), goodness.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= goodness.CUTOFF).cast("int"))
