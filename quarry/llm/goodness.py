@@ -156,7 +156,7 @@ def train(
     stats = F.arrow_udf(_statistics, "array<double>")("text")
     # Folds go by a hash of the text, so copies of one text share a fold.
     fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(FOLDS)).cast("int")
-    examples = T.saved(texts.join(F.broadcast(chosen), "id").select("label", fold.alias("fold"), stats.alias("stats")).coalesce(16))
+    examples = T.saved(texts.join(F.broadcast(chosen), "id").select("label", fold.alias("fold"), stats.alias("stats"))).coalesce(16)
 
     columns = range(len(STATISTICS))
     moments = examples.agg(*[F.avg(F.col("stats")[i]) for i in columns], *[F.stddev_pop(F.col("stats")[i]) for i in columns]).first()
