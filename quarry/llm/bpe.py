@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.llm import text as T
+
 # How byte-level BPE of this family splits text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters whose words are held in memory at a time, and words remembered.
@@ -170,15 +172,12 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_coders: dict[int, BytePairCoder] = {}
-
-
 def _coder(packed: bytes) -> BytePairCoder:
     """One coder per worker process and vocabulary."""
-    key = hash(packed)
-    if key not in _coders:
-        _coders[key] = BytePairCoder(zlib.decompress(packed).decode())
-    return _coders[key]
+    kept = T.remembered(("tokenizer", hash(packed)), dict, 1)
+    if not kept:
+        kept["coder"] = BytePairCoder(zlib.decompress(packed).decode())
+    return kept["coder"]
 
 
 def _packed(path: str) -> bytes:

@@ -3,8 +3,9 @@
 Fixed cutoffs fit one language and one crawl. Here every measure of a text is
 summarised per (language, source) in a quantile sketch: counts in buckets of
 a logarithmic scale, which have a bounded relative error and merge by adding
-up. A document fails a measure when it lies far above the middle half of its
-group, so ordinary documents pass however unusual the group as a whole is.
+up. A document fails a measure when it lies well above the middle half of its
+group, so ordinary documents pass however unusual the group as a whole is, and
+the same document may pass in one source and fail in another.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from quarry.llm import text as T
 
 # Relative width of a sketch bucket, by which quantiles may be too high.
 BUCKET_GROWTH = 1.04
-# Groups with fewer documents use their language's sketch, then that of all.
-MIN_GROUP_DOCS = 200
-# How far above the upper quartile a value may lie, in quartile distances.
-SPREADS = 8.0
-
-# Measure -> smallest threshold it may get. A group with next to no spread
-# would otherwise reject documents over trifles.
+# A group's limit is averaged with that of its language, which counts as so many
+# documents, and the language's with that of all documents.
+PRIOR_DOCS = 20
+# A value may lie so many quartile distances above the group's upper quartile,
+SPREADS = 3.0
+# and by so much more. Within one source, good texts differ this much in how they
+# repeat themselves, even where most of them don't at all.
 MEASURES = {
-    "symbols_per_word": 0.3,
-    "duplicate_line_share": 0.5,
-    "repeated_word_share": 0.3,
-    "chars_per_word": 12.0,
+    "symbols_per_word": 0.05,
+    "duplicate_line_share": 0.35,
+    "repeated_word_share": 0.45,
+    "chars_per_word": 1.0,
 }
 
 
@@ -121,23 +122,22 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     value = F.when(F.col("bucket") > -(1 << 30), F.pow(F.lit(BUCKET_GROWTH), F.col("bucket")) * (1 + 1e-9)).otherwise(0.0)
     quartile = lambda q: F.min(F.when(F.col("sum") >= q * F.col("docs"), value))
     spread = quartile(0.75) - quartile(0.25)
-    floor = F.element_at(F.create_map(*[F.lit(x) for kv in MEASURES.items() for x in kv]), F.col("measure"))
-    return ranked.groupBy(*group).agg(F.max("docs").alias("docs"), (quartile(0.75) + SPREADS * spread).alias("limit")).withColumn(
-        "limit", F.greatest("limit", floor)
-    )
+    margin = F.element_at(F.create_map(*[F.lit(x) for kv in MEASURES.items() for x in kv]), F.col("measure"))
+    found = ranked.groupBy(*group).agg(F.max("docs").alias("docs"), (quartile(0.75) + SPREADS * spread).alias("limit"))
+    return found.withColumn("limit", F.col("limit") + margin)
 
 
 def thresholds(counts: DataFrame) -> DataFrame:
     """(lang, source, <one column per measure>): the highest value that a
-    document of the group may have. Groups of fewer than MIN_GROUP_DOCS
-    documents take the limits of their language, or else those of all."""
+    document of the group may have. The fewer documents a group has, the closer
+    its limits are to those of its language."""
     sketches = T.saved(quantile_sketches(counts))
-    enough = lambda limits, name: limits.select(*[c for c in limits.columns if c not in ("docs", "limit")], F.when(F.col("docs") >= MIN_GROUP_DOCS, F.col("limit")).alias(name))
-    own = enough(_limits(sketches, ["lang", "source"]), "own")
-    by_lang = T.saved(enough(_limits(sketches, ["lang"]), "by_lang"))
+    own = _limits(sketches, ["lang", "source"])
+    by_lang = T.saved(_limits(sketches, ["lang"]).select("lang", "measure", F.col("docs").alias("lang_docs"), F.col("limit").alias("lang_limit")))
     overall = T.saved(_limits(sketches, []).select("measure", F.col("limit").alias("overall")))
     joined = T.join_groups(T.join_groups(own, by_lang, ["lang", "measure"]), overall, ["measure"])
-    limit = F.coalesce("own", "by_lang", "overall")
+    blend = lambda limit, docs, prior: (F.col(limit) * F.col(docs) + prior * PRIOR_DOCS) / (F.col(docs) + PRIOR_DOCS)
+    limit = blend("limit", "docs", blend("lang_limit", "lang_docs", F.col("overall")))
     return T.saved(joined.groupBy("lang", "source").agg(*[F.max(F.when(F.col("measure") == m, limit)).alias(f"max_{m}") for m in MEASURES]))
 
 
@@ -172,6 +172,8 @@ def keep_good_documents(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
 ) -> DataFrame:
     """The rows of `docs`, with their columns, that pass the rules of
-    `quality_report`."""
-    counts = counted(docs, id_col, text_col, lang_col, source_col)
+    `quality_report`; repeated rows pass or fail together, and rows with a NULL
+    or empty text fail. The counts are saved with the rows, as counting costs
+    far more than writing."""
+    counts = T.saved(counted(docs, id_col, text_col, lang_col, source_col))
     return _judged(counts, thresholds(counts.drop("row"))).where("kept").select("row.*")

@@ -16,6 +16,25 @@ SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 
+_remembered: dict[object, dict] = {}
+
+
+def remembered(owner: object, make: Callable[[], dict], most: int) -> dict:
+    """What the operation `owner` remembers of words in this Python worker.
+
+    Workers serve one task after another. A new owner's first call drops what
+    others remembered, and more than `most` entries are dropped as well, so the
+    memory of a worker stays bounded over all the operations of a job.
+    """
+    if owner not in _remembered:
+        _remembered.clear()
+        _remembered[owner] = make()
+    found = _remembered[owner]
+    if len(found) > most:
+        found.clear()
+    return found
+
+
 def text_or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 

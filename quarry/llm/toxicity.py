@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm import text as T
+
 # At most so many toxic and unlabelled texts are used for training.
 MAX_POSITIVE = 3000
 MAX_UNLABELLED = 9000
@@ -33,7 +35,7 @@ CUTOFF = 0.3
 MODELS = 3
 _PREFIXES = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -154,21 +156,16 @@ def train(
     return fit_nnpu([f for toxic, _, f in rows if toxic], [f for toxic, _, f in rows if not toxic], min(float(prior), 0.99))
 
 
-_known: dict[int, dict[str, tuple[int, ...]]] = {}
-
-
 def score(text: Column, model: Model) -> Column:
     """The toxicity (0 to 1) of a text column; NULL scores like an empty text."""
     place = {f: i for i, f in enumerate(model.features.tolist())}
-    key = hash((model.features.tobytes(), model.weights.tobytes()))
+    key = "toxicity", hash((model.features.tobytes(), model.weights.tobytes()))
 
     def scored(texts: pa.Array) -> pa.Array:
-        known = _known.setdefault(key, {})
         out = []
         for t in texts:
             words = set(_WORD.findall((t.as_py() or "").lower()))
-            if len(known) > _MAX_REMEMBERED:
-                known.clear()
+            known = T.remembered(key, dict, _MAX_REMEMBERED)
             for w in words.difference(known):
                 known[w] = tuple(place[f] for f in word_features(w) if f in place)
             out.append(model.score(sorted(set().union(*map(known.__getitem__, words)))))

@@ -1,5 +1,7 @@
 """Quality rules: counts against plain Python, thresholds on made-up groups."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -49,3 +51,44 @@ def test_thresholds_follow_the_group(spark):
     assert quality.keep_good_documents(docs).columns == docs.columns
     assert quality.keep_good_documents(docs).count() == len(rows) - 1
     assert quality.quality_report(docs.limit(0)).count() == 0
+
+
+def plain_limits(rows, name):
+    """A measure's limit for each (lang, source), from all values in plain Python."""
+
+    def limit(values):
+        values = sorted(values)
+        # A sketch knows a value by the upper end of its bucket.
+        upper = [quality.BUCKET_GROWTH ** math.ceil(math.log(v) / math.log(quality.BUCKET_GROWTH)) if v > 0 else 0 for v in values]
+        quartile = lambda q: upper[math.ceil(q * len(values)) - 1]
+        return len(values), quartile(0.75) + quality.SPREADS * (quartile(0.75) - quartile(0.25)) + quality.MEASURES[name]
+
+    def blend(found, prior):
+        n, own = found
+        return (n * own + quality.PRIOR_DOCS * prior) / (n + quality.PRIOR_DOCS)
+
+    groups, langs = {}, {}
+    for lang, source, value in rows:
+        groups.setdefault((lang, source), []).append(value)
+        langs.setdefault(lang, []).append(value)
+    overall = limit([v for *_, v in rows])[1]
+    return {g: blend(limit(values), blend(limit(langs[g[0]]), overall)) for g, values in groups.items()}
+
+
+def test_limits_match_plain_python(spark):
+    # Made-up texts: each source has its own habit of using symbols and long words.
+    rnd = random.Random(2)
+    rows = []
+    for i in range(900):
+        lang, source = rnd.choice([("en", "a"), ("en", "b"), ("en", None), ("de", "a")])
+        habit = {"a": 0.02, "b": 0.5, None: 0.1}[source]
+        words = [f"{'x' * rnd.randrange(1, 9 if lang == 'en' else 14)}{k}" + ("$" if rnd.random() < habit else "") for k in range(rnd.randrange(40, 90))]
+        rows.append((i, " ".join(words), lang, source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {(r.lang, r.source): r for r in quality.thresholds(quality.counted(docs, "doc_id", "text", "lang", "source")).collect()}
+    counts = [(lang, source, *plain_counts(text)) for _, text, lang, source in rows]
+    good = [c for c in counts if c[2] >= 50 and 100 * c[6] <= 50 * c[2]]
+    for name, value in (("symbols_per_word", lambda c: c[4] / c[2]), ("chars_per_word", lambda c: c[3] / c[2])):
+        want = plain_limits([(c[0], c[1], value(c)) for c in good], name)
+        assert len(want) == 4 and all(abs(got[g][f"max_{name}"] - limit) < 1e-6 for g, limit in want.items())
+    assert got["en", "b"].max_symbols_per_word > 2 * got["en", "a"].max_symbols_per_word
