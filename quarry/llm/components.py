@@ -20,13 +20,13 @@ def components(edges: DataFrame) -> DataFrame:
     aggregation and by joins that can split it.
     """
     order = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("v"))
-    edges = T.saved(edges.select("a", "b").where("a <> b").distinct())
-    places = T.saved(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("at", F.col("id")))
+    edges = T.written(edges.select("a", "b").where("a <> b").distinct())
+    places = T.written(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("at", F.col("id")))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = T.saved(both.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a")))["v"].alias("to")))
+        moves = T.written(both.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a")))["v"].alias("to")))
         place = lambda df, c: df.join(moves.select(F.col("a").alias(c), F.col("to").alias(f"{c}_to")), c, "left").withColumn(c, F.coalesce(f"{c}_to", c)).drop(f"{c}_to")
-        places = T.saved(place(places, "at"))
-        edges = T.saved(place(place(edges, "a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+        places = T.written(place(places, "at"))
+        edges = T.written(place(place(edges, "a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
     firsts = places.groupBy("at").agg(F.min("id").alias("class_id"))
     return places.join(firsts, "at").select("id", "class_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import fits_broadcast
-from quarry.session import shared_dir
+from quarry.session import run_dir, shared_dir
 
 # White space between words: space, and TAB to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -61,6 +61,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like `saved`, for tables that are made anew from themselves in rounds.
+
+    A checkpoint keeps what the optimiser knows of its rows, and that knowledge
+    doubles from round to round. A Parquet table starts afresh.
+    """
+    path = f"{run_dir(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join with a saved table of one row per group; NULL keys match NULL keys.
 
