@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
-from quarry.operators.joins import broadcast_in_chunks, fits_broadcast
+from quarry.operators.domain import DOMAIN_COLUMNS, attach_names, domain_facts
+from quarry.operators.joins import broadcast_if_small, broadcast_in_chunks, fits_broadcast
+from quarry.operators.names import build_names
+from quarry.session import shared_dir
 
 # An IRI term in a line: '<', then no angle bracket, then '>'. IRIs cannot
 # contain angle brackets, so every occurrence of '<' + iri + '>' in a line is
@@ -54,19 +57,75 @@ def facts_about_topic(lines: DataFrame, terms: DataFrame) -> DataFrame:
     return _by_token(lines, terms, tokens, lambda value, text: value.contains(text))
 
 
+# A list of at most so many terms is tested term by term. That is cheaper than
+# cutting every line into pieces.
+MAX_TESTED_TERMS = 200
+PIECE_CHARS = 8
+# One piece in so many, chosen by its hash, is looked up.
+PIECE_SAMPLE = 8
+
+
+def _pieces(text: Column) -> Column:
+    """Hashes of the chosen pieces of a text, among all its runs of PIECE_CHARS
+    characters. Whether a piece is chosen depends on the piece alone, so a text
+    has all the chosen pieces of every text inside it."""
+    runs = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{PIECE_CHARS}}}))"), 1)
+    return F.array_distinct(F.filter(F.transform(runs, lambda r: F.xxhash64(r)), lambda h: F.pmod(h, F.lit(PIECE_SAMPLE)) == 0))
+
+
 def facts_with_property(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """(term_id, pos, value): lines containing the term as a plain substring,
     so longer property names and any position match too.
 
-    A substring test has no equality key; the term list is broadcast (in
-    bounded pieces when it is long) and each line is tested in place.
+    A substring test has no equality key. A short term list is broadcast and each
+    line tested in place. For a long one, each term is indexed under one of its
+    pieces, the one that the fewest terms share. Lines are cut into pieces once
+    and meet the terms by equality, and only then is the whole term tested. The
+    few terms without a chosen piece, mostly very short ones, are tested in place.
     """
     picked = terms.select("term_id", F.col("term").alias("_term"))
-    return broadcast_in_chunks(
-        picked,
-        lambda side: lines.join(side, F.col("value").contains(F.col("_term"))).select("term_id", "pos", "value"),
-        key="term_id",
-    )
+    contains = F.col("value").contains(F.col("_term"))
+    in_place = lambda few: broadcast_in_chunks(few, lambda side: lines.join(side, contains).select("term_id", "pos", "value"), key="term_id")
+    if picked.limit(MAX_TESTED_TERMS + 1).count() <= MAX_TESTED_TERMS:
+        return in_place(picked)
+    shared_dir(terms.sparkSession)
+    pieces = picked.select("term_id", "_term", F.explode_outer(_pieces(F.col("_term"))).alias("_piece"))
+    common = pieces.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    index = pieces.join(common, "_piece", "left").groupBy("term_id", "_term").agg(F.min_by("_piece", F.struct("_n", "_piece")).alias("_piece")).checkpoint()
+    keyed, others = index.where("_piece IS NOT NULL"), index.where("_piece IS NULL").drop("_piece")
+    cut = lambda *columns: lines.select(*columns, F.explode(_pieces(F.col("value"))).alias("_piece"))
+    if fits_broadcast(keyed):
+        found = cut("pos", "value").join(F.broadcast(keyed), "_piece").where(contains)
+    else:
+        found = cut("pos").join(keyed, "_piece").drop("_piece").join(lines, "pos").where(contains)
+    found = found.select("term_id", "pos", "value")
+    return found if others.isEmpty() else found.unionByName(in_place(others))
+
+
+def named_facts(triples: DataFrame, terms: DataFrame, namespace: str = T.NAMESPACE, title_predicate: str = T.TITLE_PREDICATE) -> DataFrame:
+    """(term_id, pos, subject, predicate, object, subject_name, object_name): the
+    facts that each lookup in `terms` (term_id, kind, term) selects, readable.
+
+    The term is an IRI without brackets. Kind 'subject' selects the facts that
+    begin with it, 'property' those whose predicate it is, and 'topic' those
+    that have it at either end, once each. White space around a term of the dump
+    doesn't count. Literals of every language stay; unclosed ones give no row.
+
+    One scan finds the facts of all lookups. Names are then built for the ids in
+    these facts only, from a second scan of the title lines.
+    """
+    trimmed = triples.select("pos", *[F.regexp_replace(c, r"^\s+|\s+\z", "").alias(c) for c in ("s", "p", "o")])
+    role = lambda kind, c: F.struct(F.lit(kind).alias("kind"), F.col(c).alias("_iri"))
+    roles = F.array_distinct(F.array(role("subject", "s"), role("property", "p"), role("topic", "s"), role("topic", "o")))
+    wanted = broadcast_if_small(terms.select("term_id", "kind", F.concat(F.lit("<"), F.col("term"), F.lit(">")).alias("_iri")))
+    shared_dir(triples.sparkSession)
+    found = trimmed.withColumn("_role", F.explode(roles)).select("pos", "s", "p", "o", "_role.*").join(wanted, ["kind", "_iri"]).select("term_id", "pos", "s", "p", "o").checkpoint()
+
+    facts = domain_facts(found, [""], english_only=False, namespace=namespace, keep=["term_id"])
+    ids = broadcast_if_small(found.select(F.explode(F.array("s", "o")).alias("s")).distinct())
+    titles = triples.where(F.col("p") == title_predicate).join(ids, "s", "left_semi")
+    named = attach_names(facts, build_names(titles, namespace, title_predicate))
+    return named.select("term_id", "pos", *[T.empty_to_null(F.col(c)).alias(c) for c in DOMAIN_COLUMNS])
 
 
 def stripped_line(value, namespace: str = T.NAMESPACE):

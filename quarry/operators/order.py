@@ -11,8 +11,8 @@ from quarry.functions import terms as T
 from quarry.operators.joins import lookup_bounded
 from quarry.session import run_dir, shared_dir, shuffle_partitions
 
-# Width of the pos ranges in which neighbouring lines are compared.
-RANGE_BYTES = 64 << 20
+# Most lines in one of the pos ranges in which neighbouring lines are compared.
+RANGE_LINES = 1 << 18
 
 _INDEX_SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -89,6 +89,24 @@ def is_data_line(value):
     return ~value.startswith("#") & ~value.rlike(r"^[ \t\r]*\z")
 
 
+def range_width(lines: DataFrame) -> int:
+    """A width for ranges of pos that hold at most RANGE_LINES lines each,
+    whether pos counts bytes or lines and however uneven its steps are.
+
+    The width follows from the average step. If the fullest range is still too
+    full, it shrinks accordingly. Only pos is read, and one count per range meets."""
+    n, lo, hi = lines.agg(F.count(F.lit(1)), F.min("pos"), F.max("pos")).first()
+    if n <= RANGE_LINES:
+        return max(hi or 0, 0) + 1
+    width = max(1, (hi - lo + 1) * RANGE_LINES // (2 * n))
+    while width > 1:
+        fullest = lines.groupBy(F.floor(F.col("pos") / width)).count().agg(F.max("count")).first()[0]
+        if fullest <= RANGE_LINES:
+            break
+        width = max(1, width * RANGE_LINES // (2 * fullest))
+    return width
+
+
 def check_subject_blocks(lines: DataFrame) -> DataFrame:
     """Check that each subject's lines form one contiguous block.
 
@@ -98,8 +116,8 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
     subject before it, with the count of data lines before it; else 'sorted'
     with the data line count; else 'no_data'.
 
-    Plan: pos is a byte offset, so a range of pos values holds a bounded
-    number of lines whatever the dump looks like. Each data line is compared
+    Plan: pos is cut into ranges that hold a bounded number of lines (see
+    `range_width`). Each data line is compared
     with the one before it in its range, and the first of a range with the
     last of the ranges before, which are one row each. That leaves the lines
     that start a block. The earliest one that is not its subject's first is
@@ -107,7 +125,7 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
     """
     data = lines.where(is_data_line(F.col("value"))).select("pos", T.first_word(F.col("value")).alias("subject"))
     in_range = Window.partitionBy("range").orderBy("pos")
-    ranged = data.withColumn("range", F.floor(F.col("pos") / RANGE_BYTES))
+    ranged = data.withColumn("range", F.floor(F.col("pos") / range_width(lines)))
     ends = ranged.groupBy("range").agg(F.max_by("subject", "pos").alias("last"))
     earlier = ends.select("range", F.lag("last").over(Window.orderBy("range")).alias("_before"))
     shared_dir(lines.sparkSession)

@@ -16,6 +16,7 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from quarry.operators.order import number_rows
 from quarry.sources.dump import join_lines, read_lines, read_text_lines, split_lines, write_text
 from quarry.sources.tables import (
     EVENTS_SCHEMA,
+    NAMES_SCHEMA,
     read_names,
     read_table,
     write_names,
@@ -83,13 +85,19 @@ class BuildConfig:
     dump_format: str = "parquet"
     lists_format: str = "parquet"
     metrics: dict = field(default_factory=dict)
-    made: set = field(default_factory=set)
     _entries: dict = field(default_factory=dict)
+    _dump_state: list = field(default_factory=list)
 
     def path(self, output: str) -> str:
         """The place of an output, which holds its versions."""
         return f"{self.root.rstrip('/')}/{output}"
 
+    def dump_state(self, spark: SparkSession) -> str:
+        """What the dump's files look like, listed once per build."""
+        if not self._dump_state:
+            self._dump_state.append(storage.fingerprint(spark, self.dump))
+        return self._dump_state[0]
+
     def entries(self, spark: SparkSession, list_name: str) -> list[str]:
         """The clean entries of one predicate list, read once per build."""
         if not self._entries:
@@ -116,7 +124,7 @@ def made_from(spark: SparkSession, cfg: BuildConfig, output: str, as_stored: boo
     lists = {PEOPLE: L.PEOPLE, LOCATIONS: L.LOCATIONS, EVENTS_UNSORTED: L.DATES, FILTERED: L.EXCLUDE}
     parts: list = [output, cfg.entries(spark, lists[output]) if output in lists else None]
     if output == FILTERED:
-        parts += [cfg.dump_format, storage.fingerprint(spark, cfg.dump)]
+        parts += [cfg.dump_format, cfg.dump_state(spark)]
     elif output == NAMES:
         parts += [cfg.namespace, cfg.title_predicate]
     elif output in (PEOPLE, LOCATIONS, EVENTS_UNSORTED):
@@ -228,7 +236,6 @@ def run_step(spark: SparkSession, cfg: BuildConfig, output: str, rerun: bool = F
     target = storage.new_folder(cfg.path(output))
     _WRITERS[output](spark, cfg, target)
     storage.publish(spark, cfg.path(output), target, origin)
-    cfg.made.add(target)
     return True
 
 
@@ -284,20 +291,60 @@ def build_all_steps(spark: SparkSession, cfg: BuildConfig, parallel: bool = True
 
     cfg.entries(spark, L.PEOPLE)  # read the lists once before the threads share them
     step(FILTERED)
-    middle = [o for o in (PEOPLE, LOCATIONS, EVENTS_UNSORTED, FILTERED_TEXT) if rerun or not is_current(spark, cfg, o)]
+    # The unsorted events are only needed to sort them.
+    events = EVENTS_UNSORTED if rerun or not is_current(spark, cfg, EVENTS) else EVENTS
+    middle = [o for o in (PEOPLE, LOCATIONS, events, FILTERED_TEXT) if rerun or not is_current(spark, cfg, o)]
     if set(middle) - {FILTERED_TEXT}:
         step(NAMES)
     with ThreadPoolExecutor(max_workers=4 if parallel else 1) as pool:
         for future in [pool.submit(step, o) for o in middle]:
             future.result()
-    step(EVENTS)
+    if events == EVENTS_UNSORTED:
+        step(EVENTS)
     names = storage.current(spark, cfg.path(NAMES))
     storage.retire(spark, cfg.path(NAMES))
-    if names and names.folder in cfg.made:
+    if names:
         storage.remove_own(spark, names.folder)
     return {o: wrote[o] for o in STEPS.values() if o in wrote}
 
 
+OUTPUTS = [FILTERED, FILTERED_TEXT, NAMES, PEOPLE, LOCATIONS, EVENTS_UNSORTED, EVENTS]
+
+
+def clean_up(spark: SparkSession, cfg: BuildConfig) -> list[str]:
+    """Free the space of what the outputs no longer need: replaced versions,
+    unfinished writes, and the unsorted events once the sorted table exists.
+
+    Every current table stays as it is, and so do files that no build wrote. Only
+    folders that this process made are deleted. Returns the others, made by
+    earlier runs, which their owner can delete. Don't clean up while another
+    build writes to the same root.
+    """
+    if storage.current(spark, cfg.path(EVENTS)):
+        storage.retire(spark, cfg.path(EVENTS_UNSORTED))
+    found = [folder for output in OUTPUTS for folder in storage.leftovers(spark, cfg.path(output))]
+    return [folder for folder in found if not storage.remove_own(spark, folder)]
+
+
+def storage_report(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
+    """(output, rows, stored) for each table in the build's folder: the rows that
+    a reader gets, and those in all its versions, finished or not. Where `stored`
+    is larger, a clean-up would free space."""
+    parts = []
+    for output in (FILTERED, NAMES, PEOPLE, LOCATIONS, EVENTS):
+        if storage.current(spark, cfg.path(output)):
+            now = output_path(spark, cfg, output)
+            every = [now, *storage.leftovers(spark, cfg.path(output))]
+            table = spark.read.schema(NAMES_SCHEMA).json(every) if output == NAMES else spark.read.schema(spark.read.parquet(now).schema).parquet(*every)
+            rows = table.agg(
+                F.count_if(F.col("_metadata.file_path").contains(f"/{now.rsplit('/', 1)[1]}/")).alias("rows"), F.count(F.lit(1)).alias("stored")
+            )
+            parts.append(rows.select(F.lit(output).alias("output"), "rows", "stored"))
+    if not parts:
+        return spark.createDataFrame([], "output STRING, rows BIGINT, stored BIGINT")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_count_report(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
     """(file, rows) for the people, locations and sorted events tables, read
     back from where they were written."""

@@ -25,6 +25,7 @@ from quarry.operators import quality as QA
 from quarry.operators import records as RE
 from quarry.operators.joins import broadcast_if_small
 from quarry.plans import build as B
+from quarry.plans import reports as R
 from quarry.session import run_dir, shared_dir
 from quarry.sources import dump as DU
 from quarry.sources import lists as L
@@ -248,6 +249,12 @@ def _exported_properties(spark: SparkSession, d: str) -> tuple[DataFrame, DataFr
     return terms.select("term_id"), spark.read.option("lineSep", "\n").text(out).select(term.alias("term_id"), file.alias("file"))
 
 
+def lookup_facts(spark: SparkSession, d: str) -> DataFrame:
+    """The facts that each lookup selects, with names instead of raw terms."""
+    terms = spark.read.parquet(f"{d}/lookup_terms.parquet").select(F.col("term_id").cast("bigint"), "kind", "term")
+    return LK.named_facts(triples(spark, d), terms)
+
+
 def export_property(spark: SparkSession, d: str) -> DataFrame:
     """Each property's matching lines written as text, then (term_id, lines)
     counted from what was written, 0 for terms that match nothing."""
@@ -558,6 +565,13 @@ def run_single_step(spark: SparkSession, d: str, step: int | None = None) -> Dat
     return B.run_single_step(spark, _config(spark, d, "run_single_step"), step)
 
 
+def report_on_build(spark: SparkSession, d: str) -> DataFrame:
+    """A full build, and a report on the tables that it left."""
+    cfg = _config(spark, d, "report_on_build")
+    B.build_all_steps(spark, cfg)
+    return R.build_report(spark, cfg.root)
+
+
 # ---------------------------------------------------------------- records
 
 def person_profiles(spark: SparkSession, d: str) -> DataFrame:
@@ -576,6 +590,11 @@ def births_per_place(spark: SparkSession, d: str) -> DataFrame:
     return PL.births_per_place(triples(spark, d), names(spark, d))
 
 
+def place_hierarchy(spark: SparkSession, d: str) -> DataFrame:
+    """Each place with all places that hold it."""
+    return PL.place_hierarchy(triples(spark, d), names(spark, d))
+
+
 def typed_events(spark: SparkSession, d: str) -> DataFrame:
     """Events with year, month and day as numbers; events whose text is no date
     are written to a quarantine table in the shared folder."""

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import storage
+
 PEOPLE = "people"
 LOCATIONS = "locations"
 DATES = "dates"
@@ -26,10 +28,14 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """Lists kept as plain text, an entry per line, in one folder: the list
     table. A list's file (or folder with its file) is named after the list,
-    with any ending, such as people.txt."""
+    with any ending, such as people.txt. Two files for one list are an error, as
+    it would be unclear which one counts."""
 
     def read(name: str) -> DataFrame:
-        text = spark.read.text(f"{path}/{name}*", wholetext=True)
+        found = storage.matching(spark, f"{path}/{{{name},{name}.*}}")
+        if len(found) != 1:
+            raise FileNotFoundError(f"list {name!r} needs one file in {path}, found {found or 'none'}")
+        text = spark.read.text(found[0], wholetext=True)
         return text.select(F.lit(name).alias("list_name"), F.posexplode(F.split("value", "\n")).alias("line_no", "entry"))
 
     lists = [read(name) for name in (PEOPLE, LOCATIONS, DATES, EXCLUDE)]

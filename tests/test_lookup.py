@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import filters as FL
 from quarry.operators import joins
@@ -61,3 +62,25 @@ def test_long_predicate_lists(spark):
     got = {r.i for r in df.where(FL.any_prefix(df.p, entries["people"][:few])).collect()}
     assert got == {0, 7}
     assert {r.i for r in df.where(FL.in_list(df.p, entries["exclude"][:few])).collect()} == {2}
+
+
+@pytest.mark.parametrize("bound", [joins.MAX_BROADCAST_ROWS, 0])
+def test_many_property_terms(spark, make_lines, monkeypatch, bound):
+    if not bound:
+        monkeypatch.setattr(LK, "fits_broadcast", lambda df: False)
+    # 100,000 made-up properties, some of which begin others, and odd terms.
+    terms = [f"http://kb.example.org/ns/{'film.person.place.'[: i % 3 * 6]}kind{i}.made_{i * 7919 % 100_003}" for i in range(100_000)]
+    values = [f"<http://kb.example.org/ns/m.{i}>\t<{terms[i * 37]}{'x' * (i % 2)}>\t\"{'é😀 text' * (i % 4)}\"\t." for i in range(400)]
+    odd = ["made_1", "", "xt\"\t.", "é😀 texté😀 te", "nowhere to be found"]
+    listed = spark.createDataFrame(list(enumerate(terms + odd)), "term_id BIGINT, term STRING")
+    found = LK.facts_with_property(make_lines(values), listed)
+    got = Counter((r.term_id, r.pos // 10) for r in found.collect())
+    by_start = {t: i for i, t in enumerate(terms)}
+    want = Counter()
+    for n, v in enumerate(values):
+        inside = v.split("\t")[1][1:-1]
+        want.update((by_start[inside[:k]], n) for k in range(len(inside) + 1) if inside[:k] in by_start)
+        want.update((len(terms) + i, n) for i, t in enumerate(odd) if t in v)
+    assert len(want) > 800 and got == want
+    indexed = LK.facts_with_property(make_lines(values), listed.where(F.size(LK._pieces(F.col("term"))) > 0))
+    assert "NestedLoop" not in indexed._jdf.queryExecution().executedPlan().toString()

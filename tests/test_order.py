@@ -1,10 +1,13 @@
 """Line numbering, the subject-block check and line windows, on lines made up
 for the test."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.order import RANGE_BYTES, check_subject_blocks, number_rows, peek_lines
+from quarry.operators import order
+from quarry.operators.order import check_subject_blocks, number_rows, peek_lines
 
 
 def verdict(make_lines, values):
@@ -88,9 +91,20 @@ def test_numbering_wide_rows_over_several_partitions(spark, coalesce):
 
 def test_blocks_across_pos_ranges(spark):
     # Made-up lines in pos ranges of their own, with gaps between them.
-    far = RANGE_BYTES * 3
+    far = (64 << 20) * 3
     subjects = ["a", "a", "b", "b", "c", "a"]
     lines = spark.createDataFrame([(i * far, f"{s}\tp\to") for i, s in enumerate(subjects)], "pos BIGINT, value STRING")
     r = check_subject_blocks(lines).first()
     assert (r.status, r.triples, r.line_no, r.subject) == ("not_sorted", 5, 6, "a")
     assert check_subject_blocks(lines.where(F.col("pos") < 5 * far)).first().status == "sorted"
+
+
+def test_ranges_hold_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(order, "RANGE_LINES", 50)
+    # Line numbers, byte offsets, and dense lines with one far away.
+    for places in (range(1, 2001), range(0, 200_000, 97), [*range(1000), 10**12], [7], []):
+        lines = spark.createDataFrame([(p, f"<s{i // 3}>\t<p>\t<o>\t.") for i, p in enumerate(places)], "pos BIGINT, value STRING")
+        width = order.range_width(lines)
+        assert all(n <= 50 for n in Counter(p // width for p in places).values())
+        verdict = check_subject_blocks(lines).first()
+        assert (verdict.status, verdict.triples) == ("sorted" if len(places) else "no_data", len(places))

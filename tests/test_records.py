@@ -12,7 +12,7 @@ from quarry import expected_sql as X
 from quarry import queries as Q
 from quarry.functions import terms as T
 from quarry.operators import records as R
-from quarry.operators.places import births_per_place
+from quarry.operators.places import births_per_place, place_hierarchy
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,15 @@ def test_export_without_any_match(spark, small_dir, tmp_path):
     terms.write.parquet(str(tmp_path / "lookup_terms.parquet"))
     assert sorted(map(tuple, Q.export_property(spark, str(tmp_path)).collect())) == [(1, 0), (2, 0)]
     assert all(r.files == [] and r.lines == 0 for r in Q.property_export_files(spark, str(tmp_path)).collect())
+
+
+def test_place_hierarchy(spark):
+    # Made-up places: two ways up of different length, and two that lie in each other.
+    facts = [(a, "location.location.containedby", b) for a, b in [("town", "region"), ("region", "land"), ("town", "land"), ("x", "y"), ("y", "x"), ("town", "region")]]
+    names = spark.createDataFrame([("town", "Town"), ("land", "Land")], "id STRING, name STRING")
+    got = {(r.place, r.holder): (r.place_name, r.holder_name, r.steps, r.depth) for r in place_hierarchy(triple_rows(spark, facts), names).collect()}
+    assert got == {
+        ("town", "town"): ("Town", "Town", 0, 1), ("town", "region"): ("Town", None, 1, 1), ("town", "land"): ("Town", "Land", 1, 1),
+        ("region", "region"): (None, None, 0, 1), ("region", "land"): (None, "Land", 1, 1), ("land", "land"): ("Land", "Land", 0, 0),
+        ("x", "x"): (None, None, 0, 1), ("x", "y"): (None, None, 1, 1), ("y", "y"): (None, None, 0, 1), ("y", "x"): (None, None, 1, 1),
+    }
