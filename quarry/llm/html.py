@@ -34,7 +34,7 @@ ASIDE_NAMES = frozenset(
     "dialog discussion disqus footer header login menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted "
     "promotion reactions related replies reply respond responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# First words that turn such a name into something else, as in "no-sidebar".
+# Words before such a name that turn it into something else, as in "layout-with-sidebar".
 _NEGATIONS = frozenset("has hide is js no non not show with without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 INLINE_TAGS = frozenset(
@@ -52,8 +52,8 @@ _MARKUP = re.compile(
     r"|<[a-z/!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
@@ -70,12 +70,18 @@ def _is_aside(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    for found in _NAMED.findall(attributes):
-        for name in "".join(found).split():
-            parts = [p.lower() for p in _NAME_PARTS.findall(name)]
-            if parts and parts[0] not in _NEGATIONS and (parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES):
-                return True
-    return bool(_HIDDEN.search(attributes))
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(values)
+        if attribute == "hidden" or (attribute == "aria-hidden" and value.lower() == "true") or (attribute == "style" and _NOT_SHOWN.search(value)):
+            return True
+        if attribute in ("class", "id", "role") and any(map(_names_aside, value.split())):
+            return True
+    return False
+
+
+def _names_aside(name: str) -> bool:
+    parts = [p.lower() for p in _NAME_PARTS.findall(name)]
+    return bool(parts) and (parts[0] in ASIDE_NAMES or (parts[-1] in ASIDE_NAMES and _NEGATIONS.isdisjoint(parts)))
 
 
 def blocks(page: str) -> list[Block]:
@@ -155,7 +161,12 @@ def content_paths(page: list[Block]) -> set[tuple[str, bool]]:
     best = max(score.values(), default=0) or 1.0
     raised = {path: score[path] / best + ARTICLE_BONUS * path[1] for path in nodes}
     least = THRESHOLD * max(raised.values(), default=0)
-    return {path for path in nodes if raised[path] * min(1.0, max(0.0, 2 * plain[path] - 0.5)) >= max(least, 1e-9)}
+    content = {path for path in nodes if raised[path] * min(1.0, max(0.0, 2 * plain[path] - 0.5)) >= max(least, 1e-9)}
+    # An article that holds most of the text found is the whole content; what
+    # stands beside it is a notice or the like.
+    chars = lambda paths: sum(len(page[i].text) for path in paths for i in nodes[path])
+    in_article = {path for path in content if path[1]}
+    return in_article if 2 * chars(in_article) > chars(content) else content
 
 
 def main_text(page: str) -> str:

@@ -26,8 +26,8 @@ MIN_SHARED_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
-# The reader unpacks this much at a time.
-_STEP = 1 << 20
+# The reader unpacks so many bytes at a time, first and at most.
+_FIRST_STEP, _STEP = 1 << 14, 1 << 20
 
 _RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 READ_SCHEMA = f"file string, position long, skipped_bytes long, {_RECORDS}"
@@ -146,17 +146,24 @@ def parse_record(raw: bytes, at: int = 0) -> tuple[dict | None, int]:
     return row, stop + 4 - at
 
 
-def _unpack(data: bytes, start: int) -> tuple[bytes | None, int]:
-    """The content of the gzip member at `start` and where it ends; None if
-    its data or checksum is wrong or it is cut short."""
-    unpacker, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof and at < len(data):
-            out.append(unpacker.decompress(data[at : at + _STEP]))
-            at += _STEP
-    except zlib.error:
-        return None, start
-    return (b"".join(out), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else (None, start)
+def _unpack(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """The content of the gzip member at `start`, where it ends, and whether it
+    is whole. A member that is cut short or fails a check gives what comes
+    before the fault; the fault is approached in ever smaller steps."""
+    unpacker, out, at, step, faulty = zlib.decompressobj(31), [], start, _FIRST_STEP, False
+    while not unpacker.eof and at < len(data):
+        before = unpacker.copy()
+        try:
+            out.append(unpacker.decompress(data[at : at + step]))
+        except zlib.error:
+            if step == 1:
+                break
+            unpacker, step, faulty = before, max(1, step // 32), True
+            continue
+        at += step
+        if not faulty:
+            step = min(2 * step, _STEP)
+    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data), unpacker.eof
 
 
 def _plain(data: bytes) -> Iterator[dict]:
@@ -181,18 +188,19 @@ def salvage(data: bytes) -> Iterator[dict]:
     with its `position`; where bytes had to be skipped, a row that has only
     `position` and `skipped_bytes`. A member may hold any number of records.
     They have the member's position, and so have gaps between them, which
-    count unpacked bytes."""
+    count unpacked bytes. A damaged member gives the records before the damage."""
     if not (data[:2] == GZIP_START[:2] or (data.find(GZIP_START) >= 0 and data.find(VERSION) < 0)):
         yield from _plain(data)
         return
     at = good = 0
     while at < len(data):
-        content, end = _unpack(data, at) if data.startswith(GZIP_START, at) else (None, at)
-        rows = _plain(content) if content else iter(())
+        content, end, whole = _unpack(data, at) if data.startswith(GZIP_START, at) else (b"", at, False)
+        rows = _plain(content)
         first = next(rows, None)
-        if content is None or (first and first["position"] == 0 and first.get("skipped_bytes") == len(content)):
-            at = data.find(GZIP_START, at + 1)
-            at = len(data) if at < 0 else at
+        following = data.find(GZIP_START, at + 1)
+        following = len(data) if following < 0 else following
+        if (first is None and not whole) or (first and first["position"] == 0 and first.get("skipped_bytes") == len(content)):
+            at = following
             continue
         if at > good:
             yield {"position": good, "skipped_bytes": at - good}
@@ -200,7 +208,7 @@ def salvage(data: bytes) -> Iterator[dict]:
             yield first | {"position": at}
         for row in rows:
             yield row | {"position": at}
-        at = good = end
+        at, good = end if whole else following, end
     if at > good:
         yield {"position": good, "skipped_bytes": at - good}
 

@@ -31,3 +31,16 @@ def test_column(spark):
     df = spark.createDataFrame([(1, None), (2, long), (2, long), (3, "<p>x")], "page_id int, html string")
     got = df.select("page_id", html.extract(F.col("html")).alias("text")).collect()
     assert [(r.page_id, len(r.text)) for r in got] == [(1, 0), (2, 8 * 50_000 - 1), (2, 8 * 50_000 - 1), (3, 1)]
+
+
+def test_names_that_only_mention_an_aside():
+    # Made-up pages.
+    said = "The valley was quiet, and the river ran slowly. Nobody had come for years, as the old road was closed."
+    for page in (
+        f'<body><div class="layout-with-sidebar"><article><p>{said}</p></article><div class="sidebar">Latest news, all of it.</div></div>',
+        f'<body><article data-id="search"><p>{said}</p></article>',
+        f'<body><article><p title="a hidden valley">{said}</p></article>',
+        f"<body><div>Our office is closed on Monday, and on Tuesday as well.</div><article><p>{said}</p></article>",
+    ):
+        assert html.main_text(page) == said
+    assert html.main_text(f"<article><p>{said}</p><p hidden>Not shown.</p><p style='display: none'>Nor this.</p></article>") == said

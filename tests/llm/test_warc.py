@@ -2,7 +2,9 @@
 
 import base64
 import glob
+import gzip
 import hashlib
+import random
 
 from quarry.llm import warc
 
@@ -70,3 +72,17 @@ def test_files_are_ordinary_gzip(spark, tmp_path):
     warc.write_warc(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
     (file,) = [f for f in glob.glob(f"{tmp_path}/w/part-*") if open(f, "rb").read(1)]
     assert gzip.open(file).read().endswith(b"\r\n\r\ntext\r\n\r\n")
+
+
+def test_damaged_archives_of_one_member():
+    # 100 made-up records packed as one gzip member, then cut or changed on purpose.
+    texts = [random.Random(i).randbytes(300).hex().encode() for i in range(100)]
+    whole = gzip.compress(b"".join(warc.record(i, None, t, hashlib.sha1(t).hexdigest(), None) for i, t in enumerate(texts)))
+    read = lambda data: ([r["page_id"] for r in warc.salvage(data) if "skipped_bytes" not in r], [r for r in warc.salvage(data) if "skipped_bytes" in r])
+    assert read(whole) == (list(range(100)), [])
+    found, gaps = read(whole[:-20])
+    assert found == list(range(len(found))) and len(found) >= 99 and gaps
+    found, gaps = read(whole[:-8] + bytes(4) + whole[-4:])
+    assert found == list(range(100)) and gaps
+    found, gaps = read(whole[:-20] + whole)
+    assert found[-100:] == list(range(100)) and len(found) >= 199 and gaps
