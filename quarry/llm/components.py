@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm import text as T
 
+# Rounds whose moves are applied to the vertices in one go.
+STEPS_PER_TABLE = 4
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(id, class_id) for every id in `edges` (a, b): the smallest id that it
@@ -20,13 +23,16 @@ def components(edges: DataFrame) -> DataFrame:
     aggregation and by joins that can split it.
     """
     order = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("v"))
+    place = lambda df, c, moves: df.join(moves.select(F.col("a").alias(c), F.col("to").alias(f"{c}_to")), c, "left").withColumn(c, F.coalesce(f"{c}_to", c)).drop(f"{c}_to")
     edges = T.written(edges.select("a", "b").where("a <> b").distinct())
-    places = T.written(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("at", F.col("id")))
+    places, steps = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("at", F.col("id")), 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = T.written(both.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a")))["v"].alias("to")))
-        place = lambda df, c: df.join(moves.select(F.col("a").alias(c), F.col("to").alias(f"{c}_to")), c, "left").withColumn(c, F.coalesce(f"{c}_to", c)).drop(f"{c}_to")
-        places = T.written(place(places, "at"))
-        edges = T.written(place(place(edges, "a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+        moves = both.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a")))["v"].alias("to"))
+        places, steps = place(places, "at", moves), steps + 1
+        if steps % STEPS_PER_TABLE == 0:
+            places = T.written(places)
+        edges = T.written(place(place(edges, "a", moves), "b", moves).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+    places = T.written(places)
     firsts = places.groupBy("at").agg(F.min("id").alias("class_id"))
     return places.join(firsts, "at").select("id", "class_id")
