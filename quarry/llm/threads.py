@@ -2,7 +2,7 @@
 
 Mail and forum replies carry the text they answer behind ">" marks. The marks
 are parsed into quote levels, the quoted passages are normalised and hashed,
-and the hashes are joined to the messages that first said them. That gives
+and the hashes are joined to the latest earlier messages that said them. That gives
 each reply its parent, and the parents give each message its thread and its
 depth. The quotes themselves are dropped, since their originals are there.
 """
@@ -14,7 +14,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import text as T
@@ -24,6 +24,8 @@ _QUOTED = re.compile(r"((?:[ \t]?>)*)[ \t]?(.*)", re.DOTALL)
 _ANNOUNCES = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\b.*:\s*$", re.IGNORECASE)
 # Shorter lines say too little to find their original by.
 MIN_LINE_CHARS = 20
+# Ranges of ids in which originals are searched.
+BLOCKS = 64
 
 _KEYS = "array<struct<kind int, hash long>>"
 _PARSED = f"struct<own string, said {_KEYS}, quoted {_KEYS}>"
@@ -69,12 +71,21 @@ def _parse(texts: pa.Array) -> pa.Array:
 
 def parents(parsed: DataFrame) -> DataFrame:
     """(id, parent_id) for messages whose quote is found in an earlier message
-    of their scope. Of several that say the same, the earliest counts; each
-    passage keeps that one message, so frequent phrases stay cheap."""
-    passages = lambda c: parsed.select("id", "scope", F.explode(f"p.{c}").alias("k")).select("id", "scope", "k.kind", "k.hash")
-    originals = passages("said").groupBy("scope", "kind", "hash").agg(F.min("id").alias("parent_id"))
-    found = passages("quoted").join(originals, ["scope", "kind", "hash"]).where("parent_id < id")
-    return found.groupBy("id").agg(F.min(F.struct("kind", "parent_id"))["parent_id"].alias("parent_id"))
+    of their scope. Of several that say the same, the latest before the reply
+    counts. A frequent passage is searched in blocks of ids, so no task holds
+    all messages that say it."""
+    bounds = parsed.approxQuantile("id", [i / BLOCKS for i in range(1, BLOCKS)], 0.002)
+    limits = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]).cast("array<long>")
+    placed = parsed.where("scope IS NOT NULL").withColumn("block", F.size(F.filter(limits, lambda b: b <= F.col("id"))))
+    passages = lambda c, said: placed.select("id", "scope", "block", said.alias("said"), F.explode(f"p.{c}").alias("k")).select("id", "scope", "block", "said", "k.kind", "k.hash")
+    rows = passages("said", F.col("id")).unionByName(passages("quoted", F.lit(None).cast("long")))
+    key = ["scope", "kind", "hash"]
+    before = lambda by, order: Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*key, "block").agg(F.max("said").alias("last"))
+    earlier = blocks.select(*key, "block", F.max("last").over(before(key, "block")).alias("earlier")).where("earlier IS NOT NULL")
+    near = rows.withColumn("near", F.max("said").over(before([*key, "block"], "id"))).where("said IS NULL")
+    found = near.join(earlier, [*key, "block"], "left").select("id", "kind", F.coalesce("near", "earlier").alias("parent")).where("parent IS NOT NULL")
+    return found.groupBy("id").agg((-F.min(F.struct("kind", (-F.col("parent")).alias("p")))["p"]).alias("parent_id"))
 
 
 def roots(links: DataFrame) -> DataFrame:

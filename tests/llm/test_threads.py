@@ -35,3 +35,11 @@ def test_scope_and_long_chains(spark):
     for r in threads.conversations(mails, scope=F.col("box")).collect():
         box, i = divmod(r.msg_id, 1000)
         assert (r.thread_id, r.depth, r.text) == (box * 1000, i, said(i))
+
+
+def test_recurring_words_link_to_their_latest_use(spark):
+    # Made-up mails: the same question again and again, each answered at once.
+    ask = "Is there any news about the delivery?"
+    rows = [(i, f"> {ask}\nNot yet, number {i}." if i % 3 == 2 else ask if i % 3 == 1 else "Something else.") for i in range(600)]
+    got = threads.conversations(spark.createDataFrame(rows, "msg_id long, text string")).collect()
+    assert {r.msg_id: r.parent_id for r in got} == {i: i - 1 if i % 3 == 2 else None for i in range(600)}
