@@ -91,6 +91,18 @@ def namespace_id(term: Column, namespace: str = NAMESPACE) -> Column:
     return F.when(term.startswith(opener), term.substr(F.lit(n + 1), F.length(term) - n - 1))
 
 
+def trimmed(term: Column) -> Column:
+    """The term without white space around it."""
+    return F.regexp_replace(term, r"^\s+|\s+\z", "")
+
+
+def entity_id(term: Column, namespace: str = NAMESPACE) -> Column:
+    """The id of a complete '<NS…>' term, with white space around it ignored;
+    NULL for any other term."""
+    inner = trimmed(term)
+    return F.when(inner.endswith(">"), namespace_id(inner, namespace))
+
+
 def is_closed_literal(term: Column) -> Column:
     """True when the term opens with a quote and has another quote later."""
     return term.startswith('"') & (F.locate('"', term, 2) > 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import terms as T
@@ -13,12 +13,6 @@ CONTAINED_BY = "location.location.containedby"
 BORN_IN = "people.person.place_of_birth"
 
 
-def _entity(term: Column, namespace: str) -> Column:
-    """The id of a namespace IRI, with white space around it ignored."""
-    trimmed = F.regexp_replace(term, r"^\s+|\s+\z", "")
-    return F.when(trimmed.endswith(">"), T.namespace_id(trimmed, namespace))
-
-
 def places_around(places: DataFrame, inside: DataFrame) -> DataFrame:
     """(place, around, steps) for every place in `places` (place): itself and
     every place that holds it, at any depth, with the fewest steps up to it;
@@ -43,7 +37,7 @@ def places_around(places: DataFrame, inside: DataFrame) -> DataFrame:
 def _linked(triples: DataFrame, namespace: str) -> DataFrame:
     """(s, p, o) as ids, for the facts whose three terms are all namespace IRIs."""
     about = F.col("p").contains(CONTAINED_BY) | F.col("p").contains(BORN_IN)
-    return triples.where(about).select(*[_entity(F.col(c), namespace).alias(c) for c in ("s", "p", "o")]).where("s IS NOT NULL AND o IS NOT NULL")
+    return triples.where(about).select(*[T.entity_id(F.col(c), namespace).alias(c) for c in ("s", "p", "o")]).where("s IS NOT NULL AND o IS NOT NULL")
 
 
 def place_hierarchy(triples: DataFrame, names: DataFrame, namespace: str = T.NAMESPACE) -> DataFrame:

@@ -373,3 +373,19 @@ def built_tables(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
         t.select("file", *[F.col(c) if c in t.columns else F.lit(None).cast("string").alias(c) for c in columns]) for t in tables
     )
     return people.unionByName(locations).unionByName(events)
+
+
+def refresh(spark: SparkSession, cfg: BuildConfig) -> DataFrame:
+    """Bring a finished build up to date with its present dump and lists, and
+    return every table row that came or went: the columns of `built_tables` and
+    `change`, the row's copies now minus its copies before.
+
+    Readers see each old table until the new one is complete. The changes are
+    read from both versions, so use them before a clean-up. If nothing changed,
+    no table is written again and there are no rows.
+    """
+    before = built_tables(spark, cfg)
+    if not build_all_steps(spark, cfg):
+        return before.withColumn("change", F.lit(0).cast("bigint")).limit(0)
+    both = built_tables(spark, cfg).withColumn("copies", F.lit(1)).unionByName(before.withColumn("copies", F.lit(-1)))
+    return both.groupBy(*before.columns).agg(F.sum("copies").alias("change")).where("change <> 0")

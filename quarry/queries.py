@@ -23,6 +23,7 @@ from quarry.operators import places as PL
 from quarry.operators import profile as P
 from quarry.operators import quality as QA
 from quarry.operators import records as RE
+from quarry.operators import topics as TO
 from quarry.operators.joins import broadcast_if_small
 from quarry.plans import build as B
 from quarry.plans import reports as R
@@ -500,6 +501,23 @@ def exclusion_report(spark: SparkSession, d: str) -> DataFrame:
     return rows.unionByName(total)
 
 
+# ---------------------------------------------------------------- topics
+
+def type_schema(spark: SparkSession, d: str) -> DataFrame:
+    """Each type's properties, how many topics have them, and what they point at."""
+    return TO.type_schema(triples(spark, d))
+
+
+def topic_pagerank(spark: SparkSession, d: str) -> DataFrame:
+    """Topics with their PageRank, so that well-known ones can be shown first."""
+    return TO.topic_pagerank(triples(spark, d), names(spark, d))
+
+
+def topic_search_index(spark: SparkSession, d: str) -> DataFrame:
+    """From each word of a topic's names to the topic."""
+    return TO.topic_search_index(triples(spark, d), names(spark, d))
+
+
 # ---------------------------------------------------------------- data quality
 
 def dangling_references(spark: SparkSession, d: str) -> DataFrame:
