@@ -110,6 +110,8 @@ ORDINARY = [
 # The share of a statement's words that a paragraph must hold.
 MIN_CONTAINED = 0.7
 _SPLIT = "[^a-z0-9]+"
+# A line end within a sentence, with the comment sign before the next line.
+_WRAPPED = r"(?<=[^\s.:;!?])[ \t]*\r?\n[ \t]*(?:(?:#|//|\*)[ \t]*)?(?=[^\s#/*])"
 
 
 @dataclass(frozen=True)
@@ -219,9 +221,10 @@ def license_scan(docs: DataFrame, model: Classifier, *, id_col: str = "doc_id",
     """One row per row of `docs`: (doc_id, license, statements).
 
     `statements` lists every licence statement as struct(paragraph, license,
-    probability, contained), with the paragraph's number from 0; `license` is
-    the first known family among them, else "unknown", or "none" without any.
-    NULL and empty texts have none. Other columns are ignored.
+    probability, contained), with the paragraph's number from 0. A paragraph is a
+    line, or several if a sentence runs on over their ends. `license` is the
+    first known family among them, else "unknown", or "none" without any. NULL and
+    empty texts have none. Other columns are ignored.
     """
     rare = rf"(?i)\b({'|'.join(rare_words())})\b"
     text = T.text_or_empty(F.col(text_col))
@@ -229,7 +232,7 @@ def license_scan(docs: DataFrame, model: Classifier, *, id_col: str = "doc_id",
     def number(p: Column, i: Column) -> Column:
         return F.when(p.rlike(rare), T.let(_judge(p, model), lambda v: F.when(v.isNotNull(), F.struct(i.alias("paragraph"), v["license"].alias("license"), v["probability"].alias("probability"), v["contained"].alias("contained")))))
 
-    found = F.filter(F.transform(F.split(text, "\n"), number), lambda v: v.isNotNull())
+    found = F.filter(F.transform(F.split(F.regexp_replace(text, _WRAPPED, " "), "\n"), number), lambda v: v.isNotNull())
     scanned = docs.select(F.col(id_col).alias("doc_id"), F.when(text.rlike(rare), found).alias("statements"))
     families = F.filter("statements", lambda s: s["license"] != UNKNOWN)
     license_ = F.when(F.size(families) > 0, F.get(families, F.lit(0))["license"]).when(F.size("statements") > 0, UNKNOWN).otherwise(NONE)

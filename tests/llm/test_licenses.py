@@ -31,6 +31,27 @@ def test_statements_in_context(spark, model):
     assert licenses.license_scan(docs.limit(0), model).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark, model):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\n"
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software."
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version."
+    )
+    texts = {1: mit, 2: bsd, 3: gpl, 4: f"A title\n\n{mit}\n\nThe text.", 5: gpl.replace("# ", "").replace("\n", "\r\n")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.license_scan(docs, model).collect()}
+    assert got == {1: "MIT", 2: "BSD", 3: "GPL", 4: "MIT", 5: "GPL"}
+
+
 def test_prefilter_loses_no_candidate():
     rare = set(licenses.rare_words())
     for texts in licenses.STATEMENTS.values():
