@@ -14,8 +14,10 @@ the text that has most in common with the group at large (in a family of copies,
 the original), one drawn by a hash, and one of a drawn class. Links join texts
 into classes, and only texts outside the class of a group's first leader are
 compared with its leaders. So a family that has found together costs no more
-comparisons. Each round groups texts by other k-mers, no pair is compared twice,
-and the rounds end when one finds no more links.
+comparisons. Each round groups texts by other k-mers, and no pair is compared
+twice. The rounds join most of a family cheaply. Then every group that still holds
+several classes is searched in full, in blocks of bounded size, so no link between
+texts that share a group is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import text as T
@@ -43,6 +45,10 @@ MIN_SHARED_FIRSTS = 2
 # Sketches whose groups the first round compares; the second takes all of them.
 FIRST_SKETCHES = 4
 MAX_ROUNDS = 5
+# A group is searched in blocks of about so many texts and bytes of word hashes.
+BLOCK_TEXTS = 4096
+BLOCK_BYTES = 32 << 20
+_BINS = 256
 _WORD = re.compile(r"\w+")
 _MAX_REMEMBERED = 200_000
 _U = np.uint64
@@ -110,9 +116,14 @@ def sketches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sketch, drawn.min(axis=1)
 
 
+def matches_needed(words: np.ndarray | int, least: float = MIN_SIMILARITY) -> np.ndarray:
+    """The matches that two texts of so many words together need to be similar."""
+    return np.ceil(least / (1 + least) * words - 1e-9).astype(int)
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> bool:
     """Whether an alignment matches at least `least` of all words of two texts."""
-    needed = int(np.ceil(least / (1 + least) * (len(a) + len(b)) - 1e-9))
+    needed = int(matches_needed(len(a) + len(b), least))
     if min(len(a), len(b)) < needed:
         return False
     short = min(len(a), len(b))
@@ -193,17 +204,20 @@ def links(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
 
 
-def grouped(met: DataFrame, number: int) -> DataFrame:
-    """(v, c, central, key): the groups that each text belongs to in round `number`."""
+def group_keys(number: int) -> Column:
+    """The groups that a text belongs to in round `number`."""
     if number == 0:
         # A few sketches find most copies, so later rounds have less to compare.
-        keys = F.slice("sketches", 1, FIRST_SKETCHES)
-    else:
-        # Similar texts share about a quarter of all pairs of smallest k-mers.
-        other = lambda i: F.get("firsts", F.pmod(i + number, F.size("firsts")))
-        keys = F.transform("firsts", lambda x, i: F.xxhash64(i, x, other(i)))
-        keys = F.concat("sketches", keys) if number == 1 else keys
-    return met.select("v", "c", "central", F.explode(keys).alias("key"))
+        return F.slice("sketches", 1, FIRST_SKETCHES)
+    # Similar texts share about a quarter of all pairs of smallest k-mers.
+    other = lambda i: F.get("firsts", F.pmod(i + number, F.size("firsts")))
+    keys = F.transform("firsts", lambda x, i: F.xxhash64(i, x, other(i)))
+    return F.concat("sketches", keys) if number == 1 else keys
+
+
+def grouped(met: DataFrame, number: int) -> DataFrame:
+    """(v, c, central, key): the groups of each text in round `number`."""
+    return met.select("v", "c", "central", F.explode(group_keys(number)).alias("key"))
 
 
 def partners(rows: DataFrame, firsts: DataFrame, number: int) -> DataFrame:
@@ -220,6 +234,55 @@ def partners(rows: DataFrame, firsts: DataFrame, number: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(agree >= MIN_SHARED_FIRSTS).select("a", "b")
 
 
+def _links_in_block(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join all classes of a block with similar texts."""
+    read = lambda name: np.array(block[name].to_pylist())
+    key, v, c, part, keys, firsts = block["key"][0].as_py(), *map(read, ["v", "c", "part", "keys", "firsts"])
+    words = [np.frombuffer(w.as_py(), np.uint32) for w in block["words"]]
+    sizes = np.array(list(map(len, words)))
+    bins = np.stack([np.bincount(w % _BINS, minlength=_BINS) for w in words])
+    across = block["low"][0].as_py() != block["high"][0].as_py()
+    a, b = [], []
+    for i in range(len(v) - 1):
+        j = i + 1 + np.flatnonzero(c[i + 1 :] != c[i])
+        j = j[part[j] != part[i]] if across else j
+        needed = matches_needed(sizes[j] + sizes[i])
+        keep = (np.minimum(sizes[j], sizes[i]) >= needed) & ((firsts[j] == firsts[i]).sum(axis=1) >= MIN_SHARED_FIRSTS)
+        j, needed = j[keep], needed[keep]
+        # Texts that share several groups are compared in the first of them.
+        keep = keys[i][(keys[j] == keys[i]).argmax(axis=1)] == key
+        j, needed = j[keep], needed[keep]
+        # Texts can't match more words than their bins have in common.
+        for other in j[np.minimum(bins[j], bins[i]).sum(axis=1) >= needed]:
+            if c[other] != c[i] and similar(words[i], words[other]):
+                c[c == c[other]] = c[i]
+                a.append(v[i])
+                b.append(v[other])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def remaining_links(met: DataFrame, words: DataFrame) -> DataFrame:
+    """(a, b): links that join all classes of `met` (v, c, sketches, firsts) with
+    similar texts in a common group. A large group is cut into parts, and each
+    block compares two of them, so tasks stay small however large a group is."""
+    texts = T.written(met.select("v", "c", group_keys(1).alias("keys"), "firsts").join(words, "v"))
+    rows = texts.select("v", "c", F.octet_length("words").alias("bytes"), F.explode("keys").alias("key"))
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    mixed = rows.groupBy("key").agg(F.min("c").alias("least"), F.max("c").alias("most"), parts.alias("parts")).where("least < most").select("key", "parts")
+    placed = rows.join(mixed, "key").select("v", "key", "parts", F.pmod(F.xxhash64("v"), "parts").cast("int").alias("part"))
+    placed = placed.select("v", "key", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = placed.select("v", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return blocks.join(texts, "v").groupBy("key", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+
+
+def merged(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """`classes` (v, c) after the links `found` (a, b) have joined some of them."""
+    side = lambda name: classes.select(F.col("v").alias(name), F.col("c").alias(f"{name}_class"))
+    joined = components(found.join(side("a"), "a").join(side("b"), "b").select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+    moved = joined.select(F.col("id").alias("c"), F.col("class_id").alias("to"))
+    return T.written(classes.join(moved, "c", "left").select("v", F.coalesce("to", "c").alias("c")))
+
+
 def near_duplicate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, same, c, class_id) for every row of `docs`: a hash of its exact text,
     its class, and the smallest id of the class."""
@@ -252,10 +315,10 @@ def near_duplicate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFra
             if number > 0:
                 break
             continue
-        side = lambda name: classes.select(F.col("v").alias(name), F.col("c").alias(f"{name}_class"))
-        joined = components(found.join(side("a"), "a").join(side("b"), "b").select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
-        moved = joined.select(F.col("id").alias("c"), F.col("class_id").alias("to"))
-        classes = T.written(classes.join(moved, "c", "left").select("v", F.coalesce("to", "c").alias("c")))
+        classes = merged(classes, found)
+    found = T.written(remaining_links(met.join(classes, "v"), words))
+    if not found.isEmpty():
+        classes = merged(classes, found)
 
     placed = prints.select("id", "same", "v").join(classes, "v", "left").withColumn("c", F.coalesce("c", "v"))
     firsts = placed.groupBy("c").agg(F.min("id").alias("class_id"))

@@ -97,6 +97,23 @@ def test_chains_of_copies_stay_whole(spark):
     assert got == {i: i - i % 20 for i in range(len(texts))}
 
 
+def test_links_in_large_groups_are_found(spark, monkeypatch):
+    # Made-up pairs of copies that all share a long passage: most of their groups
+    # hold every text, and a few leaders resemble none of the others.
+    rnd = random.Random(6)
+    passage, texts = rnd.choices(WORDS, k=100), []
+    for _ in range(150):
+        own = rnd.choices(WORDS, k=36)
+        texts += [" ".join(passage + own), " ".join(passage + edited(rnd, own, 5))]
+    found = [N.word_hashes(t) for t in texts]
+    alike = [i for i in range(0, len(texts), 2) if N.similar(found[i], found[i + 1])]
+    assert len(alike) > 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 70)
+    got = {r.doc_id: r.class_id for r in N.near_duplicates(docs).collect()}
+    assert all(got[i + 1] == i for i in alike)
+
+
 def matches(a, b):
     """The longest common subsequence, cell by cell."""
     row = [0] * (len(b) + 1)
