@@ -4,9 +4,9 @@ Texts are near-duplicates if an alignment matches 80% of their words in order.
 For sketches, a text's k-mers are its windows of five words, each labelled with
 how often it occurred before, so repeats count. A sketch takes the few k-mers
 that come first under a hash function and keeps them in text order; two texts
-share it with a probability that follows their edit similarity. Texts that
-share a sketch are candidates, and an alignment of their words within the band
-that a sufficient match can't leave decides.
+share it with a probability that follows their edit similarity. Texts are
+candidates if enough of their smallest k-mers agree, and an alignment of their
+words within the band that a sufficient match can't leave decides.
 
 Groups of copies may hold a large part of a corpus, so pairs within a group
 are never listed. Equal texts are merged first. Every group has a few leaders:
@@ -14,10 +14,9 @@ the text that has most in common with the group at large (in a family of copies,
 the original), one drawn by a hash, and one of a drawn class. Links join texts
 into classes, and only texts outside the class of a group's first leader are
 compared with its leaders. So a family that has found together costs no more
-comparisons. Each round groups texts by other k-mers, and no pair is compared
-twice. The rounds join most of a family cheaply. Then every group that still holds
-several classes is searched in full, in blocks of bounded size, so no link between
-texts that share a group is lost.
+comparisons. Two rounds, first by a few sketches and then by all, join most of a
+family cheaply. Then all candidates that are still in different classes are
+compared, in blocks of bounded size, so no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ KMERS_PER_SKETCH = 2
 MIN_SHARED_FIRSTS = 2
 # Sketches whose groups the first round compares; the second takes all of them.
 FIRST_SKETCHES = 4
-MAX_ROUNDS = 5
+LEADER_ROUNDS = 2
 # A group is searched in blocks of about so many texts and bytes of word hashes.
 BLOCK_TEXTS = 4096
 BLOCK_BYTES = 32 << 20
@@ -211,8 +210,7 @@ def group_keys(number: int) -> Column:
         return F.slice("sketches", 1, FIRST_SKETCHES)
     # Similar texts share about a quarter of all pairs of smallest k-mers.
     other = lambda i: F.get("firsts", F.pmod(i + number, F.size("firsts")))
-    keys = F.transform("firsts", lambda x, i: F.xxhash64(i, x, other(i)))
-    return F.concat("sketches", keys) if number == 1 else keys
+    return F.concat("sketches", F.transform("firsts", lambda x, i: F.xxhash64(i, x, other(i))))
 
 
 def grouped(met: DataFrame, number: int) -> DataFrame:
@@ -236,8 +234,8 @@ def partners(rows: DataFrame, firsts: DataFrame, number: int) -> DataFrame:
 
 def _links_in_block(block: pa.Table) -> pa.Table:
     """Links (a, b) that join all classes of a block with similar texts."""
-    read = lambda name: np.array(block[name].to_pylist())
-    key, v, c, part, keys, firsts = block["key"][0].as_py(), *map(read, ["v", "c", "part", "keys", "firsts"])
+    at, v, c, part = block["at"][0].as_py(), *(np.array(block[name].to_pylist()) for name in ["v", "c", "part"])
+    firsts = np.array(block["firsts"].to_pylist(), np.int32)
     words = [np.frombuffer(w.as_py(), np.uint32) for w in block["words"]]
     sizes = np.array(list(map(len, words)))
     bins = np.stack([np.bincount(w % _BINS, minlength=_BINS) for w in words])
@@ -247,10 +245,13 @@ def _links_in_block(block: pa.Table) -> pa.Table:
         j = i + 1 + np.flatnonzero(c[i + 1 :] != c[i])
         j = j[part[j] != part[i]] if across else j
         needed = matches_needed(sizes[j] + sizes[i])
-        keep = (np.minimum(sizes[j], sizes[i]) >= needed) & ((firsts[j] == firsts[i]).sum(axis=1) >= MIN_SHARED_FIRSTS)
+        keep = np.minimum(sizes[j], sizes[i]) >= needed
         j, needed = j[keep], needed[keep]
+        if not len(j):
+            continue
         # Texts that share several groups are compared in the first of them.
-        keep = keys[i][(keys[j] == keys[i]).argmax(axis=1)] == key
+        agree = firsts[j] == firsts[i]
+        keep = (agree.sum(axis=1) >= MIN_SHARED_FIRSTS) & (agree.argmax(axis=1) == at)
         j, needed = j[keep], needed[keep]
         # Texts can't match more words than their bins have in common.
         for other in j[np.minimum(bins[j], bins[i]).sum(axis=1) >= needed]:
@@ -261,18 +262,29 @@ def _links_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def shared_firsts(texts: DataFrame, several: Column) -> DataFrame:
+    """(v, central, groups) for the texts that can have a candidate: those with enough
+    smallest k-mers (at, kmer) whose group is `several`, a condition on its texts.
+    `central` adds up the sizes of these groups."""
+    rows = texts.select("v", "c", F.posexplode("firsts").alias("at", "kmer"))
+    shared = rows.groupBy("at", "kmer").agg(F.count(F.lit(1)).alias("n"), several.alias("several")).where("several").drop("several")
+    found = rows.join(shared, ["at", "kmer"]).groupBy("v").agg(F.sum("n").alias("central"), F.collect_list(F.struct("at", "kmer")).alias("groups"))
+    return found.where(F.size("groups") >= MIN_SHARED_FIRSTS)
+
+
 def remaining_links(met: DataFrame, words: DataFrame) -> DataFrame:
-    """(a, b): links that join all classes of `met` (v, c, sketches, firsts) with
-    similar texts in a common group. A large group is cut into parts, and each
-    block compares two of them, so tasks stay small however large a group is."""
-    texts = T.written(met.select("v", "c", group_keys(1).alias("keys"), "firsts").join(words, "v"))
-    rows = texts.select("v", "c", F.octet_length("words").alias("bytes"), F.explode("keys").alias("key"))
+    """(a, b): links that join all classes of `met` (v, c, firsts) with similar
+    texts among the candidates. Candidates meet in the groups of the k-mers in which
+    they agree. A large group is cut into parts, and each block compares two of
+    them, so tasks stay small however large a group is."""
+    mixed = shared_firsts(met, F.min("c") < F.max("c")).select("v", "groups")
+    texts = T.written(met.select("v", "c", "firsts").join(mixed, "v").join(words, "v"))
+    rows = texts.select("v", F.octet_length("words").alias("bytes"), F.inline("groups"))
     parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int")
-    mixed = rows.groupBy("key").agg(F.min("c").alias("least"), F.max("c").alias("most"), parts.alias("parts")).where("least < most").select("key", "parts")
-    placed = rows.join(mixed, "key").select("v", "key", "parts", F.pmod(F.xxhash64("v"), "parts").cast("int").alias("part"))
-    placed = placed.select("v", "key", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    blocks = placed.select("v", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return blocks.join(texts, "v").groupBy("key", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+    placed = rows.join(rows.groupBy("at", "kmer").agg(parts.alias("parts")), ["at", "kmer"])
+    placed = placed.select("v", "at", "kmer", F.pmod(F.xxhash64("v"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = placed.select("v", "at", "kmer", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return blocks.join(texts.drop("groups"), "v").groupBy("at", "kmer", "low", "high").applyInArrow(_links_in_block, "a long, b long")
 
 
 def merged(classes: DataFrame, found: DataFrame) -> DataFrame:
@@ -292,10 +304,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFra
     one = F.min(F.struct("id", "same")).alias("one")
     distinct = T.written(prints.groupBy("v").agg(F.any_value("sketches").alias("sketches"), F.any_value("firsts").alias("firsts"), one))
 
-    # Only texts that share a sketch go on.
-    rows = distinct.select("v", F.explode("sketches").alias("key"))
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    central = rows.join(sizes, "key").groupBy("v").agg(F.sum("n").alias("central"))
+    # Only texts that can have a candidate go on.
+    central = shared_firsts(distinct.withColumn("c", F.col("v")), F.count(F.lit(1)) > 1).select("v", "central")
     met = T.written(distinct.join(central, "v"))
     chosen = met.select("v", "one.id", "one.same")
     chosen = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
@@ -304,18 +314,15 @@ def near_duplicate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFra
     words = T.written(text.select("v", F.arrow_udf(_words_of, "binary")("text").alias("words")))
 
     classes, compared = met.select("v", F.col("v").alias("c")), None
-    for number in range(MAX_ROUNDS):
+    for number in range(LEADER_ROUNDS):
         pairs = partners(grouped(met.join(classes, "v"), number), met.select("v", "firsts"), number)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = T.written(pairs)
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = T.written(links(pairs, words))
-        if found.isEmpty():
-            if number > 0:
-                break
-            continue
-        classes = merged(classes, found)
+        if not found.isEmpty():
+            classes = merged(classes, found)
     found = T.written(remaining_links(met.join(classes, "v"), words))
     if not found.isEmpty():
         classes = merged(classes, found)

@@ -114,6 +114,21 @@ def test_links_in_large_groups_are_found(spark, monkeypatch):
     assert all(got[i + 1] == i for i in alike)
 
 
+def test_links_without_a_common_sketch_are_found(spark):
+    # Made-up pairs of similar texts that agree in some smallest k-mers but in no sketch.
+    rnd = random.Random(7)
+    texts = []
+    while len(texts) < 40:
+        base = rnd.choices(WORDS, k=80)
+        pair = [" ".join(base), " ".join(edited(rnd, base, 9))]
+        (x, y), ((a, first_a), (b, first_b)) = map(N.word_hashes, pair), (N.sketches(N.labelled(N.kmers(N.word_hashes(t)))) for t in pair)
+        if N.similar(x, y) and not set(a) & set(b) and (first_a.astype("uint32") == first_b.astype("uint32")).sum() >= N.MIN_SHARED_FIRSTS:
+            texts += pair
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in N.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def matches(a, b):
     """The longest common subsequence, cell by cell."""
     row = [0] * (len(b) + 1)
