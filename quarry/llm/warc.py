@@ -166,13 +166,14 @@ def _unpack(data: bytes, start: int) -> tuple[bytes, int, bool]:
     return b"".join(out), min(at, len(data)) - len(unpacker.unused_data), unpacker.eof
 
 
-def _plain(data: bytes, faulty: bool = False) -> Iterator[dict]:
+def _plain(data: bytes, faulty: bool = False, cut: bool = False) -> Iterator[dict]:
     """The records and gaps of an unpacked archive. In `faulty` data a header may
-    be damaged too, so only records with a digest count."""
+    be damaged too, so only records with a digest count. In data that was `cut`
+    short, the record at its end is part of the damage."""
     at = good = 0
     while at < len(data):
         row, size = parse_record(data, at)
-        if not row or (faulty and not row["payload_digest"]):
+        if not row or (faulty and not row["payload_digest"]) or (cut and at + size == len(data)):
             at = data.find(VERSION, at + 1)
             at = len(data) if at < 0 else at
             continue
@@ -196,7 +197,7 @@ def salvage(data: bytes) -> Iterator[dict]:
     at = good = 0
     while at < len(data):
         content, end, whole = _unpack(data, at) if data.startswith(GZIP_START, at) else (b"", at, False)
-        rows = _plain(content, faulty=not whole and end < len(data))
+        rows = _plain(content, faulty=not whole and end < len(data), cut=not whole and end == len(data))
         first = next(rows, None)
         following = data.find(GZIP_START, at + 1)
         following = len(data) if following < 0 else following
