@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +33,32 @@ def test_random_texts_match_the_library(coder, library):
     assert [coder.decode(ids) for ids in want] == [library.decode(ids, skip_special_tokens=False) for ids in want]
 
 
+def test_kinds_of_characters_split_words_as_the_library(coder, library):
+    # Made-up runs of white space, quotes, digits and letters, next to special tokens.
+    rnd = random.Random(5)
+    parts = [" ", " ", "\n", "\u3000", "'", "'ll", "'S", "x", "ñ", "中", "٣", "²", "-", "😀", "<|endoftext|>"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(20_000)]
+    assert [ids.tolist() for ids in coder.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_distinct_word_is_looked_at_once(coder, library, monkeypatch):
+    seen = []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: seen.extend(words) or learn(words))
+    monkeypatch.setattr(coder, "words", None)  # plain words need no pattern
+    coder.remembered.clear()
+    text = "one two, three  two\n" * 1000
+    assert coder.encode([text, "two"])[0].tolist() == library.encode(text).ids
+    assert sorted(seen) == sorted({" two", ",", " three", " ", "\n", "one", "two"})
+
+
+def test_blocks_of_ids_decode_like_single_lists(coder, library):
+    ids = [library.encode("naïve 😀").ids, [], None, library.encode("😀").ids[:1], [coder.special["<|endoftext|>"]]]
+    whole, cut = pa.array(ids[:3], pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.int32()))
+    for lists in (whole, cut, cut.slice(3), cut.slice(0, 0)):
+        assert coder.decode_lists(lists).to_pylist() == [library.decode(x or [], skip_special_tokens=False) for x in lists.to_pylist()]
+
+
 def test_long_words_match_the_library(coder, library):
     texts = ["a" * 5000, " " * 3000, "abc" * 2000, "", "thing" * 9]
     assert [ids.tolist() for ids in coder.encode(texts)] == [library.encode(t).ids for t in texts]
