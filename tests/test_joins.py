@@ -55,6 +55,13 @@ def test_hot_keys_are_bounded(spark):
     assert hot == {("key", "hot", 6)}
 
 
+def test_joins_do_not_search_for_hot_keys_again(spark):
+    facts, _ = facts_and_names(spark)
+    hot = hot_keys(facts, ["pos", "key"], 16)
+    assert "Range" not in hot._jdf.queryExecution().executedPlan().toString()
+    assert hot_keys(facts.limit(0), ["key"], 16).collect() == []
+
+
 def test_broadcast_check(spark):
     df = spark.range(0, 100).select(F.col("id").cast("string").alias("v"))
     assert fits_broadcast(df, 100)
